@@ -37,6 +37,22 @@ def get_session(app_name: str = "murmur", master: str | None = None,
     return spark
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
+
+    It is also registered as the SparkContext checkpoint directory so that
+    `DataFrame.checkpoint()` writes there. Fails when it is not set.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
@@ -45,10 +61,4 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     location is read from `spark.checkpoint.dir`; it must be set on a cluster
     (tests set a scratch folder of their own).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(root)
-    return os.path.join(root, f"{purpose}-{uuid.uuid4().hex}")
+    return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
