@@ -138,7 +138,8 @@ def _merged_columns(run_ts: dt.datetime) -> list[Column]:
 
 
 def upsert_comments(table: DataFrame, batch: DataFrame, run_ts: dt.datetime,
-                    broadcast_batch: bool = False) -> DataFrame:
+                    broadcast_batch: bool = False,
+                    order: list[str] = LANDING_ORDER) -> DataFrame:
     """Merge validated records into the comments table by comment_id.
 
     For a key in the batch, its last landing sets like_count, reply_count and
@@ -151,7 +152,7 @@ def upsert_comments(table: DataFrame, batch: DataFrame, run_ts: dt.datetime,
     without a shuffle. Otherwise one sort-merge full outer join on the key is
     used, which scales with both sides.
     """
-    collapsed = collapse_batch(batch)
+    collapsed = collapse_batch(batch, order)
     stored = table.withColumn("_stored", F.lit(1))
     if broadcast_batch:
         small = F.broadcast(collapsed)

@@ -299,13 +299,13 @@ def volume_sentiment_corr(stats: DataFrame) -> DataFrame:
 def chronological_comments(comments: DataFrame) -> DataFrame:
     """Each comment's 1-based position in its video by (published_at, comment_id).
 
-    A video's rows all go to one task here; the window sorts them there and
-    spills if the video is large, so even the largest video completes.
+    Positions are computed with range partitioning (see `positions_within`),
+    so the largest video is spread over many tasks.
     """
-    w = Window.partitionBy("video_id").orderBy("published_at",
-                                                F.col("comment_id").cast("binary"))
-    return comments.select("video_id", "comment_id", "published_at",
-                           F.row_number().over(w).cast("long").alias("position"))
+    from murmur.operators.ordering import positions_within
+
+    return positions_within(comments.select("video_id", "comment_id", "published_at"),
+                            "video_id", ["published_at", "comment_id"])
 
 
 def approx_distinct_authors(comments: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -44,12 +44,15 @@ class TableStore:
                 out.append(int(name))
         return sorted(out)
 
-    def _read_marker(self, n: int) -> str:
+    def _read_marker(self, n: int, line: int = 0) -> str | None:
         stream = self._fs.open(self._Path(f"{self.root}/{_COMMITS}/{n:0{_MARKER_DIGITS}d}"))
         try:
             reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
                 self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return reader.readLine()
+            value = reader.readLine()
+            for _ in range(line):
+                value = reader.readLine()
+            return value
         finally:
             stream.close()
 
@@ -62,6 +65,11 @@ class TableStore:
         v = self.version()
         return None if v is None else self._read_marker(v)
 
+    def last_tag(self) -> str | None:
+        """Tag of the current version's commit (e.g. the stream batch that wrote it)."""
+        v = self.version()
+        return None if v is None else self._read_marker(v, 1)
+
     def read(self) -> DataFrame:
         """The current version (an empty table if nothing was committed)."""
         path = self.current_path()
@@ -69,22 +77,24 @@ class TableStore:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(path)
 
-    def commit_path(self, data_path: str) -> int:
+    def commit_path(self, data_path: str, tag: str | None = None) -> int:
         """Make existing parquet at `data_path` the next version."""
         v = (self.version() or 0) + 1 if self.version() is not None else 0
         marker = self._Path(f"{self.root}/{_COMMITS}/{v:0{_MARKER_DIGITS}d}")
         stream = self._fs.create(marker, False)
         try:
-            stream.write(bytearray(data_path.encode("utf-8")))
+            text = data_path + ("\n" + tag if tag else "")
+            stream.write(bytearray(text.encode("utf-8")))
         finally:
             stream.close()
         return v
 
-    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
+    def write(self, df: DataFrame, partition_by: list[str] | None = None,
+              tag: str | None = None) -> int:
         """Write `df` as a new version and make it current only if the write succeeded."""
         data_path = f"{self.root}/v-{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(data_path)
-        return self.commit_path(data_path)
+        return self.commit_path(data_path, tag)
