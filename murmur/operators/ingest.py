@@ -170,15 +170,17 @@ def upsert_comments(table: DataFrame, batch: DataFrame, run_ts: dt.datetime,
     return merged.select(*_merged_columns(run_ts))
 
 
-def apply_enrichment(table: DataFrame, enriched: DataFrame) -> DataFrame:
+def apply_enrichment(table: DataFrame, enriched: DataFrame,
+                     broadcast_enriched: bool = False) -> DataFrame:
     """Set label, score and phrases of the enriched ids; other rows unchanged,
-    unknown ids ignored."""
+    unknown ids ignored. Set `broadcast_enriched` only when the enriched rows
+    were measured to fit in memory; the table is then joined without a shuffle."""
     e = enriched.select("comment_id",
                         F.col("sentiment_label").alias("_label"),
                         F.col("sentiment_score").alias("_score"),
                         F.col("phrases").alias("_phrases"),
                         F.lit(1).alias("_hit"))
-    joined = table.join(e, "comment_id", "left")
+    joined = table.join(F.broadcast(e) if broadcast_enriched else e, "comment_id", "left")
     hit = F.col("_hit").isNotNull()
     cols = []
     for c in COMMENT_COLUMNS:

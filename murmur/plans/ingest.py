@@ -95,7 +95,6 @@ def run_crawl(spark: SparkSession, tables: Tables, store: TableStore, crawl_id:
     merged = I.upsert_comments(table, batch, run_ts, broadcast_batch=small)
     enriched_table, enriched = enrich_comments(merged, tables.lexicon,
                                                WordLists.from_table(tables.word_lists))
-    enriched = enriched.checkpoint(eager=True)
     version = store.write(enriched_table)
     if quarantine_dir:
         quarantine.write.mode("overwrite").parquet(f"{quarantine_dir}/crawl_id={crawl_id}")
