@@ -62,9 +62,18 @@ def normalize_comments(flat: DataFrame, catalog_videos: DataFrame) -> tuple[Data
     return valid, quarantine
 
 
-def new_comments(flat: DataFrame, comments: DataFrame) -> DataFrame:
-    """Landed records whose id is not stored under any video (a NULL id never is)."""
-    return flat.join(comments.select("comment_id"), "comment_id", "left_anti")
+def new_comments(flat: DataFrame, comments: DataFrame, broadcast_landed: bool = False) -> DataFrame:
+    """Landed records whose id is not stored under any video (a NULL id never is).
+
+    With `broadcast_landed` (only when the landed ids were measured to be
+    few), the stored ids are probed with a broadcast of the landed ids and the
+    table is scanned without a shuffle; otherwise one sort-merge anti join.
+    """
+    if not broadcast_landed:
+        return flat.join(comments.select("comment_id"), "comment_id", "left_anti")
+    landed = flat.select("comment_id").where(F.col("comment_id").isNotNull()).distinct()
+    known = comments.select("comment_id").join(F.broadcast(landed), "comment_id", "left_semi")
+    return flat.join(F.broadcast(known), "comment_id", "left_anti")
 
 
 def incremental_cutoff(pages: DataFrame, comments: DataFrame, run: int = 3) -> DataFrame:

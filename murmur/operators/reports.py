@@ -189,12 +189,15 @@ def top_phrases(phrase_rows: DataFrame, k: int = 20) -> DataFrame:
 
 def top_videos(stats: DataFrame, titles: DataFrame, k: int = 12,
                title_length: int = 60) -> DataFrame:
-    """The k videos with most comments, with full and shortened titles."""
+    """The k videos with most comments, with full and shortened titles.
+
+    `titles` maps video_id to a title (videos without one fall back to their
+    id); it only meets the k winners, which are broadcast to it.
+    """
     top = _top_k(stats, k, [F.desc("comment_count"), F.col("video_id").cast("binary")],
                  ["video_id", "comment_count", "avg_sentiment", "category"])
-    # At most k rows meet the title table: a broadcast of the small side.
-    joined = top.join(F.broadcast(top.select("video_id")).join(titles, "video_id"),
-                      "video_id", "left")
+    wanted = titles.join(F.broadcast(top.select("video_id")), "video_id", "left_semi")
+    joined = top.join(wanted, "video_id", "left")
     full = F.coalesce(F.col("title"), F.col("video_id"))
     return joined.select("rank", "video_id", "comment_count", "avg_sentiment", "category",
                          full.alias("title_full"),

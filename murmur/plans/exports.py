@@ -27,9 +27,9 @@ def snapshot_documents(spark: SparkSession, data_dir: str,
 
 
 def export_snapshots(spark: SparkSession, data_dir: str, folder: str,
-                     run_ts: dt.datetime = DEFAULT_RUN_TS) -> None:
-    """Write (or refresh) the per-video documents in `folder`."""
-    S.write_snapshots(snapshot_documents(spark, data_dir, run_ts), folder)
+                     run_ts: dt.datetime = DEFAULT_RUN_TS) -> str:
+    """Write a new export of the per-video documents under `folder`; returns its path."""
+    return S.write_snapshots(snapshot_documents(spark, data_dir, run_ts), folder)
 
 
 def build_snapshots(spark: SparkSession, data_dir: str,

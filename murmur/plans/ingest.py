@@ -75,31 +75,37 @@ def run_summary(table_after: DataFrame, enriched: DataFrame, success: DataFrame)
 
 def run_crawl(spark: SparkSession, tables: Tables, store: TableStore, crawl_id: int,
               run_ts: dt.datetime | None = None, refresh: bool = False,
-              quarantine_dir: str | None = None) -> RunResult:
+              report_dir: str | None = None) -> RunResult:
     """Apply one crawl to the table in `store` and commit the new version.
 
     With `refresh`, known comments are not skipped: their like and reply
     counts and cleaned text are refreshed from the crawl (text is kept and
-    not rescored).
+    not rescored). With `report_dir`, the run's quarantined records (with
+    their reason) and its per-video summary are written under it, in a new
+    folder per run.
     """
     checkpoint_root(spark)
     if run_ts is None:
         run_ts = crawl_run_ts(tables.comment_pages, crawl_id)
     table = store.read()
     batch, quarantine, success = crawl_batch(tables, crawl_id)
-    if not refresh:
-        batch = I.new_comments(batch, table)
-    # Measure the batch before choosing how to join it to the table.
+    # Materialise the crawl's batch once and measure it before choosing how
+    # to join it to the table.
     batch = batch.checkpoint(eager=True)
     small = batch.select("comment_id").distinct().count() <= BROADCAST_BATCH_ROWS
+    if not refresh:
+        batch = I.new_comments(batch, table, broadcast_landed=small)
     merged = I.upsert_comments(table, batch, run_ts, broadcast_batch=small)
     enriched_table, enriched = enrich_comments(merged, tables.lexicon,
                                                WordLists.from_table(tables.word_lists))
     version = store.write(enriched_table)
-    if quarantine_dir:
-        quarantine.write.mode("overwrite").parquet(f"{quarantine_dir}/crawl_id={crawl_id}")
     after = store.read()
-    return RunResult(after, quarantine, run_summary(after, enriched, success), version)
+    summary = run_summary(after, enriched, success)
+    if report_dir:
+        run = f"crawl_id={crawl_id}/version={version}"
+        quarantine.write.mode("errorifexists").parquet(f"{report_dir}/quarantine/{run}")
+        summary.write.mode("errorifexists").parquet(f"{report_dir}/summary/{run}")
+    return RunResult(after, quarantine, summary, version)
 
 
 def _store_from(spark: SparkSession, tables: Tables, purpose: str) -> TableStore:
@@ -114,7 +120,8 @@ def incremental_run(spark: SparkSession, data_dir: str, crawl_id: int = 1,
     """The comments table after applying one crawl of the folder's landed data."""
     tables = Tables(spark, data_dir)
     store = _store_from(spark, tables, "incremental-run")
-    return run_crawl(spark, tables, store, crawl_id, run_ts).table
+    return run_crawl(spark, tables, store, crawl_id, run_ts,
+                     report_dir=shared_dir(spark, "run-reports")).table
 
 
 def incremental_refresh_run(spark: SparkSession, data_dir: str, crawl_id: int = 1,
@@ -122,7 +129,8 @@ def incremental_refresh_run(spark: SparkSession, data_dir: str, crawl_id: int =
     """As incremental_run, refreshing counts and cleaned text of known comments."""
     tables = Tables(spark, data_dir)
     store = _store_from(spark, tables, "refresh-run")
-    return run_crawl(spark, tables, store, crawl_id, run_ts, refresh=True).table
+    return run_crawl(spark, tables, store, crawl_id, run_ts, refresh=True,
+                     report_dir=shared_dir(spark, "run-reports")).table
 
 
 def replay_crawls(spark: SparkSession, data_dir: str,
@@ -134,8 +142,9 @@ def replay_crawls(spark: SparkSession, data_dir: str,
     crawls = sorted(r.crawl_id for r in
                     tables.comment_pages.select("crawl_id").distinct().collect()
                     if r.crawl_id is not None)
+    reports = shared_dir(spark, "run-reports")
     for c in crawls:
-        run_crawl(spark, tables, store, c, (run_ts or {}).get(c))
+        run_crawl(spark, tables, store, c, (run_ts or {}).get(c), report_dir=reports)
     return store.read()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from murmur.operators import reports as R
 from murmur.operators.phrases import reselect_stored_phrases
 from murmur.operators.wordlists import REPORT_FILLER, EXTRACT_FILLER, read_word_list
-from murmur.sources.landed import video_titles
+from murmur.sources.landed import latest_titles
 from murmur.sources.tables import Tables
 
 
@@ -110,8 +110,9 @@ def top_videos(spark, data_dir, category=R.ALL, label=R.ALL, k: int = 12) -> Dat
     """The k most discussed videos with full and display titles."""
     t = Tables(spark, data_dir)
     stats = R.video_stats(R.filter_comments(R.analyzed_comments(t.comments), category, label))
-    titles = video_titles(t.video_catalog, t.video_responses, t.comments)
-    return R.top_videos(stats, titles, k)
+    # Every top video has stored comments, so its title is the latest good
+    # response title or its id: no need to list all known videos.
+    return R.top_videos(stats, latest_titles(t.video_responses), k)
 
 
 def volume_spikes(spark, data_dir, k: int = 10) -> DataFrame:

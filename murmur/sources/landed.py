@@ -127,13 +127,18 @@ def latest_good_metadata(responses: DataFrame) -> DataFrame:
         F.col("m.channel_title").alias("channel_title"))
 
 
+def latest_titles(responses: DataFrame) -> DataFrame:
+    """Per video with one, the title of its latest good response with a non-null title."""
+    return (responses.where((F.col("http_status") == 200) & (F.size("items") > 0)
+                            & _first_item("title").isNotNull())
+            .groupBy("video_id").agg(F.max_by(_first_item("title"),
+                                              F.struct("crawl_id", "fetched_at"))
+                                     .alias("title")))
+
+
 def video_titles(catalog: DataFrame, responses: DataFrame, comments: DataFrame) -> DataFrame:
     """Title of every known video: the latest good non-null title, else the id."""
-    titled = (responses.where((F.col("http_status") == 200) & (F.size("items") > 0)
-                              & _first_item("title").isNotNull())
-              .groupBy("video_id").agg(F.max_by(_first_item("title"),
-                                                F.struct("crawl_id", "fetched_at"))
-                                       .alias("title")))
+    titled = latest_titles(responses)
     ids = (catalog.select("video_id")
            .union(responses.select("video_id"))
            .union(comments.select("video_id"))

@@ -4,14 +4,18 @@ A document holds a video's header (title and channel from its latest good
 metadata response, catalog category, comment total, export time) and its
 comments in publish order. Documents are cut into chunks of at most
 `chunk_rows` comments so that no video, however hot, becomes one unbounded
-row; a video that fits in a chunk gets exactly one document. They are
-written partitioned by video_id with dynamic partition overwrite, so a new
-export replaces only the documents of the videos it contains.
+row; a video that fits in a chunk gets exactly one document.
+
+Each export is written to its own `export=<stamp>` folder, partitioned by
+video_id, and nothing is deleted: readers take, for every video, the
+documents of its newest export, so a new export replaces the documents of
+the videos it contains while older exports stay readable.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -43,33 +47,44 @@ def build_snapshots(comments: DataFrame, responses: DataFrame, catalog_videos: D
                       F.col("_c.c").alias("comments"), "chunk")
 
 
-def write_snapshots(docs: DataFrame, folder: str) -> None:
-    """Write documents as JSON, one folder per video; replaces those videos' old documents."""
-    spark = docs.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (docs.repartition("video_id", "chunk").drop("chunk").write.mode("overwrite")
-         .option("timestampFormat", TIMESTAMP_FORMAT)
-         .partitionBy("video_id").json(folder))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def export_stamp() -> str:
+    """A sortable, unique name for one export."""
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return f"{now}-{uuid.uuid4().hex[:8]}"
+
+
+def write_snapshots(docs: DataFrame, folder: str) -> str:
+    """Write documents as JSON under a new export folder, one sub-folder per
+    video; returns the export's path. Readers then see these documents in
+    place of older ones for the same videos."""
+    path = f"{folder.rstrip('/')}/export={export_stamp()}"
+    (docs.repartition("video_id", "chunk").drop("chunk").write.mode("errorifexists")
+     .option("timestampFormat", TIMESTAMP_FORMAT)
+     .partitionBy("video_id").json(path))
+    return path
 
 
 _READ_SCHEMA = T.StructType([f for f in SNAPSHOT.fields if f.name != "video_id"]
-                            + [T.StructField("_corrupt_record", T.StringType())])
+                            + [T.StructField("_corrupt_record", T.StringType()),
+                               T.StructField("export", T.StringType()),
+                               T.StructField("video_id", T.StringType())])
 
 
 def read_snapshot_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents of a snapshot folder with the file each came from.
+    """Current documents of a snapshot folder (each video's newest export),
+    with the file each came from.
 
     Unparsable files give a row with `_corrupt_record` set; empty files give none.
     """
-    return (spark.read.schema(_READ_SCHEMA)
+    docs = (spark.read.schema(_READ_SCHEMA)
             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
             .option("timestampFormat", TIMESTAMP_FORMAT)
+            .option("basePath", folder)
             .json(folder)
             .withColumn("file", F.col("_metadata.file_path")))
+    # One row per (video, export): small next to the documents themselves.
+    newest = docs.groupBy("video_id").agg(F.max("export").alias("export"))
+    return docs.join(newest, ["video_id", "export"], "left_semi").drop("export")
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

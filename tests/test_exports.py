@@ -18,11 +18,11 @@ def test_snapshot_round_trip_with_broken_files(spark, sf001):
     folder = shared_dir(spark, "test-snapshots")
     docs = S.build_snapshots(t.comments, t.video_responses, catalog_videos(t.video_catalog), RUN,
                              chunk_rows=500)
-    S.write_snapshots(docs, folder)
+    export = S.write_snapshots(docs, folder)
     # A made-up unreadable document and an empty one.
     for name, text in (("video_id=broken", "{bad"), ("video_id=empty", "")):
-        os.makedirs(os.path.join(folder, name))
-        with open(os.path.join(folder, name, "part.json"), "w") as fh:
+        os.makedirs(os.path.join(export.removeprefix("file:"), name))
+        with open(os.path.join(export.removeprefix("file:"), name, "part.json"), "w") as fh:
             fh.write(text)
     rows, bad = S.read_snapshots(spark, folder)
     assert bad.count() == 1
@@ -32,9 +32,10 @@ def test_snapshot_round_trip_with_broken_files(spark, sf001):
         "published_at", "reply_count", "updated_at")
     assert rows.count() == want.count()
     assert rows.exceptAll(want).count() == 0 and want.exceptAll(rows).count() == 0
-    # Rewriting replaces a video's documents instead of adding to them.
+    # A new export replaces each video's documents for readers instead of adding to them.
     S.write_snapshots(docs, folder)
-    assert S.read_snapshots(spark, folder)[0].count() == want.count()
+    again, bad_again = S.read_snapshots(spark, folder)
+    assert again.count() == want.count() and bad_again.count() == 1
 
 
 def test_json_export_parses_back_exactly(spark, sf001):
