@@ -36,26 +36,25 @@ MAX_KEY_PHRASES = 5
 MIN_PHRASE_CHARS = 5
 SCORE_DECIMALS = 9
 
-_TOKEN = r"[\p{L}\p{N}_]+|[^\s\p{L}\p{N}_]+"
+_TOKEN = r"[\p{L}\p{N}_]+|[^\s\p{L}\p{N}_\x{01}]+|\x{01}"
 _BREAK = "\u0001"
 
 
 def candidate_runs(text: Column, stop_words: list[str]) -> Column:
     """array<array<string>>: the kept candidate runs of a text, in text order."""
     lowered = F.lower(F.regexp_replace(clean_text(text), r"[\x{00}-\x{08}]", ""))
-    sentences = F.split(lowered, r"(?<=[.!?]) ")
+    # A sentence end becomes a break token of its own, so one pass over the
+    # tokens splits at stop words, single punctuation marks and sentence ends.
+    marked_text = F.regexp_replace(lowered, r"(?<=[.!?]) ", f" {_BREAK} ")
     stops = sorted(set(stop_words))
-
-    def runs_of(sentence):
-        toks = F.regexp_extract_all(sentence, F.lit(_TOKEN), 0)
-        marked = F.transform(
-            toks, lambda t: F.when(t.isin(stops) | t.rlike(r"^\p{Punct}$"), F.lit(_BREAK))
-            .otherwise(t))
-        pieces = F.split(F.array_join(marked, " "), f" ?{_BREAK} ?")
-        words = F.transform(pieces, lambda p: F.filter(F.split(p, " "), lambda w: w != ""))
-        return F.filter(words, lambda r: (F.size(r) >= MIN_WORDS) & (F.size(r) <= MAX_WORDS))
-
-    return F.flatten(F.transform(sentences, runs_of))
+    toks = F.regexp_extract_all(marked_text, F.lit(_TOKEN), 0)
+    marked = F.transform(
+        toks, lambda t: F.when(t.isin(stops) | t.rlike(r"^\p{Punct}$") | (t == _BREAK),
+                               F.lit(_BREAK)).otherwise(t))
+    pieces = F.split(F.array_join(marked, " "), f" ?{_BREAK}( ?{_BREAK})* ?")
+    runs = F.transform(pieces, lambda p: F.split(F.trim(p), " "))
+    return F.filter(runs, lambda r: (F.size(r) >= MIN_WORDS) & (F.size(r) <= MAX_WORDS)
+                    & ~F.array_contains(r, ""))
 
 
 def rank_phrases(comments: DataFrame, stop_words: list[str],
