@@ -24,7 +24,7 @@ from murmur.sources.tables import Tables
 def _store(spark, tables: Tables, root: str) -> TableStore:
     store = TableStore(spark, root)
     if store.version() is None:
-        store.commit_path(tables._path("comments"))
+        store.import_table(tables.comments)
     return store
 
 

@@ -23,7 +23,7 @@ from murmur.session import checkpoint_root, shared_dir
 from murmur.sources.landed import (
     catalog_videos, fetch_outcomes, flatten_comment_pages, successful_crawls,
 )
-from murmur.sources.table_store import TableStore
+from murmur.sources.table_store import TableStore, publish_month
 from murmur.sources.tables import Tables
 
 # A collapsed batch up to this many rows is broadcast to the table scan.
@@ -73,6 +73,40 @@ def run_summary(table_after: DataFrame, enriched: DataFrame, success: DataFrame)
     return per.unionByName(total)
 
 
+def merge_batch(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
+                lexicon: DataFrame, words: WordLists, order: list[str] = I.LANDING_ORDER,
+                skip_known: bool = False, tag: str | None = None) -> tuple[int, DataFrame]:
+    """Merge validated records into the store, enrich pending rows, and commit.
+
+    Only the publish months the batch touches (months of matched stored
+    rows, of the batch's own rows and of rows still pending) are read,
+    merged and rewritten; the stored ids are probed with a column-pruned
+    scan. Returns (committed version, enriched rows).
+    """
+    spark = batch.sparkSession
+    checkpoint_root(spark)
+    table = store.read()
+    # Materialise the batch once and measure it before choosing join strategies.
+    batch = batch.checkpoint(eager=True)
+    small = batch.select("comment_id").distinct().count() <= BROADCAST_BATCH_ROWS
+    if skip_known:
+        batch = I.new_comments(batch, table, broadcast_landed=small)
+    ids = batch.select("comment_id").distinct()
+    matched = table.select("comment_id", publish_month().alias("m")).join(
+        F.broadcast(ids) if small else ids, "comment_id", "left_semi")
+    pending_months = (table.where(F.col("sentiment_label").isNull() | F.col("phrases").isNull())
+                      .select(publish_month().alias("m")))
+    # Months are bounded by the table's time span, not by its size.
+    touched = sorted(r.m for r in matched.select("m").union(
+        batch.select(publish_month().alias("m"))).union(pending_months).distinct().collect()
+        if r.m is not None)
+    part = table.where(publish_month().isin(touched))
+    merged = I.upsert_comments(part, batch, run_ts, broadcast_batch=small, order=order)
+    final, enriched = enrich_comments(merged, lexicon, words)
+    version = store.write_months(final, touched, tag=tag)
+    return version, enriched
+
+
 def run_crawl(spark: SparkSession, tables: Tables, store: TableStore, crawl_id: int,
               run_ts: dt.datetime | None = None, refresh: bool = False,
               report_dir: str | None = None) -> RunResult:
@@ -84,21 +118,12 @@ def run_crawl(spark: SparkSession, tables: Tables, store: TableStore, crawl_id:
     their reason) and its per-video summary are written under it, in a new
     folder per run.
     """
-    checkpoint_root(spark)
     if run_ts is None:
         run_ts = crawl_run_ts(tables.comment_pages, crawl_id)
-    table = store.read()
     batch, quarantine, success = crawl_batch(tables, crawl_id)
-    # Materialise the crawl's batch once and measure it before choosing how
-    # to join it to the table.
-    batch = batch.checkpoint(eager=True)
-    small = batch.select("comment_id").distinct().count() <= BROADCAST_BATCH_ROWS
-    if not refresh:
-        batch = I.new_comments(batch, table, broadcast_landed=small)
-    merged = I.upsert_comments(table, batch, run_ts, broadcast_batch=small)
-    enriched_table, enriched = enrich_comments(merged, tables.lexicon,
-                                               WordLists.from_table(tables.word_lists))
-    version = store.write(enriched_table)
+    version, enriched = merge_batch(store, batch, run_ts, tables.lexicon,
+                                    WordLists.from_table(tables.word_lists),
+                                    skip_known=not refresh)
     after = store.read()
     summary = run_summary(after, enriched, success)
     if report_dir:
@@ -111,7 +136,7 @@ def run_crawl(spark: SparkSession, tables: Tables, store: TableStore, crawl_id:
 def _store_from(spark: SparkSession, tables: Tables, purpose: str) -> TableStore:
     """A new store whose first version is the folder's comments table."""
     store = TableStore(spark, shared_dir(spark, purpose))
-    store.commit_path(tables._path("comments"))
+    store.import_table(tables.comments)
     return store
 
 

@@ -1,24 +1,38 @@
-"""A versioned comments table on plain parquet.
-
-Each write goes to a new version folder; the version becomes current only
-once a numbered commit marker is created for it (create-if-absent, so two
-writers cannot both claim a number). Readers follow the highest marker.
-A failed or interrupted run therefore never changes what readers see, and a
-job that reads the current version while writing the next one never reads
-files that are being replaced. Paths go through Hadoop's FileSystem API, so
-the store works on HDFS and object stores as well as local disks.
+"""A versioned comments table on plain parquet, partitioned by publish month.
+
+Each commit is a small JSON manifest naming, for every publish month, the
+version folder that holds its current files. A merge rewrites only the
+months it touches (new comments are recent, so usually one or two) into a
+new version folder and commits a manifest that points those months at it;
+all other months keep their files. Nothing is overwritten or deleted, so a
+failed or interrupted run never changes what readers see, and a job that
+reads the current version while writing the next one never reads files that
+are being replaced.
+
+Manifests are numbered and created with create-if-absent, so two writers
+cannot both claim a version. Paths go through Hadoop's FileSystem API, so the
+store works on HDFS and object stores as well as local disks. A manifest may
+instead name one unpartitioned folder (`path`), which is how small result
+tables are kept.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from murmur.schemas import COMMENTS
 
 _COMMITS = "_commits"
 _MARKER_DIGITS = 12
+MONTH = "published_month"
+
+
+def publish_month(c: str = "published_at") -> Column:
+    """Partition value of a row: its UTC publish month, 'yyyy-MM'."""
+    return F.date_format(F.col(c), "yyyy-MM")
 
 
 class TableStore:
@@ -29,72 +43,144 @@ class TableStore:
         self.root = root.rstrip("/")
         self.schema = schema
         jvm = spark.sparkContext._jvm
+        self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(conf)
 
+    # Manifests.
+
     def _markers(self) -> list[int]:
         path = self._Path(f"{self.root}/{_COMMITS}")
         if not self._fs.exists(path):
             return []
-        out = []
-        for status in self._fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.isdigit():
-                out.append(int(name))
-        return sorted(out)
-
-    def _read_marker(self, n: int, line: int = 0) -> str | None:
-        stream = self._fs.open(self._Path(f"{self.root}/{_COMMITS}/{n:0{_MARKER_DIGITS}d}"))
+        return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(path)
+                      if s.getPath().getName().isdigit())
+
+    def _marker_path(self, n: int):
+        return self._Path(f"{self.root}/{_COMMITS}/{n:0{_MARKER_DIGITS}d}")
+
+    def _manifest(self, n: int) -> dict:
+        stream = self._fs.open(self._marker_path(n))
         try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            value = reader.readLine()
-            for _ in range(line):
-                value = reader.readLine()
-            return value
+            reader = self._jvm.java.io.BufferedReader(
+                self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return json.loads("\n".join(lines))
         finally:
             stream.close()
 
+    def _commit(self, manifest: dict) -> int:
+        current = self.version()
+        v = 0 if current is None else current + 1
+        stream = self._fs.create(self._marker_path(v), False)
+        try:
+            stream.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
+        finally:
+            stream.close()
+        return v
+
     def version(self) -> int | None:
         """Number of the current version, None for an empty store."""
         markers = self._markers()
         return markers[-1] if markers else None
 
-    def current_path(self) -> str | None:
+    def manifest(self) -> dict | None:
         v = self.version()
-        return None if v is None else self._read_marker(v)
+        return None if v is None else self._manifest(v)
 
     def last_tag(self) -> str | None:
         """Tag of the current version's commit (e.g. the stream batch that wrote it)."""
-        v = self.version()
-        return None if v is None else self._read_marker(v, 1)
+        m = self.manifest()
+        return None if m is None else m.get("tag")
+
+    def current_path(self) -> str | None:
+        """The folder of an unpartitioned current version."""
+        m = self.manifest()
+        return None if m is None else m.get("path")
+
+    # Reading.
 
     def read(self) -> DataFrame:
         """The current version (an empty table if nothing was committed)."""
-        path = self.current_path()
-        if path is None:
+        m = self.manifest()
+        if m is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(path)
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        if "path" in m:
+            return reader.parquet(m["path"])
+        by_root: dict[str, list[str]] = {}
+        for month, root in sorted(m["parts"].items()):
+            by_root.setdefault(root, []).append(f"{root}/{MONTH}={month}")
+        frames = [self.spark.read.schema(self._with_month()).option("basePath", root)
+                  .parquet(*paths).drop(MONTH) for root, paths in sorted(by_root.items())]
+        if not frames:
+            return self.spark.createDataFrame([], self.schema)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def months(self) -> list[str]:
+        m = self.manifest()
+        return sorted(m["parts"]) if m and "parts" in m else []
+
+    def _with_month(self):
+        from pyspark.sql import types as T
+        return T.StructType(list(self.schema.fields) + [T.StructField(MONTH, T.StringType())])
+
+    # Writing.
 
     def commit_path(self, data_path: str, tag: str | None = None) -> int:
-        """Make existing parquet at `data_path` the next version."""
-        v = (self.version() or 0) + 1 if self.version() is not None else 0
-        marker = self._Path(f"{self.root}/{_COMMITS}/{v:0{_MARKER_DIGITS}d}")
-        stream = self._fs.create(marker, False)
-        try:
-            text = data_path + ("\n" + tag if tag else "")
-            stream.write(bytearray(text.encode("utf-8")))
-        finally:
-            stream.close()
-        return v
+        """Make existing unpartitioned parquet at `data_path` the next version."""
+        return self._commit({"path": data_path, **({"tag": tag} if tag else {})})
 
-    def write(self, df: DataFrame, partition_by: list[str] | None = None,
-              tag: str | None = None) -> int:
-        """Write `df` as a new version and make it current only if the write succeeded."""
+    def write(self, df: DataFrame, tag: str | None = None) -> int:
+        """Write `df` whole as a new unpartitioned version."""
         data_path = f"{self.root}/v-{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(data_path)
+        df.write.mode("errorifexists").parquet(data_path)
         return self.commit_path(data_path, tag)
+
+    def _written_months(self, root: str) -> list[str]:
+        path = self._Path(root)
+        if not self._fs.exists(path):
+            return []
+        prefix = f"{MONTH}="
+        return sorted(s.getPath().getName()[len(prefix):] for s in self._fs.listStatus(path)
+                      if s.getPath().getName().startswith(prefix))
+
+    def write_months(self, df: DataFrame, months: list[str], tag: str | None = None) -> int:
+        """Replace the listed publish months with the rows of `df` (which must
+        hold every current row of those months, and only those) and commit.
+
+        Months not listed keep their files. The first partitioned write of a
+        store that holds one unpartitioned folder must list every month.
+        """
+        root = f"{self.root}/v-{uuid.uuid4().hex}"
+        # No shuffle: each task writes one file per month it holds, so a hot
+        # month is written by many tasks in parallel.
+        (df.withColumn(MONTH, publish_month()).sortWithinPartitions(MONTH)
+         .write.mode("errorifexists").partitionBy(MONTH).parquet(root))
+        m = self.manifest() or {}
+        parts = dict(m.get("parts", {}))
+        for month in months:
+            parts.pop(month, None)
+        for month in self._written_months(root):
+            parts[month] = root
+        return self._commit({"parts": parts, **({"tag": tag} if tag else {})})
+
+    def import_table(self, df: DataFrame, tag: str | None = None) -> int:
+        """Start (or restart) the store from a whole table, partitioned by month."""
+        root = f"{self.root}/v-{uuid.uuid4().hex}"
+        # Range partitioning keeps each task to one or two months (few files)
+        # while spreading a hot month over many tasks.
+        (df.withColumn(MONTH, publish_month()).repartitionByRange(MONTH, "comment_id")
+         .write.mode("errorifexists").partitionBy(MONTH).parquet(root))
+        parts = {month: root for month in self._written_months(root)}
+        return self._commit({"parts": parts, **({"tag": tag} if tag else {})})

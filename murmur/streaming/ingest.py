@@ -17,9 +17,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from murmur.functions.text import clean_text
-from murmur.operators.enrich import enrich_comments
-from murmur.operators.ingest import upsert_comments
 from murmur.operators.wordlists import WordLists
+from murmur.plans.ingest import merge_batch
 from murmur.sources.messages import parse_messages, quarantined, valid_records
 from murmur.sources.table_store import TableStore
 
@@ -42,9 +41,7 @@ def merge_micro_batch(batch: DataFrame, batch_id: int, store: TableStore, lexico
             clean_text("text").alias("cleaned_text"), "like_count", "reply_count",
             "published_at", "partition", "offset")
         run_ts = now or dt.datetime.now(dt.timezone.utc)
-        merged = upsert_comments(store.read(), records, run_ts, order=STREAM_ORDER)
-        table, _ = enrich_comments(merged, lexicon, words)
-        store.write(table, tag=tag)
+        merge_batch(store, records, run_ts, lexicon, words, order=STREAM_ORDER, tag=tag)
     finally:
         parsed.unpersist()
 

@@ -18,7 +18,7 @@ def _same(a, b):
 
 def _store(spark, t):
     store = TableStore(spark, shared_dir(spark, "test-runs"))
-    store.commit_path(t._path("comments"))
+    store.import_table(t.comments)
     return store
 
 

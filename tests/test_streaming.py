@@ -25,7 +25,7 @@ def test_stream_equals_one_merge_and_survives_restart(spark, sf001):
     cut = msgs.select(F.col("offset").cast("double")).approxQuantile("offset", [0.5], 0.0)[0]
     msgs.where(F.col("offset") < cut).write.parquet(folder)
     store = TableStore(spark, shared_dir(spark, "test-stream-table"))
-    store.commit_path(t._path("comments"))
+    store.import_table(t.comments)
     ckpt = shared_dir(spark, "test-stream-ckpt")
     q = SI.start_stream_ingest(spark, read_message_stream(spark, folder), store, t.lexicon,
                                words, ckpt, trigger=DRAIN)
