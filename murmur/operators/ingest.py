@@ -41,6 +41,13 @@ def reject_summary(flat: DataFrame) -> DataFrame:
             .groupBy("reason").agg(F.count(F.lit(1)).alias("records")))
 
 
+def rejected_records(flat: DataFrame) -> DataFrame:
+    """Landed records failing validation, with their first failed rule and raw fields."""
+    return (flat.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
+            .select("video_id", "crawl_id", "page_no", "item_pos", "comment_id", "author",
+                    "like_count", "published_at_text", "reason"))
+
+
 def normalize_comments(flat: DataFrame, catalog_videos: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Turn flat thread records of catalog videos into comment-table rows.
 

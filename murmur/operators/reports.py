@@ -346,3 +346,30 @@ def latest_gold_labels(gold: DataFrame) -> DataFrame:
     return (gold.select("comment_id", normalized_label().alias("gold_label"),
                         F.row_number().over(w).alias("_rn"))
             .where("_rn = 1").drop("_rn"))
+
+
+def video_engagement(analyzed: DataFrame) -> DataFrame:
+    """Per video and publish week (weeks start on Monday): analysed comments,
+    likes and replies they gathered, and their mean score.
+
+    `analyzed` is the stored rows with a label (all columns, reply_count included).
+    """
+    week = F.to_date(F.date_trunc("week", F.col("published_at")))
+    return analyzed.groupBy("video_id", week.alias("week")).agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.coalesce(F.sum("like_count"), F.lit(0)).cast("long").alias("likes"),
+        F.coalesce(F.sum("reply_count"), F.lit(0)).cast("long").alias("replies"),
+        F.avg("sentiment_score").alias("avg_score"),
+    )
+
+
+def author_activity(comments: DataFrame) -> DataFrame:
+    """Per non-null author: stored comments, distinct videos, labels of the
+    analysed ones and the publish span, to spot accounts that flood videos."""
+    return comments.where(F.col("author").isNotNull()).groupBy("author").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count_distinct("video_id").alias("videos"),
+        *[F.count_if(F.col("sentiment_label") == lab).alias(lab) for lab in LABELS],
+        F.min("published_at").alias("first_published"),
+        F.max("published_at").alias("last_published"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from murmur.operators import ingest as I
 from murmur.operators import quality as Q
@@ -65,6 +65,11 @@ def normalize_quarantine(spark, data_dir) -> DataFrame:
     return I.normalize_comments(_flat(t), L.catalog_videos(t.video_catalog))[1]
 
 
+def rejected_records(spark, data_dir) -> DataFrame:
+    """Landed records failing validation, with reason, for review."""
+    return I.rejected_records(_flat(Tables(spark, data_dir)))
+
+
 def new_comments(spark, data_dir) -> DataFrame:
     """Landed records whose id is not stored yet."""
     t = Tables(spark, data_dir)
@@ -256,6 +261,12 @@ SELECT video_id, crawl_id, page_no, item_pos, comment_id FROM {_FLAT} f
 WHERE comment_id IS NULL OR comment_id NOT IN (SELECT comment_id FROM comments)
 """
 
+REJECTED_RECORDS_SQL = f"""
+SELECT video_id, crawl_id, page_no, item_pos, comment_id, author, like_count, published_at_text,
+       {_REASON} AS reason
+FROM {_FLAT} f WHERE ({_REASON}) IS NOT NULL
+"""
+
 REJECT_SUMMARY_SQL = f"""
 SELECT reason, count(*) AS records FROM (SELECT {_REASON} AS reason FROM {_FLAT} f)
 WHERE reason IS NOT NULL GROUP BY reason

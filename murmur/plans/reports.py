@@ -177,6 +177,17 @@ def select_key_phrases(spark, data_dir) -> DataFrame:
     return reselect_stored_phrases(t.comments, read_word_list(t.word_lists, EXTRACT_FILLER))
 
 
+def video_engagement(spark, data_dir) -> DataFrame:
+    """Weekly comments, likes, replies and mean score per video."""
+    comments = Tables(spark, data_dir).comments
+    return R.video_engagement(comments.where(comments.sentiment_label.isNotNull()))
+
+
+def author_activity(spark, data_dir) -> DataFrame:
+    """Per-author volume, spread over videos and label mix."""
+    return R.author_activity(Tables(spark, data_dir).comments)
+
+
 _ANALYZED = "(SELECT * FROM comments WHERE sentiment_label IS NOT NULL)"
 _DAY = "CAST(timezone('UTC', published_at) AS DATE)"
 
@@ -331,7 +342,7 @@ LABEL_SUMMARY_SQL = f"""
 SELECT sentiment_label, count(*) AS comments,
        100.0::DOUBLE * count(*) / sum(count(*)) OVER () AS share_pct,
        avg(sentiment_score) AS avg_score,
-       100.0::DOUBLE * count_if(sentiment_score < -0.7) / count(*) AS below_minus_07_pct
+       100.0::DOUBLE * count(*) FILTER (WHERE sentiment_score < -0.7) / count(*) AS below_minus_07_pct
 FROM {_ANALYZED} a GROUP BY sentiment_label
 """
 
@@ -409,3 +420,19 @@ SELECT c.comment_id,
                  WHERE r.comment_id = c.comment_id AND r.rn <= 5), []::VARCHAR[]) AS phrases
 FROM comments c WHERE c.phrases IS NOT NULL
 """
+
+VIDEO_ENGAGEMENT_SQL = f"""
+SELECT video_id, CAST(date_trunc('week', timezone('UTC', published_at)) AS DATE) AS week,
+       count(*) AS comments, CAST(coalesce(sum(like_count), 0) AS BIGINT) AS likes,
+       CAST(coalesce(sum(reply_count), 0) AS BIGINT) AS replies, avg(sentiment_score) AS avg_score
+FROM {_ANALYZED} a GROUP BY ALL
+"""
+
+AUTHOR_ACTIVITY_SQL = """
+SELECT author, count(*) AS comments, count(DISTINCT video_id) AS videos,
+       count(*) FILTER (WHERE sentiment_label = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment_label = 'neutral') AS neutral,
+       count(*) FILTER (WHERE sentiment_label = 'negative') AS negative,
+       min(published_at) AS first_published, max(published_at) AS last_published
+FROM comments WHERE author IS NOT NULL GROUP BY author
+"""
