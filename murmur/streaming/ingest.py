@@ -79,10 +79,24 @@ def daily_volume_counts(messages: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("comments")))
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep large streaming state (such as every comment id seen) in RocksDB on
+    local disk instead of executor memory, unless a provider was configured."""
+    configured = spark.sparkContext.getConf().get(STATE_PROVIDER_KEY, None)
+    if configured is None:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def start_result_sink(result: DataFrame, store: TableStore, checkpoint: str,
                       trigger: dict | None = None, name: str = "live-result"):
     """Keep the full result of a streaming aggregation in `store`, one table
-    version per trigger (complete output mode; the result is small)."""
+    version per trigger (complete output mode; the result is small). Its
+    state lives in RocksDB unless another provider was chosen."""
+    prefer_rocksdb_state(result.sparkSession)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         tag = f"{name}:{batch_id}"
