@@ -81,3 +81,14 @@ def format_pct(c) -> Column:
 def format_score(c) -> Column:
     """Score with exactly three decimals."""
     return F.format_number(_col(c), 3)
+
+
+def phrases_to_json(c) -> Column:
+    """A phrase list as JSON text (NULL stays NULL)."""
+    return F.to_json(_col(c))
+
+
+def phrases_from_json(c) -> Column:
+    """JSON text back to a phrase list; non-string elements become their JSON
+    text and malformed input gives NULL."""
+    return F.from_json(_col(c), "array<string>")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -14,6 +15,7 @@ from murmur.sources.landed import catalog_videos, flatten_comment_pages
 from murmur.sources.tables import Tables
 
 DEFAULT_RUN_TS = dt.datetime(2025, 11, 28, tzinfo=dt.timezone.utc)
+log = logging.getLogger(__name__)
 SNAPSHOT_COLUMNS = ["video_id", "video_title", "channel_title", "category", "total_comments",
                     "last_updated", "comments"]
 
@@ -42,8 +44,16 @@ def build_snapshots(spark: SparkSession, data_dir: str,
 
 
 def snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Flat comment rows of a snapshot folder (unreadable files skipped)."""
-    return S.read_snapshots(spark, folder)[0]
+    """Flat comment rows of a snapshot folder. Unreadable files are skipped and
+    reported: their list is written next to the run's other reports and their
+    number logged."""
+    rows, bad = S.read_snapshots(spark, folder)
+    report = shared_dir(spark, "unreadable-snapshots")
+    bad.write.mode("errorifexists").parquet(report)
+    n = spark.read.parquet(report).count()
+    if n:
+        log.warning("%d unreadable snapshot file(s) skipped; listed in %s", n, report)
+    return rows
 
 
 def export_comments_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,15 +73,13 @@ def run_summary(table_after: DataFrame, enriched: DataFrame, success: DataFrame)
     return per.unionByName(total)
 
 
-def merge_batch(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
-                lexicon: DataFrame, words: WordLists, order: list[str] = I.LANDING_ORDER,
-                skip_known: bool = False, tag: str | None = None) -> tuple[int, DataFrame]:
-    """Merge validated records into the store, enrich pending rows, and commit.
+def _touched_merge(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
+                   order: list[str], skip_known: bool) -> tuple[list[str], DataFrame]:
+    """(touched months, those months merged with the batch).
 
-    Only the publish months the batch touches (months of matched stored
-    rows, of the batch's own rows and of rows still pending) are read,
-    merged and rewritten; the stored ids are probed with a column-pruned
-    scan. Returns (committed version, enriched rows).
+    The touched months are those of matched stored rows, of the batch's own
+    rows and of rows still pending; the stored ids are probed with a
+    column-pruned scan.
     """
     spark = batch.sparkSession
     checkpoint_root(spark)
@@ -101,7 +99,25 @@ def merge_batch(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
         batch.select(publish_month().alias("m"))).union(pending_months).distinct().collect()
         if r.m is not None)
     part = table.where(publish_month().isin(touched))
-    merged = I.upsert_comments(part, batch, run_ts, broadcast_batch=small, order=order)
+    return touched, I.upsert_comments(part, batch, run_ts, broadcast_batch=small, order=order)
+
+
+def merge_only(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
+               order: list[str] = I.LANDING_ORDER, tag: str | None = None) -> int:
+    """Merge validated records into the store without enrichment and commit."""
+    touched, merged = _touched_merge(store, batch, run_ts, order, skip_known=False)
+    return store.write_months(merged, touched, tag=tag)
+
+
+def merge_batch(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
+                lexicon: DataFrame, words: WordLists, order: list[str] = I.LANDING_ORDER,
+                skip_known: bool = False, tag: str | None = None) -> tuple[int, DataFrame]:
+    """Merge validated records into the store, enrich pending rows, and commit.
+
+    Only the publish months the batch touches are read, merged and
+    rewritten. Returns (committed version, enriched rows).
+    """
+    touched, merged = _touched_merge(store, batch, run_ts, order, skip_known)
     final, enriched = enrich_comments(merged, lexicon, words)
     version = store.write_months(final, touched, tag=tag)
     return version, enriched
@@ -133,8 +149,9 @@ def run_crawl(spark: SparkSession, tables: Tables, store: TableStore, crawl_id:
     return RunResult(after, quarantine, summary, version)
 
 
-def _store_from(spark: SparkSession, tables: Tables, purpose: str) -> TableStore:
-    """A new store whose first version is the folder's comments table."""
+def new_store(spark: SparkSession, tables: Tables, purpose: str) -> TableStore:
+    """A new store under the shared checkpoint folder, starting from the
+    folder's comments table."""
     store = TableStore(spark, shared_dir(spark, purpose))
     store.import_table(tables.comments)
     return store
@@ -144,7 +161,7 @@ def incremental_run(spark: SparkSession, data_dir: str, crawl_id: int = 1,
                     run_ts: dt.datetime | None = None) -> DataFrame:
     """The comments table after applying one crawl of the folder's landed data."""
     tables = Tables(spark, data_dir)
-    store = _store_from(spark, tables, "incremental-run")
+    store = new_store(spark, tables, "incremental-run")
     return run_crawl(spark, tables, store, crawl_id, run_ts,
                      report_dir=shared_dir(spark, "run-reports")).table
 
@@ -153,7 +170,7 @@ def incremental_refresh_run(spark: SparkSession, data_dir: str, crawl_id: int =
                             run_ts: dt.datetime | None = None) -> DataFrame:
     """As incremental_run, refreshing counts and cleaned text of known comments."""
     tables = Tables(spark, data_dir)
-    store = _store_from(spark, tables, "refresh-run")
+    store = new_store(spark, tables, "refresh-run")
     return run_crawl(spark, tables, store, crawl_id, run_ts, refresh=True,
                      report_dir=shared_dir(spark, "run-reports")).table
 
@@ -163,7 +180,7 @@ def replay_crawls(spark: SparkSession, data_dir: str,
     """Apply every landed crawl in ascending crawl_id, each to the table left
     by the previous one, committing the table after each crawl."""
     tables = Tables(spark, data_dir)
-    store = _store_from(spark, tables, "replay")
+    store = new_store(spark, tables, "replay")
     crawls = sorted(r.crawl_id for r in
                     tables.comment_pages.select("crawl_id").distinct().collect()
                     if r.crawl_id is not None)
@@ -176,7 +193,7 @@ def replay_crawls(spark: SparkSession, data_dir: str,
 def run_summary_job(spark: SparkSession, data_dir: str, crawl_id: int = 1) -> DataFrame:
     """Per-video summary of one incremental run."""
     tables = Tables(spark, data_dir)
-    store = _store_from(spark, tables, "run-summary")
+    store = new_store(spark, tables, "run-summary")
     return run_crawl(spark, tables, store, crawl_id).summary
 
 

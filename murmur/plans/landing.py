@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from murmur.operators import ingest as I
 from murmur.operators import quality as Q
 from murmur.sources import landed as L
+from murmur.session import shared_dir
 from murmur.sources.tables import Tables
 
 # Run time used when a merge job is not given one.
@@ -55,8 +56,12 @@ def video_titles(spark, data_dir) -> DataFrame:
 
 
 def normalize_comments(spark, data_dir) -> DataFrame:
-    """Valid records of catalog videos as comment-table rows."""
-    return _valid(Tables(spark, data_dir))
+    """Valid records of catalog videos as comment-table rows; rejected records
+    are written to a quarantine folder with their first failed rule."""
+    t = Tables(spark, data_dir)
+    valid, quarantine = I.normalize_comments(_flat(t), L.catalog_videos(t.video_catalog))
+    quarantine.write.mode("errorifexists").parquet(shared_dir(spark, "quarantine"))
+    return valid
 
 
 def normalize_quarantine(spark, data_dir) -> DataFrame:
@@ -89,10 +94,15 @@ def incremental_cutoff(spark, data_dir) -> DataFrame:
 
 
 def upsert_comments(spark, data_dir, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """The table merged with every valid record of successful crawls."""
+    """The table merged with every valid record of successful crawls, written
+    as a new table version that becomes current only once it is complete."""
+    from murmur.plans.ingest import merge_only, new_store
+
     t = Tables(spark, data_dir)
     batch = _valid(t).join(_success(t), L.PAIR_KEY, "left_semi")
-    return I.upsert_comments(t.comments, batch, run_ts)
+    store = new_store(spark, t, "upsert")
+    merge_only(store, batch, run_ts)
+    return store.read()
 
 
 def duplicate_threads(spark, data_dir) -> DataFrame:

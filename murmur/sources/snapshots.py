@@ -88,7 +88,8 @@ def read_snapshot_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(comment rows, unreadable files) of a snapshot folder.
+    """(comment rows, unreadable files) of a snapshot folder; unreadable and
+    empty files never fail the read.
 
     Header video_id and category override each comment's own.
     """
@@ -103,6 +104,12 @@ def read_snapshots(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
     return rows, bad
 
 
+def append_comments(existing: DataFrame, new: DataFrame) -> DataFrame:
+    """A video's known comment rows followed by newly fetched ones, duplicates
+    kept (UNION ALL by column name); the keyed merge collapses repeats later."""
+    return existing.unionByName(new, allowMissingColumns=True)
+
+
 # ISO-8601 in UTC with six fraction digits and 'Z' (sessions run in UTC).
 EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 

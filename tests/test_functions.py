@@ -63,3 +63,14 @@ def test_formats_round_half_even(spark):
     assert _one(spark, format_pct, 6.25, "double") == "6.2%"
     assert _one(spark, format_score, 0.0915, "double") == f"{0.0915:.3f}"
     assert _one(spark, format_score, -0.5, "double") == "-0.500"
+
+
+def test_phrases_json_round_trip(spark):
+    from murmur.functions.text import phrases_from_json, phrases_to_json
+
+    df = spark.createDataFrame([(["robot arm", 'say "hi"', "é"],), ([],), (None,)],
+                               "p array<string>")
+    back = [r[0] for r in df.select(phrases_from_json(phrases_to_json("p"))).collect()]
+    assert back == [["robot arm", 'say "hi"', "é"], [], None]
+    bad = spark.createDataFrame([('["a", 1]',), ("[broken",)], "j string")
+    assert [r[0] for r in bad.select(phrases_from_json("j")).collect()] == [["a", "1"], None]

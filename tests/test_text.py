@@ -101,3 +101,14 @@ def test_enrichment_laws(spark, sf001):
         assert len(r.phrases) <= 5 and len(set(r.phrases)) == len(r.phrases)
         for p in r.phrases:
             assert p == p.lower() and len(p) >= 5 and 2 <= len(p.split()) <= 4
+
+
+def test_enrichment_does_not_depend_on_partitioning(spark, sf001):
+    from murmur.operators.enrich import enrich_pending
+    from murmur.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    words = WordLists.from_table(t.word_lists)
+    a = enrich_pending(t.comments, t.lexicon, words, partitions=1)
+    b = enrich_pending(t.comments, t.lexicon, words, partitions=7)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
