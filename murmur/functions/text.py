@@ -34,6 +34,18 @@ def clean_text(c) -> Column:
                                    WHITESPACE_CLASS + "+", " "))
 
 
+def strip_ws(c) -> Column:
+    """Leading and trailing white space (the same class as clean_text) removed."""
+    return F.regexp_replace(_col(c), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+
+
+def word_count(c) -> Column:
+    """Number of white-space separated words (0 for blank text)."""
+    stripped = strip_ws(c)
+    return F.when(stripped == "", F.lit(0)).otherwise(
+        F.size(F.split(stripped, WHITESPACE_CLASS + "+")))
+
+
 def iso_timestamp(c) -> Column:
     """Parse ISO-8601 text to a UTC timestamp; NULL when it is not one.
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from murmur.functions.text import (
-    format_count, format_pct, format_score, truncate_title,
+    format_count, format_pct, format_score, strip_ws, truncate_title, word_count,
 )
 
 ALL = "All"
@@ -161,9 +161,8 @@ def explode_phrases(analyzed: DataFrame, report_fillers: list[str]) -> DataFrame
     rows = (analyzed.select("comment_id", "video_id", "category", "sentiment_label",
                             F.explode("phrases").alias("phrase"))
             .where(F.col("phrase").isNotNull()))
-    words = F.size(F.split(F.trim(F.regexp_replace("phrase", r"\s+", " ")), " "))
-    usable = ((words >= 2) & (F.trim("phrase") != "") & (F.length("phrase") >= 5)
-              & ~F.lower(F.trim("phrase")).isin(fillers))
+    usable = ((word_count("phrase") >= 2) & (F.length("phrase") >= 5)
+              & ~F.lower(strip_ws("phrase")).isin(fillers))
     return rows.where(usable)
 
 
@@ -336,7 +335,7 @@ def label_agreement(analyzed: DataFrame, gold: DataFrame) -> DataFrame:
 
 def normalized_label(c: str = "label") -> Column:
     """Hand label lower-cased and trimmed of white space."""
-    return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
+    return F.lower(strip_ws(c))
 
 
 def latest_gold_labels(gold: DataFrame) -> DataFrame:

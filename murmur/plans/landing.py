@@ -167,6 +167,9 @@ _WS = (r"[\t\n\x0b\f\r\x1c-\x1f \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029
        r"\x{202f}\x{205f}\x{3000}]+")
 
 
+_STRIP = f"regexp_replace(label, '^{_WS}|{_WS}$', '', 'g')"
+
+
 def _clean(col: str) -> str:
     return f"trim(regexp_replace(coalesce({col}, ''), '{_WS}', ' ', 'g'), ' ')"
 
@@ -424,7 +427,7 @@ FROM comments WHERE video_id NOT IN (SELECT video_id FROM video_catalog) GROUP B
 """
 
 GOLD_LABEL_CONFLICTS_SQL = """
-WITH g AS (SELECT *, lower(regexp_replace(label, '^\\s+|\\s+$', '', 'g')) AS norm FROM gold_labels),
+WITH g AS (SELECT *, lower(""" + _STRIP + """) AS norm FROM gold_labels),
      per AS (SELECT comment_id, list(DISTINCT norm ORDER BY norm) AS labels, count(*) AS reviews
              FROM g GROUP BY comment_id HAVING count(DISTINCT norm) >= 2),
      latest AS (SELECT comment_id, norm AS latest_label FROM g

@@ -189,6 +189,16 @@ def author_activity(spark, data_dir) -> DataFrame:
 
 
 _ANALYZED = "(SELECT * FROM comments WHERE sentiment_label IS NOT NULL)"
+# White space as the library cleans it, and stripping it from both ends.
+_WS = (r"[\t\n\x0b\f\r\x1c-\x1f \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
+       r"\x{202f}\x{205f}\x{3000}]+")
+
+
+def _strip(c: str) -> str:
+    return f"regexp_replace({c}, '^{_WS}|{_WS}$', '', 'g')"
+
+
+
 _DAY = "CAST(timezone('UTC', published_at) AS DATE)"
 
 ANALYZED_COMMENTS_SQL = f"""
@@ -264,10 +274,10 @@ _PHRASE_ROWS = f"""
 (SELECT a.comment_id, a.video_id, a.category, a.sentiment_label, p.phrase
  FROM {_ANALYZED} a, unnest(a.phrases) AS p(phrase)
  WHERE p.phrase IS NOT NULL
-   AND len(string_split(trim(regexp_replace(p.phrase, '\\s+', ' ', 'g')), ' ')) >= 2
-   AND trim(p.phrase) <> ''
+   AND len(string_split_regex({_strip("p.phrase")}, '{_WS}')) >= 2
+   AND {_strip("p.phrase")} <> ''
    AND length(p.phrase) >= 5
-   AND lower(regexp_replace(p.phrase, '^\\s+|\\s+$', '', 'g')) NOT IN
+   AND lower({_strip("p.phrase")}) NOT IN
        (SELECT word FROM word_lists WHERE list_name = 'report_filler'))
 """
 
@@ -384,7 +394,7 @@ FROM comments
 LABEL_AGREEMENT_SQL = f"""
 WITH latest AS (
   SELECT comment_id, gold_label FROM (
-    SELECT comment_id, lower(regexp_replace(label, '^\\s+|\\s+$', '', 'g')) AS gold_label,
+    SELECT comment_id, lower({_strip("label")}) AS gold_label,
            row_number() OVER (PARTITION BY comment_id ORDER BY labelled_at DESC, reviewer) AS rn
     FROM gold_labels) WHERE rn = 1
 ), pairs AS (

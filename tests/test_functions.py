@@ -74,3 +74,13 @@ def test_phrases_json_round_trip(spark):
     assert back == [["robot arm", 'say "hi"', "é"], [], None]
     bad = spark.createDataFrame([('["a", 1]',), ("[broken",)], "j string")
     assert [r[0] for r in bad.select(phrases_from_json("j")).collect()] == [["a", "1"], None]
+
+
+def test_word_count_and_strip_use_unicode_white_space(spark):
+    from murmur.functions.text import strip_ws, word_count
+
+    df = spark.createDataFrame([("robot arm",), ("　Looks like ",), ("   ",), ("one",)],
+                               "p string")
+    got = df.select(word_count("p"), strip_ws("p")).collect()
+    assert [r[0] for r in got] == [2, 2, 0, 1]
+    assert [r[1] for r in got] == ["robot arm", "Looks like", "", "one"]
