@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from murmur.functions.text import clean_text, iso_timestamp
 from murmur.schemas import COMMENT_COLUMNS
@@ -89,7 +89,13 @@ def incremental_cutoff(pages: DataFrame, comments: DataFrame, run: int = 3) -> D
     Pages are read in page_no order up to the first failed page. For a video
     that already has stored comments, reading stops after the first page that
     completes `run` pages in a row with no new id; a first load reads all.
+
+    No step groups a whole crawl into one task: pages are ranked within their
+    crawl by range partitioning, runs of empty pages are found by joining each
+    page to the pages just before it (keys include the rank, so they spread
+    evenly), and per-crawl cut points are partial aggregates.
     """
+    from murmur.operators.ordering import positions_within
     from murmur.sources.landed import PAIR_KEY, distinct_pages
 
     dp = distinct_pages(pages)
@@ -106,16 +112,17 @@ def incremental_cutoff(pages: DataFrame, comments: DataFrame, run: int = 3) -> D
     is_new = (F.col("_n") > 0) & F.col("_known").isNull()
     per_page = marked.groupBy(*PAIR_KEY, "page_no").agg(
         F.count_if(is_new).cast("long").alias("new_ids"))
+    ranked = positions_within(per_page, PAIR_KEY, ["page_no"], out="_rank")
+    empty = ranked.where(F.col("new_ids") == 0).select(*PAIR_KEY, "_rank")
+    ends = empty
+    for back in range(1, run):
+        earlier = empty.select(*PAIR_KEY, (F.col("_rank") + back).alias("_rank"))
+        ends = ends.join(earlier, [*PAIR_KEY, "_rank"], "left_semi")
+    stop_at = ends.groupBy(*PAIR_KEY).agg(F.min("_rank").alias("_stop_rank"))
     stored_videos = comments.select("video_id").distinct().withColumn("_stored", F.lit(True))
-    w = Window.partitionBy(*PAIR_KEY).orderBy("page_no")
-    frame = w.rowsBetween(-(run - 1), 0)
-    flagged = (per_page.join(stored_videos, "video_id", "left")
-               .withColumn("_stop", (F.count(F.lit(1)).over(frame) == run)
-                           & (F.sum("new_ids").over(frame) == 0)))
-    stop_at = F.min(F.when(F.col("_stop"), F.col("page_no"))).over(Window.partitionBy(*PAIR_KEY))
-    return (flagged.withColumn("_stop_at", stop_at)
-            .where(F.col("_stored").isNull() | F.col("_stop_at").isNull()
-                   | (F.col("page_no") <= F.col("_stop_at")))
+    return (ranked.join(stop_at, PAIR_KEY, "left").join(stored_videos, "video_id", "left")
+            .where(F.col("_stored").isNull() | F.col("_stop_rank").isNull()
+                   | (F.col("_rank") <= F.col("_stop_rank")))
             .select(*PAIR_KEY, "page_no", "new_ids"))
 
 
