@@ -10,6 +10,8 @@ shuffle. The write-back joins the enriched rows to the table by comment_id.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
@@ -22,6 +24,8 @@ from murmur.session import checkpoint_root
 
 # Enriched rows up to this count are broadcast to the table scan on write-back.
 BROADCAST_ROWS = 2_000_000
+# Pending comments per text task once the pending set outgrows the cores.
+ROWS_PER_TASK = 100_000
 
 
 def enrich_pending(pending: DataFrame, lexicon: DataFrame, words: WordLists,
@@ -34,23 +38,31 @@ def enrich_pending(pending: DataFrame, lexicon: DataFrame, words: WordLists,
     """
     spark = pending.sparkSession
     checkpoint_root(spark)
-    keyed = pending.select("comment_id", "video_id",
-                           F.coalesce("cleaned_text", F.lit("")).alias("cleaned_text"))
-    # An explicit count keeps the shuffle from being coalesced, so the cache
-    # reports hash partitioning on comment_id.
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = keyed.repartition(n, "comment_id").persist(StorageLevel.MEMORY_AND_DISK)
+    base = pending.select("comment_id", "video_id",
+                          F.coalesce("cleaned_text", F.lit("")).alias("cleaned_text"))
+    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = None
     try:
+        # Size the text work by what is pending: at least one task per core,
+        # and about ROWS_PER_TASK comments per task beyond that.
+        n = partitions or max(spark.sparkContext.defaultParallelism,
+                              math.ceil(base.count() / ROWS_PER_TASK))
+        # An explicit count keeps the shuffle from being coalesced, so the
+        # cache reports hash partitioning on comment_id.
+        keyed = base.repartition(n, "comment_id").persist(StorageLevel.MEMORY_AND_DISK)
         # Materialise now: only a computed cache reports its partitioning to
         # the plans built on it.
         keyed.count()
+        base.unpersist()
         scores = score_sentiment(keyed, lexicon, words)
         phrases = key_phrases(keyed, words)
         enriched = (keyed.select("comment_id", "video_id")
                     .join(scores, "comment_id").join(phrases, "comment_id"))
         return enriched.checkpoint(eager=True)
     finally:
-        keyed.unpersist()
+        base.unpersist()
+        if keyed is not None:
+            keyed.unpersist()
 
 
 def enrich_comments(table: DataFrame, lexicon: DataFrame,

@@ -32,3 +32,24 @@ def test_filters_and_pruning_reach_the_scan(spark, sf001):
         in plan
     flat = _plan(landing.flatten_comment_pages(spark, sf001))
     assert "EqualTo(http_status,200)" in flat
+
+
+def test_text_work_reuses_comment_partitioning(spark, sf001):
+    from pyspark import StorageLevel
+
+    from murmur.operators.phrases import key_phrases
+
+    t = Tables(spark, sf001)
+    words = WordLists.from_table(t.word_lists)
+    keyed = (t.comments.select("comment_id", "cleaned_text").repartition(5, "comment_id")
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    keyed.count()
+    try:
+        both = score_sentiment(keyed, t.lexicon, words).join(key_phrases(keyed, words),
+                                                              "comment_id")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = _plan(both)
+        assert "ENSURE_REQUIREMENTS" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        keyed.unpersist()
