@@ -36,6 +36,12 @@ def enrich_pending(pending: DataFrame, lexicon: DataFrame, words: WordLists,
     expensive text work is never recomputed after an executor loss. NULL text
     is treated as ''.
     """
+    return enrich_pending_counted(pending, lexicon, words, partitions)[0]
+
+
+def enrich_pending_counted(pending: DataFrame, lexicon: DataFrame, words: WordLists,
+                           partitions: int | None = None) -> tuple[DataFrame, int]:
+    """As enrich_pending, also returning the number of rows (one per pending row)."""
     spark = pending.sparkSession
     checkpoint_root(spark)
     base = pending.select("comment_id", "video_id",
@@ -45,8 +51,9 @@ def enrich_pending(pending: DataFrame, lexicon: DataFrame, words: WordLists,
     try:
         # Size the text work by what is pending: at least one task per core,
         # and about ROWS_PER_TASK comments per task beyond that.
+        rows = base.count()
         n = partitions or max(spark.sparkContext.defaultParallelism,
-                              math.ceil(base.count() / ROWS_PER_TASK))
+                              math.ceil(rows / ROWS_PER_TASK))
         # An explicit count keeps the shuffle from being coalesced, so the
         # cache reports hash partitioning on comment_id.
         keyed = base.repartition(n, "comment_id").persist(StorageLevel.MEMORY_AND_DISK)
@@ -58,7 +65,7 @@ def enrich_pending(pending: DataFrame, lexicon: DataFrame, words: WordLists,
         phrases = key_phrases(keyed, words)
         enriched = (keyed.select("comment_id", "video_id")
                     .join(scores, "comment_id").join(phrases, "comment_id"))
-        return enriched.checkpoint(eager=True)
+        return enriched.checkpoint(eager=True), rows
     finally:
         base.unpersist()
         if keyed is not None:
@@ -68,6 +75,6 @@ def enrich_pending(pending: DataFrame, lexicon: DataFrame, words: WordLists,
 def enrich_comments(table: DataFrame, lexicon: DataFrame,
                     words: WordLists) -> tuple[DataFrame, DataFrame]:
     """Returns (table with every pending row enriched, enriched rows)."""
-    enriched = enrich_pending(pending_comments(table), lexicon, words)
-    small = enriched.count() <= BROADCAST_ROWS
+    enriched, rows = enrich_pending_counted(pending_comments(table), lexicon, words)
+    small = rows <= BROADCAST_ROWS
     return apply_enrichment(table, enriched, broadcast_enriched=small), enriched

@@ -84,9 +84,10 @@ def _touched_merge(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
     spark = batch.sparkSession
     checkpoint_root(spark)
     table = store.read()
-    # Materialise the batch once and measure it before choosing join strategies.
+    # Materialise the batch once and measure it before choosing join strategies
+    # (its row count bounds its number of distinct ids).
     batch = batch.checkpoint(eager=True)
-    small = batch.select("comment_id").distinct().count() <= BROADCAST_BATCH_ROWS
+    small = batch.count() <= BROADCAST_BATCH_ROWS
     if skip_known:
         batch = I.new_comments(batch, table, broadcast_landed=small)
     ids = batch.select("comment_id").distinct()
