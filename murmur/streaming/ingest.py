@@ -94,14 +94,15 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
 def start_result_sink(result: DataFrame, store: TableStore, checkpoint: str,
                       trigger: dict | None = None, name: str = "live-result"):
     """Keep the full result of a streaming aggregation in `store`, one table
-    version per trigger (complete output mode; the result is small). Its
-    state lives in RocksDB unless another provider was chosen."""
+    version per trigger (complete output mode: the result is one row per
+    group, such as per day and label). Its state lives in RocksDB unless
+    another provider was chosen."""
     prefer_rocksdb_state(result.sparkSession)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         tag = f"{name}:{batch_id}"
         if store.last_tag() != tag:
-            store.write(batch.coalesce(1), tag=tag)
+            store.write(batch, tag=tag)
 
     return (result.writeStream.outputMode("complete").foreachBatch(each)
             .option("checkpointLocation", checkpoint)
