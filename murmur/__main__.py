@@ -21,8 +21,8 @@ from murmur.sources.table_store import TableStore
 from murmur.sources.tables import Tables
 
 
-def _store(spark, tables: Tables, root: str) -> TableStore:
-    store = TableStore(spark, root)
+def _store(spark, tables: Tables, root: str, granularity: str) -> TableStore:
+    store = TableStore(spark, root, granularity=granularity)
     if store.version() is None:
         store.import_table(tables.comments)
     return store
@@ -38,10 +38,13 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--run-ts", help="ISO-8601 run time (default: when the crawl landed)")
     run.add_argument("--refresh", action="store_true", help="refresh known comments too")
     run.add_argument("--reports", help="folder for quarantine and summaries")
+    run.add_argument("--granularity", choices=["month", "day"], default="month",
+                     help="partitioning of the stored table")
     rep = sub.add_parser("replay", help="apply every landed crawl in order")
     rep.add_argument("--data", required=True)
     rep.add_argument("--store", required=True)
     rep.add_argument("--reports")
+    rep.add_argument("--granularity", choices=["month", "day"], default="month")
     out = sub.add_parser("report", help="write one report as parquet")
     out.add_argument("name")
     out.add_argument("--data", required=True)
@@ -53,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
         getattr(reports, args.name)(spark, args.data).write.mode("errorifexists").parquet(args.out)
         return 0
     tables = Tables(spark, args.data)
-    store = _store(spark, tables, args.store)
+    store = _store(spark, tables, args.store, args.granularity)
     report_dir = args.reports or shared_dir(spark, "run-reports")
     if args.cmd == "incremental-run":
         ts = dt.datetime.fromisoformat(args.run_ts) if args.run_ts else None

@@ -23,7 +23,7 @@ from murmur.session import checkpoint_root, shared_dir
 from murmur.sources.landed import (
     catalog_videos, fetch_outcomes, flatten_comment_pages, successful_crawls,
 )
-from murmur.sources.table_store import TableStore, publish_month
+from murmur.sources.table_store import TableStore
 from murmur.sources.tables import Tables
 
 # A collapsed batch up to this many rows is broadcast to the table scan.
@@ -91,15 +91,15 @@ def _touched_merge(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
     if skip_known:
         batch = I.new_comments(batch, table, broadcast_landed=small)
     ids = batch.select("comment_id").distinct()
-    matched = table.select("comment_id", publish_month().alias("m")).join(
+    matched = table.select("comment_id", store.period().alias("m")).join(
         F.broadcast(ids) if small else ids, "comment_id", "left_semi")
     pending_months = (table.where(F.col("sentiment_label").isNull() | F.col("phrases").isNull())
-                      .select(publish_month().alias("m")))
-    # Months are bounded by the table's time span, not by its size.
+                      .select(store.period().alias("m")))
+    # Partitions are bounded by the table's time span, not by its size.
     touched = sorted(r.m for r in matched.select("m").union(
-        batch.select(publish_month().alias("m"))).union(pending_months).distinct().collect()
+        batch.select(store.period().alias("m"))).union(pending_months).distinct().collect()
         if r.m is not None)
-    part = table.where(publish_month().isin(touched))
+    part = table.where(store.period().isin(touched))
     return touched, I.upsert_comments(part, batch, run_ts, broadcast_batch=small, order=order)
 
 

@@ -27,21 +27,29 @@ from murmur.schemas import COMMENTS
 
 _COMMITS = "_commits"
 _MARKER_DIGITS = 12
-MONTH = "published_month"
+MONTH = "publish_period"
+# Partition granularities: publish month (default) or publish day, in UTC.
+PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
-def publish_month(c: str = "published_at") -> Column:
-    """Partition value of a row: its UTC publish month, 'yyyy-MM'."""
-    return F.date_format(F.col(c), "yyyy-MM")
+def publish_period(granularity: str, c: str = "published_at") -> Column:
+    """Partition value of a row at the given granularity ('month' or 'day')."""
+    return F.date_format(F.col(c), PERIOD_FORMATS[granularity])
 
 
 class TableStore:
-    """Versioned parquet table rooted at `root`."""
-
-    def __init__(self, spark: SparkSession, root: str, schema=COMMENTS):
+    """Versioned parquet table rooted at `root`, partitioned by publish month
+    or day (`granularity`). Day partitions keep the rewrite of a busy stream's
+    micro-batch to the current day, at the cost of more files."""
+
+    def __init__(self, spark: SparkSession, root: str, schema=COMMENTS,
+                 granularity: str = "month"):
+        if granularity not in PERIOD_FORMATS:
+            raise ValueError(f"granularity must be one of {sorted(PERIOD_FORMATS)}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.granularity = granularity
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -127,6 +135,10 @@ class TableStore:
             out = out.unionByName(f)
         return out
 
+    def period(self, c: str = "published_at") -> Column:
+        """This store's partition value of a row."""
+        return publish_period(self.granularity, c)
+
     def months(self) -> list[str]:
         m = self.manifest()
         return sorted(m["parts"]) if m and "parts" in m else []
@@ -156,16 +168,13 @@ class TableStore:
                       if s.getPath().getName().startswith(prefix))
 
     def write_months(self, df: DataFrame, months: list[str], tag: str | None = None) -> int:
-        """Replace the listed publish months with the rows of `df` (which must
-        hold every current row of those months, and only those) and commit.
-
-        Months not listed keep their files. The first partitioned write of a
-        store that holds one unpartitioned folder must list every month.
-        """
+        """Replace the listed partitions (publish months or days) with the rows
+        of `df` (which must hold every current row of those partitions, and
+        only those) and commit. Partitions not listed keep their files."""
         root = f"{self.root}/v-{uuid.uuid4().hex}"
         # No shuffle: each task writes one file per month it holds, so a hot
         # month is written by many tasks in parallel.
-        (df.withColumn(MONTH, publish_month()).sortWithinPartitions(MONTH)
+        (df.withColumn(MONTH, self.period()).sortWithinPartitions(MONTH)
          .write.mode("errorifexists").partitionBy(MONTH).parquet(root))
         m = self.manifest() or {}
         parts = dict(m.get("parts", {}))
@@ -180,7 +189,7 @@ class TableStore:
         root = f"{self.root}/v-{uuid.uuid4().hex}"
         # Range partitioning keeps each task to one or two months (few files)
         # while spreading a hot month over many tasks.
-        (df.withColumn(MONTH, publish_month()).repartitionByRange(MONTH, "comment_id")
+        (df.withColumn(MONTH, self.period()).repartitionByRange(MONTH, "comment_id")
          .write.mode("errorifexists").partitionBy(MONTH).parquet(root))
         parts = {month: root for month in self._written_months(root)}
         return self._commit({"parts": parts, **({"tag": tag} if tag else {})})

@@ -68,3 +68,14 @@ def test_refresh_run_updates_counts_but_not_scores(spark, data_root):
     assert labelled.where(~F.col("o.sentiment_score").eqNullSafe(F.col("s.sentiment_score"))
                           | (F.col("o.text") != F.col("s.text"))
                           | F.col("o.updated_at").isNotNull()).count() == 0
+
+
+def test_day_partitions_give_the_same_table(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    by_month = _store(spark, t)
+    by_day = TableStore(spark, shared_dir(spark, "test-runs-day"), granularity="day")
+    by_day.import_table(t.comments)
+    a = ingest.run_crawl(spark, t, by_month, 1, RUN1).table
+    b = ingest.run_crawl(spark, t, by_day, 1, RUN1).table
+    assert _same(a, b)
+    assert len(by_day.months()) > len(by_month.months())
