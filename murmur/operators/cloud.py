@@ -39,20 +39,39 @@ def log_likelihood(c12: Column, c1: Column, c2: Column, n: Column) -> Column:
 
 
 def cloud_terms(phrase_rows: DataFrame, stop_words: list[str]) -> DataFrame:
-    """(sentiment_label, rank, term, count, weight): the top terms of each label."""
+    """(sentiment_label, rank, term, count, weight): the top terms of each label.
+
+    One pass over the phrases emits every kept word and every adjacent pair
+    of a phrase and counts them per label; everything after works on those
+    vocabulary-sized counts, which are checkpointed so that each later join
+    starts from a short plan.
+    """
+    from murmur.session import checkpoint_root
+
+    checkpoint_root(phrase_rows.sparkSession)
     stops = sorted({w.lower() for w in stop_words})
-    toks = phrase_rows.select(
-        "sentiment_label", "comment_id", "phrase",
-        F.filter(F.transform(F.regexp_extract_all(F.lower("phrase"), F.lit(_WORD), 0),
-                             lambda t: F.regexp_replace(t, "'s$", "")),
-                 lambda t: (t != "") & ~t.rlike(r"^\p{N}+$") & ~t.isin(stops)).alias("toks"))
-    words = (toks.select("sentiment_label", F.explode("toks").alias("word"))
-             .groupBy("sentiment_label", "word").agg(F.count(F.lit(1)).alias("n")))
+    toks = F.filter(F.transform(F.regexp_extract_all(F.lower("phrase"), F.lit(_WORD), 0),
+                                lambda t: F.regexp_replace(t, "'s$", "")),
+                    lambda t: (t != "") & ~t.rlike(r"^\p{N}+$") & ~t.isin(stops))
+    n = F.size("_t")
+    singles = F.transform("_t", lambda t: F.struct(t.alias("w1"),
+                                                    F.lit(None).cast("string").alias("w2")))
+    pairs = F.arrays_zip(F.slice("_t", 1, F.greatest(n - 1, F.lit(0))).alias("w1"),
+                         F.slice("_t", 2, F.greatest(n - 1, F.lit(0))).alias("w2"))
+    counts = (phrase_rows.select("sentiment_label", toks.alias("_t"))
+              .select("sentiment_label", F.explode(F.concat(singles, pairs)).alias("e"))
+              .groupBy("sentiment_label", F.col("e.w1").alias("w1"), F.col("e.w2").alias("w2"))
+              .agg(F.count(F.lit(1)).alias("n"))
+              .checkpoint(eager=True))
+
+    words = counts.where(F.col("w2").isNull()).select("sentiment_label",
+                                                       F.col("w1").alias("word"), "n")
     singular = words.select("sentiment_label", F.col("word").alias("_single"))
     folded_map = (words.where(F.col("word").endswith("s") & ~F.col("word").endswith("ss"))
                   .withColumn("_single", F.expr("substring(word, 1, length(word) - 1)"))
                   .join(singular, ["sentiment_label", "_single"])
-                  .select("sentiment_label", "word", F.col("_single").alias("to")))
+                  .select("sentiment_label", "word", F.col("_single").alias("to"))
+                  .checkpoint(eager=True))
 
     def fold(df: DataFrame, col: str) -> DataFrame:
         m = folded_map.withColumnRenamed("word", col).withColumnRenamed("to", f"_{col}")
@@ -60,14 +79,9 @@ def cloud_terms(phrase_rows: DataFrame, stop_words: list[str]) -> DataFrame:
                 .withColumn(col, F.coalesce(f"_{col}", col)).drop(f"_{col}"))
 
     unigrams = (fold(words, "word").groupBy("sentiment_label", "word")
-                .agg(F.sum("n").alias("n")))
-    pairs = toks.select("sentiment_label", F.explode(F.arrays_zip(
-        F.slice("toks", 1, F.greatest(F.size("toks") - 1, F.lit(0))),
-        F.slice("toks", 2, F.greatest(F.size("toks") - 1, F.lit(0))))).alias("p"))
-    pairs = pairs.select("sentiment_label", F.col("p.0").alias("w1"), F.col("p.1").alias("w2"))
-    pairs = fold(fold(pairs.where(F.col("w1").isNotNull() & F.col("w2").isNotNull()),
-                      "w1"), "w2")
-    pair_counts = pairs.groupBy("sentiment_label", "w1", "w2").agg(F.count(F.lit(1)).alias("n12"))
+                .agg(F.sum("n").alias("n")).checkpoint(eager=True))
+    pair_counts = (fold(fold(counts.where(F.col("w2").isNotNull()), "w1"), "w2")
+                   .groupBy("sentiment_label", "w1", "w2").agg(F.sum("n").alias("n12")))
     totals = pair_counts.groupBy("sentiment_label").agg(F.sum("n12").alias("npairs"))
     u1 = unigrams.select("sentiment_label", F.col("word").alias("w1"), F.col("n").alias("n1"))
     u2 = unigrams.select("sentiment_label", F.col("word").alias("w2"), F.col("n").alias("n2"))
@@ -77,7 +91,8 @@ def cloud_terms(phrase_rows: DataFrame, stop_words: list[str]) -> DataFrame:
                                                 F.col("n1").cast("double"),
                                                 F.col("n2").cast("double"),
                                                 F.col("npairs").cast("double"))))
-    colloc = scored.where((F.col("llr") > COLLOCATION_THRESHOLD) & (F.col("w1") != F.col("w2")))
+    colloc = (scored.where((F.col("llr") > COLLOCATION_THRESHOLD) & (F.col("w1") != F.col("w2")))
+              .select("sentiment_label", "w1", "w2", "n12").checkpoint(eager=True))
     taken = (colloc.select("sentiment_label", F.col("w1").alias("word"), "n12")
              .unionByName(colloc.select("sentiment_label", F.col("w2").alias("word"), "n12"))
              .groupBy("sentiment_label", "word").agg(F.sum("n12").alias("taken")))
