@@ -28,53 +28,62 @@ def duplicate_threads(flat: DataFrame) -> DataFrame:
 
 
 def crawl_new_counts(flat: DataFrame, success: DataFrame, comments: DataFrame) -> DataFrame:
-    """Per successful crawl: records, distinct ids, new and known ids, rejects."""
+    """Per successful crawl: records, distinct ids, new and known ids, rejects.
+
+    One chain: records are marked known or new by one join with the stored
+    ids, counted per (crawl, id), then per crawl.
+    """
     ok = flat.join(success, PAIR_KEY, "left_semi")
-    per_pair = ok.groupBy(*PAIR_KEY).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(reject_reason().isNotNull()).alias("rejected"))
-    ids = ok.where(F.col("comment_id").isNotNull()).select(*PAIR_KEY, "comment_id").distinct()
     known = comments.select("comment_id", F.lit(1).alias("_known"))
-    id_counts = (ids.join(known, "comment_id", "left").groupBy(*PAIR_KEY).agg(
-        F.count(F.lit(1)).alias("distinct_ids"),
-        F.count_if(F.col("_known").isNull()).alias("new_ids"),
-        F.count_if(F.col("_known").isNotNull()).alias("known_ids")))
-    out = success.join(per_pair, PAIR_KEY, "left").join(id_counts, PAIR_KEY, "left")
+    per_id = (ok.withColumn("_rej", reject_reason().isNotNull())
+              .join(known, "comment_id", "left")
+              .groupBy(*PAIR_KEY, "comment_id").agg(
+                  F.count(F.lit(1)).alias("_rows"),
+                  F.count_if("_rej").alias("_rejected"),
+                  F.max("_known").alias("_known")))
+    has_id = F.col("comment_id").isNotNull()
+    per_pair = per_id.groupBy(*PAIR_KEY).agg(
+        F.sum("_rows").alias("records"),
+        F.count_if(has_id).alias("distinct_ids"),
+        F.count_if(has_id & F.col("_known").isNull()).alias("new_ids"),
+        F.count_if(has_id & F.col("_known").isNotNull()).alias("known_ids"),
+        F.sum("_rejected").alias("rejected"))
+    out = success.join(per_pair, PAIR_KEY, "left")
     return out.select(*PAIR_KEY, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in
                                    ("records", "distinct_ids", "new_ids", "known_ids",
                                     "rejected")])
 
 
-def _last_per_id(rows: DataFrame, cols: list[str]) -> DataFrame:
-    """Per comment_id, the listed columns of its last landing."""
+def _last_per_id(rows: DataFrame, cols: list[str], stored: list[str]) -> DataFrame:
+    """Per comment_id, the listed columns of its last landing, plus stored
+    columns that are the same on every row of the id."""
     seq = F.struct(*[F.col(c) for c in LANDING_ORDER])
-    return rows.groupBy("comment_id").agg(F.max_by(F.struct(*cols), seq).alias("_l")).select(
-        "comment_id", *[F.col(f"_l.{c}").alias(c) for c in cols])
+    return rows.groupBy("comment_id").agg(
+        F.max_by(F.struct(*cols), seq).alias("_l"),
+        *[F.first(c).alias(c) for c in stored]).select(
+        "comment_id", *[F.col(f"_l.{c}").alias(c) for c in cols], *stored)
 
 
 def edited_comments(flat: DataFrame, success: DataFrame, comments: DataFrame) -> DataFrame:
     """Stored comments whose text, cleaned, changed in their latest successful crawl."""
-    stored = comments.select("comment_id", "video_id",
+    stored = comments.select("comment_id", F.col("video_id").alias("_stored_video"),
                              F.col("cleaned_text").alias("stored_cleaned_text"))
-    cands = (flat.join(success, PAIR_KEY, "left_semi")
-             .join(stored.select("comment_id"), "comment_id", "left_semi"))
-    last = _last_per_id(cands, ["crawl_id", "text"])
-    return (last.join(stored, "comment_id")
-            .select("comment_id", "video_id", "crawl_id", "stored_cleaned_text",
-                    clean_text("text").alias("new_cleaned_text"))
+    cands = flat.join(success, PAIR_KEY, "left_semi").join(stored, "comment_id")
+    last = _last_per_id(cands, ["crawl_id", "text"], ["_stored_video", "stored_cleaned_text"])
+    return (last.select("comment_id", F.col("_stored_video").alias("video_id"), "crawl_id",
+                        "stored_cleaned_text", clean_text("text").alias("new_cleaned_text"))
             .where(~F.col("new_cleaned_text").eqNullSafe(F.col("stored_cleaned_text"))))
 
 
 def like_count_changes(valid: DataFrame, success: DataFrame, comments: DataFrame) -> DataFrame:
     """Movement of like counts between the stored table and the latest
     successful crawl that saw each stored comment."""
-    stored = comments.select("comment_id", "video_id",
+    stored = comments.select("comment_id", F.col("video_id").alias("_stored_video"),
                              F.col("like_count").alias("stored_like_count"))
-    cands = (valid.join(success, PAIR_KEY, "left_semi")
-             .join(stored.select("comment_id"), "comment_id", "left_semi"))
-    last = _last_per_id(cands, ["crawl_id", "like_count"])
-    return last.join(stored, "comment_id").select(
-        "comment_id", "video_id", "crawl_id", "stored_like_count",
+    cands = valid.join(success, PAIR_KEY, "left_semi").join(stored, "comment_id")
+    last = _last_per_id(cands, ["crawl_id", "like_count"], ["_stored_video", "stored_like_count"])
+    return last.select(
+        "comment_id", F.col("_stored_video").alias("video_id"), "crawl_id", "stored_like_count",
         F.col("like_count").alias("new_like_count"),
         (F.col("like_count").cast("long") - F.col("stored_like_count").cast("long"))
         .alias("delta"))

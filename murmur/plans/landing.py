@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from murmur.operators import ingest as I
 from murmur.operators import quality as Q
 from murmur.sources import landed as L
-from murmur.session import shared_dir
+from murmur.session import checkpoint_root, shared_dir
 from murmur.sources.tables import Tables
 
 # Run time used when a merge job is not given one.
@@ -21,7 +21,11 @@ def _flat(t: Tables) -> DataFrame:
 
 
 def _success(t: Tables) -> DataFrame:
-    return L.successful_crawls(L.fetch_outcomes(t.video_responses, t.comment_pages))
+    """Successful (video, crawl) pairs, computed once: a checkpoint of at most
+    one row per video and crawl, reused by every branch of a job."""
+    checkpoint_root(t.spark)
+    return (L.successful_crawls(L.fetch_outcomes(t.video_responses, t.comment_pages))
+            .checkpoint(eager=True))
 
 
 def _valid(t: Tables) -> DataFrame:
