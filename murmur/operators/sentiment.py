@@ -116,7 +116,11 @@ def score_sentiment(comments: DataFrame, lexicon: DataFrame, words: WordLists,
     hits = (feats.select("comment_id", "_capdiff", "_but",
                          F.inline(F.transform("_toks", ctx)))
             .withColumn("_lw", F.lower("tok")))
-    hits = hits.join(F.broadcast(lex), "_lw")
+    # The lexicon is a resource, not data, but its size is checked before it
+    # is broadcast; beyond the bound it is joined by token and adaptive
+    # execution splits the partitions of very common tokens.
+    small_lexicon = lexicon.count() <= MAX_LEXICON_ROWS
+    hits = hits.join(F.broadcast(lex) if small_lexicon else lex, "_lw")
     hits = hits.where(~F.col("_lw").isin(boosters)
                       & ~((F.col("_lw") == "kind") & (F.lower("nx") == "of")))
 
