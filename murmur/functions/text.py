@@ -62,6 +62,18 @@ def is_iso_datetime(c) -> Column:
     return F.coalesce(iso_timestamp(c).isNotNull(), F.lit(False))
 
 
+def utc_wall(c) -> Column:
+    """A timestamp shifted so that, read in the session's time zone, it shows
+    the UTC wall clock: date and period functions on it give UTC values in
+    any session."""
+    return F.to_utc_timestamp(_col(c), F.current_timezone())
+
+
+def utc_date(c) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.to_date(utc_wall(c))
+
+
 def sentiment_label(score) -> Column:
     """positive from 0.05, negative up to -0.05, neutral between."""
     s = _col(score)

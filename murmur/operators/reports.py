@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from murmur.functions.text import (
-    format_count, format_pct, format_score, strip_ws, truncate_title, word_count,
+    format_count, format_pct, format_score, strip_ws, truncate_title, utc_date, utc_wall,
+    word_count,
 )
 
 ALL = "All"
@@ -46,8 +47,8 @@ def comments_since(analyzed: DataFrame, start: dt.datetime = DEFAULT_START) -> D
 
 
 def publish_day(c: str = "published_at") -> Column:
-    """UTC calendar date of a timestamp (sessions run in UTC)."""
-    return F.to_date(F.col(c))
+    """UTC calendar date of a timestamp."""
+    return utc_date(c)
 
 
 def _share(count_col: str, total: Column) -> Column:
@@ -353,7 +354,7 @@ def video_engagement(analyzed: DataFrame) -> DataFrame:
 
     `analyzed` is the stored rows with a label (all columns, reply_count included).
     """
-    week = F.to_date(F.date_trunc("week", F.col("published_at")))
+    week = F.to_date(F.date_trunc("week", utc_wall("published_at")))
     return analyzed.groupBy("video_id", week.alias("week")).agg(
         F.count(F.lit(1)).alias("comments"),
         F.coalesce(F.sum("like_count"), F.lit(0)).cast("long").alias("likes"),

@@ -110,14 +110,16 @@ def append_comments(existing: DataFrame, new: DataFrame) -> DataFrame:
     return existing.unionByName(new, allowMissingColumns=True)
 
 
-# ISO-8601 in UTC with six fraction digits and 'Z' (sessions run in UTC).
+# ISO-8601 in UTC with six fraction digits and 'Z' (rendered in UTC whatever
+# the session time zone).
 EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
 def comments_as_json(comments: DataFrame) -> DataFrame:
     """(comment_id, json): each stored row as one JSON object with all 15 columns."""
     doc = F.to_json(F.struct(*[F.col(c) for c in COMMENT_COLUMNS]),
-                    {"ignoreNullFields": "false", "timestampFormat": EXPORT_TIMESTAMP_FORMAT})
+                    {"ignoreNullFields": "false", "timestampFormat": EXPORT_TIMESTAMP_FORMAT,
+                     "timeZone": "UTC"})
     return comments.select("comment_id", doc.alias("json"))
 
 

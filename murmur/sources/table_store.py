@@ -23,6 +23,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from murmur.functions.text import utc_wall
 from murmur.schemas import COMMENTS
 
 _COMMITS = "_commits"
@@ -33,8 +34,8 @@ PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
 def publish_period(granularity: str, c: str = "published_at") -> Column:
-    """Partition value of a row at the given granularity ('month' or 'day')."""
-    return F.date_format(F.col(c), PERIOD_FORMATS[granularity])
+    """Partition value of a row at the given granularity ('month' or 'day'), in UTC."""
+    return F.date_format(utc_wall(c), PERIOD_FORMATS[granularity])
 
 
 class TableStore:

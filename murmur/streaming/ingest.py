@@ -16,7 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from murmur.functions.text import clean_text
+from murmur.functions.text import clean_text, utc_date
 from murmur.operators.wordlists import WordLists
 from murmur.plans.ingest import merge_batch
 from murmur.sources.messages import parse_messages, quarantined, valid_records
@@ -75,7 +75,7 @@ def daily_volume_counts(messages: DataFrame) -> DataFrame:
     """
     valid = valid_records(parse_messages(messages))
     return (valid.dropDuplicates(["comment_id"])
-            .groupBy("video_id", F.to_date("published_at").alias("day"))
+            .groupBy("video_id", utc_date("published_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("comments")))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from murmur.functions.text import utc_date
 from murmur.schemas import COMMENTS
 
 
@@ -25,7 +26,7 @@ def read_comment_stream(spark: SparkSession, folder: str,
 def live_sentiment_counts(comments: DataFrame) -> DataFrame:
     """Running count per (publish day, label) of analysed rows."""
     return (comments.where(F.col("sentiment_label").isNotNull())
-            .groupBy(F.to_date("published_at").alias("day"), "sentiment_label")
+            .groupBy(utc_date("published_at").alias("day"), "sentiment_label")
             .agg(F.count(F.lit(1)).alias("comments")))
 
 

@@ -84,3 +84,18 @@ def test_word_count_and_strip_use_unicode_white_space(spark):
     got = df.select(word_count("p"), strip_ws("p")).collect()
     assert [r[0] for r in got] == [2, 2, 0, 1]
     assert [r[1] for r in got] == ["robot arm", "Looks like", "", "one"]
+
+
+def test_utc_dates_do_not_depend_on_session_zone(spark):
+    import datetime as dt
+
+    from murmur.functions.text import utc_date
+
+    ts = dt.datetime(2025, 7, 1, 1, 30, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(ts,)], "t timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert df.select(utc_date("t")).first()[0] == dt.date(2025, 7, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
