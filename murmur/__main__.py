@@ -35,7 +35,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data", required=True)
     run.add_argument("--store", required=True)
     run.add_argument("--crawl-id", type=int, default=1)
-    run.add_argument("--run-ts", help="ISO-8601 run time (default: when the crawl landed)")
+    run.add_argument("--run-ts", help="ISO-8601 run time, UTC unless it has an offset "
+                                      "(default: when the crawl landed)")
     run.add_argument("--refresh", action="store_true", help="refresh known comments too")
     run.add_argument("--reports", help="folder for quarantine and summaries")
     run.add_argument("--granularity", choices=["month", "day"], default="month",
@@ -60,6 +61,8 @@ def main(argv: list[str] | None = None) -> int:
     report_dir = args.reports or shared_dir(spark, "run-reports")
     if args.cmd == "incremental-run":
         ts = dt.datetime.fromisoformat(args.run_ts) if args.run_ts else None
+        if ts is not None and ts.tzinfo is None:
+            ts = ts.replace(tzinfo=dt.timezone.utc)
         result = ingest.run_crawl(spark, tables, store, args.crawl_id, ts, args.refresh,
                                   report_dir)
         print(f"committed table version {result.version}; reports in {report_dir}")

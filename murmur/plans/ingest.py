@@ -39,10 +39,11 @@ class RunResult:
 
 
 def crawl_run_ts(pages: DataFrame, crawl_id: int) -> dt.datetime:
-    """Default run time of a crawl: when its last page landed."""
-    row = pages.where(F.col("crawl_id") == crawl_id).agg(F.max("fetched_at").alias("t")).first()
-    ts = row.t if row and row.t else dt.datetime(1970, 1, 1)
-    return ts.replace(tzinfo=dt.timezone.utc) if ts.tzinfo is None else ts
+    """Default run time of a crawl: when its last page landed (UTC)."""
+    row = (pages.where(F.col("crawl_id") == crawl_id)
+           .agg(F.unix_micros(F.max("fetched_at")).alias("us")).first())
+    micros = row.us if row and row.us is not None else 0
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 def crawl_batch(tables: Tables, crawl_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
