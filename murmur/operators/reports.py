@@ -373,3 +373,21 @@ def author_activity(comments: DataFrame) -> DataFrame:
         F.min("published_at").alias("first_published"),
         F.max("published_at").alias("last_published"),
     )
+
+
+def phrase_trends(phrase_rows: DataFrame, weeks_of: DataFrame, k: int = 10) -> DataFrame:
+    """Per category and publish week, the k most frequent usable phrases
+    (ties by phrase), to see which topics rise.
+
+    `phrase_rows` are explode_phrases rows; `weeks_of` maps comment_id to its
+    publish week. The rank filter runs as a per-partition group limit before
+    the shuffle, so no group is sorted whole.
+    """
+    counts = (phrase_rows.where(F.col("category").isNotNull())
+              .join(weeks_of, "comment_id")
+              .groupBy("category", "week", "phrase")
+              .agg(F.count(F.lit(1)).alias("occurrences")))
+    w = Window.partitionBy("category", "week").orderBy(F.desc("occurrences"), "phrase")
+    return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
+            .where(F.col("rank") <= k)
+            .select("category", "week", "rank", "phrase", "occurrences"))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from murmur.functions.text import utc_wall
 from murmur.operators import reports as R
 from murmur.operators.phrases import reselect_stored_phrases
 from murmur.operators.wordlists import REPORT_FILLER, EXTRACT_FILLER, read_word_list
@@ -188,6 +189,16 @@ def author_activity(spark, data_dir) -> DataFrame:
     return R.author_activity(Tables(spark, data_dir).comments)
 
 
+def phrase_trends(spark, data_dir, k: int = 10) -> DataFrame:
+    """Top phrases per category and publish week."""
+    t = Tables(spark, data_dir)
+    analyzed = R.analyzed_comments(t.comments)
+    rows = R.explode_phrases(analyzed, read_word_list(t.word_lists, REPORT_FILLER))
+    weeks = analyzed.select("comment_id", F.to_date(F.date_trunc(
+        "week", utc_wall("published_at"))).alias("week"))
+    return R.phrase_trends(rows, weeks, k)
+
+
 _ANALYZED = "(SELECT * FROM comments WHERE sentiment_label IS NOT NULL)"
 # White space as the library cleans it, and stripping it from both ends.
 _WS = (r"[\t\n\x0b\f\r\x1c-\x1f \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
@@ -446,3 +457,15 @@ SELECT author, count(*) AS comments, count(DISTINCT video_id) AS videos,
        min(published_at) AS first_published, max(published_at) AS last_published
 FROM comments WHERE author IS NOT NULL GROUP BY author
 """
+
+PHRASE_TRENDS_SQL = f"""
+WITH e AS (SELECT * FROM {_PHRASE_ROWS} p WHERE category IS NOT NULL),
+     w AS (SELECT comment_id, CAST(date_trunc('week', timezone('UTC', published_at)) AS DATE) AS week
+           FROM {_ANALYZED} a),
+     c AS (SELECT e.category, w.week, e.phrase, count(*) AS occurrences
+           FROM e JOIN w USING (comment_id) GROUP BY ALL),
+     r AS (SELECT *, CAST(row_number() OVER (PARTITION BY category, week
+                                            ORDER BY occurrences DESC, phrase) AS INTEGER) AS rank
+           FROM c)
+SELECT category, week, rank, phrase, occurrences FROM r WHERE rank <= 10
+"""
