@@ -98,7 +98,9 @@ def score_sentiment(comments: DataFrame, lexicon: DataFrame, words: WordLists,
         _count_char(F.col(text_col), "?").alias("_qm"),
     )
     n_caps = F.size(F.filter("_toks", _is_upper))
-    lowered = F.transform("_toks", F.lower)
+    # Tokens hold no spaces, so the lower-cased tokens are a join, a lower and
+    # a split away (compiled functions, no per-token lambda).
+    lowered = F.split(F.lower(F.array_join("_toks", " ")), " ")
     feats = base.select(
         "comment_id", "_toks", "_ep", "_qm",
         ((n_caps > 0) & (n_caps < F.size("_toks"))).alias("_capdiff"),
