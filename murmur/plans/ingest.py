@@ -89,17 +89,21 @@ def _touched_merge(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
     # (its row count bounds its number of distinct ids).
     batch = batch.checkpoint(eager=True)
     small = batch.count() <= BROADCAST_BATCH_ROWS
-    if skip_known:
-        batch = I.new_comments(batch, table, broadcast_landed=small)
-    ids = batch.select("comment_id").distinct()
-    matched = table.select("comment_id", store.period().alias("m")).join(
-        F.broadcast(ids) if small else ids, "comment_id", "left_semi")
     pending_months = (table.where(F.col("sentiment_label").isNull() | F.col("phrases").isNull())
                       .select(store.period().alias("m")))
+    if skip_known:
+        # Known ids leave the batch, so no stored row is matched: the touched
+        # partitions are those of the new rows and of pending rows.
+        batch = I.new_comments(batch, table, broadcast_landed=small)
+        months = batch.select(store.period().alias("m")).union(pending_months)
+    else:
+        months = batch.select(store.period().alias("m")).union(pending_months)
+        ids = batch.select("comment_id").distinct()
+        matched = table.select("comment_id", store.period().alias("m")).join(
+            F.broadcast(ids) if small else ids, "comment_id", "left_semi")
+        months = months.union(matched.select("m"))
     # Partitions are bounded by the table's time span, not by its size.
-    touched = sorted(r.m for r in matched.select("m").union(
-        batch.select(store.period().alias("m"))).union(pending_months).distinct().collect()
-        if r.m is not None)
+    touched = sorted(r.m for r in months.distinct().collect() if r.m is not None)
     part = table.where(store.period().isin(touched))
     return touched, I.upsert_comments(part, batch, run_ts, broadcast_batch=small, order=order)
 
