@@ -126,3 +126,47 @@ def select(ranked, fillers, limit=5):
         if len(out) == limit:
             break
     return out
+
+
+def cloud_terms(rows, stops, threshold=30.0, top=50):
+    """rows: (label, phrase). Returns {label: [(term, count), ...]} best first."""
+    from collections import Counter
+
+    def xlogx(v):
+        return v * math.log(v) if v > 0 else 0.0
+
+    def llr(c12, c1, c2, n):
+        k11, k12, k21, k22 = c12, c1 - c12, c2 - c12, n - c1 - c2 + c12
+        cells = xlogx(k11) + xlogx(k12) + xlogx(k21) + xlogx(k22)
+        return 2.0 * (cells - xlogx(k11 + k12) - xlogx(k21 + k22)
+                      - xlogx(k11 + k21) - xlogx(k12 + k22) + xlogx(n))
+
+    out = {}
+    for label in sorted({r[0] for r in rows}):
+        words, pairs = Counter(), Counter()
+        for lab, phrase in rows:
+            if lab != label:
+                continue
+            toks = [re.sub(r"'s$", "", t) for t in re.findall(r"\w[\w']*", phrase.lower())]
+            toks = [t for t in toks if t and not t.isdigit() and t not in stops]
+            words.update(toks)
+            pairs.update(zip(toks, toks[1:]))
+        fold = {w: w[:-1] for w in words if w.endswith("s") and not w.endswith("ss")
+                and w[:-1] in words}
+        uni = Counter()
+        for w, c in words.items():
+            uni[fold.get(w, w)] += c
+        bi = Counter()
+        for (a, b), c in pairs.items():
+            bi[(fold.get(a, a), fold.get(b, b))] += c
+        n = sum(bi.values())
+        colloc = {p: c for p, c in bi.items()
+                  if p[0] != p[1] and llr(c, uni[p[0]], uni[p[1]], n) > threshold}
+        taken = Counter()
+        for (a, b), c in colloc.items():
+            taken[a] += c
+            taken[b] += c
+        terms = {w: c - taken[w] for w, c in uni.items() if c - taken[w] > 0}
+        terms.update({f"{a} {b}": c for (a, b), c in colloc.items()})
+        out[label] = sorted(terms.items(), key=lambda kv: (-kv[1], kv[0]))[:top]
+    return out

@@ -59,3 +59,29 @@ def test_cloud_terms_laws(spark):
     assert max(r.weight for r in got) == 1.0
     assert all(0 < r.weight <= 1 for r in got)
     assert [r.rank for r in sorted(got, key=lambda r: r.rank)] == list(range(1, len(got) + 1))
+
+
+def test_cloud_terms_match_model(spark):
+    import random
+
+    from tests import models
+
+    rnd = random.Random(3)
+    vocab = ["robot", "robots", "arm", "arms", "battery", "life", "walking", "speed", "demo",
+             "price", "class", "classes", "the", "10", "hand's"]
+    rows = []
+    for i in range(400):
+        label = rnd.choice(["positive", "negative"])
+        if rnd.random() < 0.3:
+            # Made-up phrases for the test; a strong collocation recurs.
+            phrase = "battery life " + rnd.choice(vocab)
+        else:
+            phrase = " ".join(rnd.choice(vocab) for _ in range(rnd.randint(2, 4)))
+        rows.append((f"c{i}", label, phrase))
+    df = spark.createDataFrame(rows, "comment_id string, sentiment_label string, phrase string")
+    got = {}
+    for r in sorted(cloud_terms(df, ["the"]).collect(), key=lambda r: r.rank):
+        got.setdefault(r.sentiment_label, []).append((r.term, r["count"]))
+    want = models.cloud_terms([(lab, p) for _, lab, p in rows], {"the"})
+    assert got == want
+    assert any(" " in term for term, _ in got["positive"])
