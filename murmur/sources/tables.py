@@ -30,9 +30,6 @@ class Tables:
         self.spark = spark
         self.data_dir = data_dir
 
-    def _path(self, name: str) -> str:
-        return table_path(self.data_dir, name)
-
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

@@ -75,3 +75,12 @@ def test_message_round_trip(spark):
     out = {r.comment_id: r for r in decode_comment_messages(twice.unionByName(broken)).collect()}
     assert set(out) == {"c1", "c2"}
     assert out["c1"].deliveries == 2 and out["c2"].text == "" and out["c1"].reply_count == 0
+
+
+def test_append_comments_keeps_duplicates(spark):
+    existing = spark.createDataFrame([("a", "v1", "one")],
+                                     "comment_id string, video_id string, text string")
+    new = spark.createDataFrame([("a", "two"), ("b", "three")], "comment_id string, text string")
+    out = sorted(((r.comment_id, r.video_id or "", r.text)
+                  for r in S.append_comments(existing, new).collect()))
+    assert out == [("a", "", "two"), ("a", "v1", "one"), ("b", "", "three")]
