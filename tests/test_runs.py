@@ -79,3 +79,18 @@ def test_day_partitions_give_the_same_table(spark, data_root):
     b = ingest.run_crawl(spark, t, by_day, 1, RUN1).table
     assert _same(a, b)
     assert len(by_day.months()) > len(by_month.months())
+
+
+def test_run_writes_quarantine_and_summary(spark, data_root):
+    from murmur.operators.ingest import REJECT_RULES
+
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    store = _store(spark, t)
+    reports = shared_dir(spark, "test-run-reports")
+    result = ingest.run_crawl(spark, t, store, 1, RUN1, report_dir=reports)
+    run = f"crawl_id=1/version={result.version}"
+    quarantine = spark.read.parquet(f"{reports}/quarantine/{run}")
+    summary = spark.read.parquet(f"{reports}/summary/{run}")
+    assert quarantine.count() > 0
+    assert {r.reason for r in quarantine.select("reason").distinct().collect()} <= set(REJECT_RULES)
+    assert summary.where("video_id IS NULL").count() == 1
