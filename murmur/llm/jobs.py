@@ -4,9 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from murmur.llm import quality
+from murmur.llm import licenses, quality, urls
 from murmur.sources.tables import read_table
 
+URL_RULES = [
+    urls.Rule("allow", "org", "/"),
+    urls.Rule("block", "example.org", "/es/"),
+    urls.Rule("block", "example.org", "/en/1"),
+    urls.Rule("allow", "com", "/fr/"),
+    urls.Rule("block", "com", "/de/"),
+]
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named in each document: the best one, its coefficient and every matching passage."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = licenses.scan(docs)
+    first = F.get("licenses", F.lit(0))
+    return found.select("doc_id", first["license"].alias("license"), first["dice"].alias("dice"), "licenses")
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict for the url of every page; urls that no rule covers are judged by a model of those
+    that one does cover."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    host, path = urls.url_parts(F.col("url"))
+    ruled = urls.matching_rule(host, path, URL_RULES)
+    labelled = pages.select("url", (ruled["verdict"] == "block").alias("blocked"))
+    judged = urls.judge(pages, urls.train(labelled), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts of every document and whether it is kept.
