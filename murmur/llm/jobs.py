@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from murmur.llm import licenses, quality, urls
+from murmur.llm import licenses, quality, urls, winnowing
+from murmur.session import checkpoint_root
 from murmur.sources.tables import read_table
 
 URL_RULES = [
@@ -49,3 +50,16 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[q[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         failed.alias("base_failed"), (~failed & (F.size(q["failed"]) == 0)).alias("kept"),
         q["failed"].alias("broken_rules"))
+
+
+def find_benchmark_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat ten or more consecutive words of a benchmark item, or a
+    whole shorter item, and a digest of the items found."""
+    checkpoint_root(spark)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    items = read_table(spark, data_dir, "benchmark").select("item_id", "text")
+    shared = winnowing.find_shared_spans(docs, items)
+    ids = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    n_hit = winnowing.covered(F.col("spans"))
+    return shared.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                         F.sha2(ids, 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))

@@ -8,6 +8,7 @@ compared. All work is one projection of Spark expressions.
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -54,20 +55,25 @@ def _bigrams(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
+def _gram(pair: str) -> Column:
+    return F.xxhash64(*[F.lit(w) for w in pair.split()])
+
+
 def scan(docs: DataFrame, templates=TEMPLATES, least: float = 0.8, text: str = "text",
          out: str = "licenses") -> DataFrame:
     """`docs` with `out`: an array of (license, dice, passage), best match first.
 
     Each passage is matched with the template of the highest coefficient, ties by name, if that
-    reaches `least`. Text is normalised to lower-case letters and digits. Null and empty texts, and
+    reaches `least`. Passages under half the shortest template's characters, or over twice the
+    longest's, are no notices. Text is normalised to lower-case letters and digits. Null and empty texts, and
     passages of one word, match nothing; equal passages of a document are reported once. Other
     columns stay as they are.
     """
     grams = [(name, _bigrams(body)) for name, body in templates]
     sizes = [len(g) for _, g in grams]
-    known = F.array(*[F.lit(g) for g in sorted({g for _, gs in grams for g in gs})])
+    known = F.array(*[_gram(g) for g in sorted({g for _, gs in grams for g in gs})])
     table = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(len(g)).alias("n"),
-                               F.array(*[F.lit(x) for x in g]).alias("grams")) for name, g in grams])
+                               F.array(*[_gram(x) for x in g]).alias("grams")) for name, g in grams])
     # 2 * common / (a + b) >= least and common <= min(a, b) bound the sizes that can match.
     ratio = least / (2 - least)
     shortest, longest = min(sizes) * ratio, max(sizes) / ratio
@@ -80,20 +86,22 @@ def scan(docs: DataFrame, templates=TEMPLATES, least: float = 0.8, text: str = "
         return bind(F.array_min(scored), lambda m: F.when(m["order"] <= -least, F.struct(
             m["license"].alias("license"), (-m["order"]).alias("dice"), passage.alias("passage"))))
 
+    # What any matching passage has in common with its template, at the least.
+    fewest = math.ceil(least * (1 + ratio) / 2 * min(sizes) - 1e-9)
+
     def match(passage: Column) -> Column:
         words = F.filter(F.split(F.lower(passage), "[^a-z0-9]+"), lambda w: w != "")
-        return bind(words, lambda w: F.when(
-            F.size(w).between(int(shortest) + 1, F.lit(2**31 - 1)), bind(
-                F.array_distinct(F.slice(F.transform(w, lambda x, i: F.concat_ws(" ", x, F.get(w, i + 1))),
-                                         1, F.greatest(F.size(w) - 1, F.lit(0)))),
-                lambda own: F.when(F.size(own).between(shortest, longest), bind(
-                    F.array_intersect(own, known),
-                    lambda common: F.when(F.size(common) >= least * F.size(own) * ratio,
-                                          best(passage, own, common)))))))
+        every = bind(words, lambda w: F.slice(F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1))),
+                                              1, F.greatest(F.size(w) - 1, F.lit(0))))
+        return bind(every, lambda g: bind(F.array_intersect(g, known), lambda common: F.when(
+            F.size(common) >= fewest, bind(F.array_distinct(g), lambda own: F.when(
+                F.size(own).between(shortest, longest), best(passage, own, common))))))
 
     body = F.coalesce(F.col(text), F.lit(""))
     paragraphs = F.filter(F.split(body, "\n[\\x20\\x09\\x0D]*\n"), lambda p: F.contains(p, F.lit("\n")))
-    passages = F.array_distinct(F.concat(F.split(body, "\n"), paragraphs))
+    chars = [len(t) for _, t in templates]
+    passages = F.array_distinct(F.filter(F.concat(F.split(body, "\n"), paragraphs),
+                                         lambda p: F.length(p).between(min(chars) // 2, max(chars) * 2)))
     found = F.array_compact(F.transform(passages, match))
     return docs.withColumn(out, F.reverse(F.array_sort(found, lambda a, b: F.when(
         a["dice"] != b["dice"], F.signum(a["dice"] - b["dice"]).cast("int")).when(
