@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from murmur.llm import licenses, quality, urls, winnowing
+from murmur.llm import licenses, neardup, quality, urls, winnowing
 from murmur.session import checkpoint_root
 from murmur.sources.tables import read_table
 
@@ -52,6 +52,13 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         q["failed"].alias("broken_rules"))
 
 
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of near-duplicates of every document; the document of the least id is kept."""
+    checkpoint_root(spark)
+    found = neardup.find_near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def find_benchmark_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that repeat ten or more consecutive words of a benchmark item, or a
     whole shorter item, and a digest of the items found."""
