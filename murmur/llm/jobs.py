@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from murmur.llm import licenses, neardup, quality, urls, winnowing
+from murmur.llm import langid, licenses, neardup, quality, urls, winnowing
 from murmur.session import checkpoint_root
 from murmur.sources.tables import read_table
 
@@ -52,6 +52,19 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         q["failed"].alias("broken_rules"))
 
 
+def _fold(folds: int):
+    """A fixed fold of each document, from the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a fifth of the documents is held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    net = langid.train(docs.where(_fold(5) != 0))
+    found = langid.identify(docs.select("doc_id", "text"), net)
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of near-duplicates of every document; the document of the least id is kept."""
     checkpoint_root(spark)
