@@ -14,6 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, functions as F
 
 SLICE_BYTES = 2 << 20
 _STEP = 0x9E3779B97F4A7C15
@@ -135,3 +136,17 @@ def sliding_min(values: np.ndarray, window: int) -> np.ndarray:
         span *= 2
     rest = window - span
     return np.minimum(out[:-rest], out[rest:]) if rest and len(out) > rest else out[:0] if rest else out
+
+
+def with_word_counts(docs: DataFrame, text: str = "text", out: str = "size") -> DataFrame:
+    """`docs` with the number of words (runs without white space) of `text` in its place, as `out`."""
+    rest = [c for c in docs.columns if c not in (text, out)]
+
+    def run(batches):
+        for part, texts in slices(batches, "_text"):
+            _, _, owner = word_spans(texts, texts.data, NOT_SPACE)
+            count = pa.array(np.bincount(owner, minlength=len(texts)), pa.int64())
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], count], names=[*rest, out])
+
+    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.select(rest).schema)
+    return docs.select(*rest, F.col(text).alias("_text")).mapInArrow(run, f"{fields}`{out}` bigint")

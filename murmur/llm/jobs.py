@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from murmur.llm import langid, licenses, neardup, quality, urls, winnowing
+from murmur.llm import flat, langid, licenses, mixing, neardup, packing, quality, urls, winnowing
 from murmur.session import checkpoint_root
 from murmur.sources.tables import read_table
 
@@ -83,3 +83,26 @@ def find_benchmark_text(spark: SparkSession, data_dir: str) -> DataFrame:
     n_hit = winnowing.covered(F.col("spans"))
     return shared.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                          F.sha2(ids, 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes from each document, close to every source's target."""
+    checkpoint_root(spark)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    mixed = mixing.mix(flat.with_word_counts(docs))
+    return mixed.select("doc_id", "size", "source_size", "target",
+                        (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def pack_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """All documents as rows of 2,048 token ids."""
+    ranks = packing.read_ranks(vocabulary or packing.default_vocabulary())
+    return packing.pack(read_table(spark, data_dir, "documents"), ranks)
+
+
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError
+
+
+def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError

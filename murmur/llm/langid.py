@@ -180,21 +180,19 @@ def _judge(net: Network | None, text: str, out: list[str]):
             best = votes.argmax(axis=1)
             names = [net.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
             score = np.where(known, votes.max(axis=1) / np.maximum(size, 1), 0.0)
-            kept = part.select([n for n in part.schema.names if n not in ("_text",)])
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(names, pa.string()), pa.array(np.minimum(score, 1.0))],
-                                             names=[*kept.schema.names, *out])
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names, pa.string()), pa.array(np.minimum(score, 1.0))],
+                                             names=[*part.schema.names, *out])
     return run
 
 
 def identify(docs: DataFrame, net: Network | None, text: str = "text",
              out: tuple[str, str] = ("lang_pred", "lang_score")) -> DataFrame:
-    """`docs` without its text, with the predicted language and its mean probability over the text.
+    """`docs` with the predicted language and its mean probability over the text.
 
     Every window of a text votes by its length. A null text or one without a letter is `und` with a
     score of zero, as is every text if there was nothing to learn from. Columns of `docs` with one
     of the new names are replaced.
     """
-    rest = [c for c in docs.columns if c != text and c not in out]
-    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.select(rest).schema)
-    return docs.select(*rest, F.col(text).alias("_text")).mapInArrow(
-        _judge(net, "_text", list(out)), f"{fields}`{out[0]}` string, `{out[1]}` double")
+    docs = docs.drop(*out)
+    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema)
+    return docs.mapInArrow(_judge(net, text, list(out)), f"{fields}`{out[0]}` string, `{out[1]}` double")
