@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from murmur.llm import flat, langid, licenses, mixing, neardup, packing, quality, urls, winnowing
+from murmur.llm import flat, langid, licenses, mixing, neardup, packing, pitman_yor, quality, urls, winnowing
 from murmur.session import checkpoint_root
 from murmur.sources.tables import read_table
 
@@ -101,7 +101,11 @@ def pack_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = Non
 
 
 def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Language-model score of every document; a seventh of the documents is held out of training."""
+    checkpoint_root(spark)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (_fold(7) != 2).alias("train"))
+    return pitman_yor.score(docs).select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
+                                         "train_tokens", "base_score", "score")
 
 
 def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
