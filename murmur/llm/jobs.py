@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from murmur.llm import flat, langid, licenses, mixing, neardup, packing, pitman_yor, quality, urls, winnowing
+from murmur.llm import flat, langid, licenses, mixing, neardup, packing, pitman_yor, quality, repeats, urls, winnowing
 from murmur.session import checkpoint_root
 from murmur.sources.tables import read_table
 
@@ -109,4 +109,6 @@ def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Every document less the passages of 50 bytes or more that an earlier one holds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs, repeats.find_repeats(docs))
