@@ -24,7 +24,10 @@ BUNDLE_BYTES = 1 << 20
 
 
 def _anchors(depth: int, run: int):
-    """Rows (anchor, doc_id, start, stop): windows from start to stop share their least run hash."""
+    """Rows (anchor, doc_id, start): the windows from start on share their least run hash.
+
+    Hashes keep 48 bits; the rare strangers that meet by it are told apart when they are ranked.
+    """
     def find(batches):
         for part, texts in flat.slices(batches):
             n = len(texts.data)
@@ -40,25 +43,32 @@ def _anchors(depth: int, run: int):
             inside = np.cumsum(edge)[:len(least)] > 0
             change = np.r_[True, least[1:] != least[:-1]]
             first = inside & (change | ~np.r_[False, inside[:-1]])
-            last = inside & np.r_[first[1:] | ~inside[1:], True]
-            start, stop = np.flatnonzero(first), np.flatnonzero(last)
+            # Equal hashes close by make a longer run; a row covers as many windows as hold one of them.
+            place = np.arange(len(least))
+            since = place - np.maximum.accumulate(np.where(first, place, 0))
+            start = np.flatnonzero(inside & (since % (depth - run + 1) == 0))
             owner = texts.owner(start)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(least[start].view(np.int64)), part.column("doc_id").take(pa.array(owner)),
-                 pa.array(start - texts.starts[owner], pa.int32()), pa.array(stop - texts.starts[owner], pa.int32())],
-                names=["anchor", "doc_id", "start", "stop"])
+                [pa.array((least[start] >> np.uint64(16)).view(np.int64)), part.column("doc_id").take(pa.array(owner)),
+                 pa.array(start - texts.starts[owner], pa.int32())], names=["anchor", "doc_id", "start"])
     return find
 
 
-def _cut(depth: int):
-    """Rows (first_doc, doc_id, start, passage): text around a document's shared anchors."""
+def _cut(depth: int, run: int):
+    """Rows (first_doc, doc_id, start, passage): text around a document's shared anchors.
+
+    An anchor's least hash lies in all of its windows, so the last of them starts at most
+    depth - run after the first.
+    """
     def cut(batches):
         for batch in batches:
             for k in range(batch.num_rows):
+                if not batch.column("marks")[k].is_valid:
+                    continue
                 marks = batch.column("marks")[k].values
-                key, start, stop = (marks.field(i).to_numpy() for i in range(3))
+                key, start = (marks.field(i).to_numpy() for i in range(2))
                 order = np.lexsort((start, key))
-                key, start, end = key[order], start[order], stop[order] + depth
+                key, start, end = key[order], start[order], start[order] + 2 * depth - run
                 new = np.r_[True, (key[1:] != key[:-1]) | (start[1:] > end[:-1])]
                 heads = np.flatnonzero(new)
                 tails = np.r_[heads[1:], len(key)] - 1
@@ -151,14 +161,15 @@ def find_repeats(docs: DataFrame, depth: int = DEPTH, run: int = RUN) -> DataFra
     Null, empty and shorter texts have none; rows with a null doc_id are left out, and rows that
     repeat a doc_id are expected to be copies. Other columns are not read.
     """
-    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    anchors = docs.mapInArrow(_anchors(depth, run), "anchor bigint, doc_id bigint, start int, stop int")
+    docs = docs.select("doc_id", "text")
+    anchors = docs.where("doc_id IS NOT NULL").mapInArrow(_anchors(depth, run), "anchor bigint, doc_id bigint, start int")
     group = Window.partitionBy("anchor")
     shared = (anchors.withColumn("first_doc", F.min("doc_id").over(group)).withColumn("last_doc", F.max("doc_id").over(group))
               .where("first_doc < last_doc"))
-    marks = shared.groupBy("doc_id").agg(F.collect_list(F.struct("first_doc", "start", "stop")).alias("marks"))
-    passages = docs.join(marks, "doc_id").select("doc_id", "text", "marks").mapInArrow(
-        _cut(depth), "first_doc bigint, doc_id bigint, start int, passage binary")
+    marks = shared.groupBy("doc_id").agg(F.collect_list(F.struct("first_doc", "start")).alias("marks"))
+    # A left join, as in remove_repeats, so that both can read one shuffle of the texts.
+    passages = docs.join(marks, "doc_id", "left").select("doc_id", "text", "marks").mapInArrow(
+        _cut(depth, run), "first_doc bigint, doc_id bigint, start int, passage binary")
     return passages.repartition("first_doc").sortWithinPartitions("first_doc").mapInArrow(
         _rank_bundles(depth), "doc_id bigint, start int, end int")
 
