@@ -20,7 +20,7 @@ from murmur.llm import flat
 from murmur.llm.components import components
 from murmur.llm.presence import may_hold, presence
 
-WORDS, KEPT, FEWEST = 5, 32, 14
+WORDS, KEPT, FEWEST = 5, 64, 32
 PERCENT = 75
 
 
