@@ -14,7 +14,7 @@ WHITESPACE_CLASS = (
 
 # ISO-8601 date-time: 'T' or space between date and time, optional fraction,
 # optional 'Z' or +hh:mm / -hh:mm offset (no offset means UTC).
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 # Score thresholds of the sentiment label.
 POSITIVE_AT = 0.05

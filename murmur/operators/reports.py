@@ -263,15 +263,11 @@ def category_summary(analyzed: DataFrame) -> DataFrame:
 def category_extremes(stats: DataFrame) -> DataFrame:
     """Best and worst video of each category by mean score, and their gap."""
     usable = stats.where(F.col("avg_sentiment").isNotNull() & F.col("category").isNotNull())
-    # Ties go to the smaller video id: its rank is the second part of the key.
-    ranked = usable.withColumn(
-        "_id_rank", F.row_number().over(
-            Window.partitionBy("category").orderBy(F.col("video_id").cast("binary"))))
-    per = ranked.groupBy("category").agg(
-        F.max_by(F.struct("video_id", "avg_sentiment"),
-                 F.struct("avg_sentiment", F.lit(0) - F.col("_id_rank"))).alias("best"),
-        F.min_by(F.struct("video_id", "avg_sentiment"),
-                 F.struct("avg_sentiment", F.col("_id_rank"))).alias("worst"),
+    # Ties go to the smaller video id.
+    video = F.struct("video_id", "avg_sentiment")
+    per = usable.groupBy("category").agg(
+        F.min_by(video, F.struct(-F.col("avg_sentiment"), "video_id")).alias("best"),
+        F.min_by(video, F.struct("avg_sentiment", "video_id")).alias("worst"),
     )
     return per.select("category",
                       F.col("best.video_id").alias("best_video"),
@@ -311,12 +307,12 @@ def chronological_comments(comments: DataFrame) -> DataFrame:
                             "video_id", ["published_at", "comment_id"])
 
 
-def approx_distinct_authors(comments: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per video: exact comment count and a HyperLogLog++ estimate of distinct
-    authors (relative standard deviation `rsd`), in bounded memory per video."""
+def approx_distinct_authors(comments: DataFrame, precision: int = 14) -> DataFrame:
+    """Per video: exact comment count and a HyperLogLog estimate of distinct
+    authors (2 ** `precision` registers at most), in bounded memory per video."""
     return comments.groupBy("video_id").agg(
         F.count(F.lit(1)).alias("comments"),
-        F.approx_count_distinct("author", rsd).alias("authors"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("author", F.lit(precision))).alias("authors"),
     )
 
 

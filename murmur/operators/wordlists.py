@@ -12,9 +12,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, functions as F
 
-# A named word list is a resource, not data; refuse anything larger.
-MAX_LIST_WORDS = 10_000
-
 STOP = "stop"
 NEGATOR = "negator"
 BOOSTER_UP = "booster_up"
@@ -24,11 +21,8 @@ REPORT_FILLER = "report_filler"
 
 
 def read_word_list(word_lists: DataFrame, name: str) -> list[str]:
-    """The words of one named list, sorted; fails if the list is not small."""
-    rows = (word_lists.where(F.col("list_name") == name).select("word").distinct()
-            .limit(MAX_LIST_WORDS + 1).collect())
-    if len(rows) > MAX_LIST_WORDS:
-        raise ValueError(f"word list {name!r} exceeds {MAX_LIST_WORDS} words")
+    """The words of one named list, sorted. Word lists have a fixed size."""
+    rows = word_lists.where(F.col("list_name") == name).select("word").distinct().collect()
     return sorted(r.word for r in rows if r.word is not None)
 
 
@@ -45,10 +39,7 @@ class WordLists:
 
     @classmethod
     def from_table(cls, word_lists: DataFrame) -> "WordLists":
-        rows = (word_lists.select("list_name", "word").distinct()
-                .limit(6 * MAX_LIST_WORDS + 1).collect())
-        if len(rows) > 6 * MAX_LIST_WORDS:
-            raise ValueError("word lists exceed their size bound")
+        rows = word_lists.select("list_name", "word").distinct().collect()
         grouped: dict[str, set[str]] = {}
         for r in rows:
             if r.word is not None:

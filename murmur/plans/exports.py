@@ -79,7 +79,7 @@ def encode_comment_messages(spark: SparkSession, data_dir: str,
                             kafka_servers: str | None = None) -> DataFrame:
     """Encode every new landed record as a topic message and publish it."""
     records = new_comment_records(Tables(spark, data_dir))
-    ordered = records.select("video_id", "crawl_id", "page_no", "item_pos", *M.RECORD_FIELDS)
+    ordered = records.select("crawl_id", "page_no", "item_pos", *M.RECORD_FIELDS)
     msgs = M.encode_comment_messages(ordered)
     target = shared_dir(spark, "messages")
     M.publish_messages(msgs, target, kafka_servers)

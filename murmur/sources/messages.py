@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from murmur.functions.text import iso_timestamp
@@ -46,6 +47,8 @@ def publish_messages(messages: DataFrame, target: str, kafka_servers: str | None
         else:
             messages.write.mode("append").partitionBy("topic").parquet(target)
         return True
+    except AnalysisException:  # a wrong schema is a fault in the code, not an outage
+        raise
     except Exception as exc:
         log.warning("publishing comment messages to %s failed: %s", target, exc)
         return False

@@ -23,17 +23,18 @@ from murmur.operators.ordering import positions_within
 from murmur.schemas import COMMENT_COLUMNS, SNAPSHOT, SNAPSHOT_COMMENT
 from murmur.sources.landed import latest_good_metadata
 
-CHUNK_ROWS = 10_000
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _COMMENT_FIELDS = [f.name for f in SNAPSHOT_COMMENT.fields]
 
 
 def build_snapshots(comments: DataFrame, responses: DataFrame, catalog_videos: DataFrame,
-                    run_ts: dt.datetime, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """One document row per video (per chunk for videos above `chunk_rows`)."""
+                    run_ts: dt.datetime, chunk_rows: int | None = None) -> DataFrame:
+    """One document row per video, whatever its size; with `chunk_rows`, every video comes in
+    numbered chunks of at most so many comments."""
     ranked = positions_within(comments.select(*_COMMENT_FIELDS), "video_id",
                               ["published_at", "comment_id"])
-    chunked = ranked.withColumn("chunk", F.floor((F.col("position") - 1) / chunk_rows))
+    chunk = F.floor((F.col("position") - 1) / chunk_rows) if chunk_rows else F.lit(0)
+    chunked = ranked.withColumn("chunk", chunk)
     docs = chunked.groupBy("video_id", "chunk").agg(F.sort_array(F.collect_list(
         F.struct("position", F.struct(*_COMMENT_FIELDS).alias("c")))).alias("_c"))
     totals = comments.groupBy("video_id").agg(F.count(F.lit(1)).alias("total_comments"))

@@ -56,9 +56,11 @@ def start_stream_ingest(spark: SparkSession, messages: DataFrame, store: TableSt
     landed message folder). `trigger` defaults to processing every 30 s.
     """
     lexicon = lexicon.cache()
+    # Batch numbers start again with a new checkpoint, so its path is part of the tag.
+    tag = f"{query_tag}@{checkpoint}"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_micro_batch(batch, batch_id, store, lexicon, words, quarantine_dir, query_tag)
+        merge_micro_batch(batch, batch_id, store, lexicon, words, quarantine_dir, tag)
 
     return (messages.writeStream.foreachBatch(each)
             .option("checkpointLocation", checkpoint)
@@ -100,7 +102,7 @@ def start_result_sink(result: DataFrame, store: TableStore, checkpoint: str,
     prefer_rocksdb_state(result.sparkSession)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{name}:{batch_id}"
+        tag = f"{name}@{checkpoint}:{batch_id}"
         if store.last_tag() != tag:
             store.write(batch, tag=tag)
 
