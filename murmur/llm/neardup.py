@@ -7,7 +7,9 @@ similarity, and the full shingle sets confirm it.
 Two rules keep the lists short without losing links. Similar documents share at least `FEWEST` of
 their retained values, so each document needs to be listed only under its rarest ones: a passage
 that thousands of documents quote sorts last and brings no pairs. And a long list is first compared
-with one document at its centre; only documents still in different components are paired after.
+with one document at its centre. Documents of such lists that are still in different components are
+then listed under the rarest of all their shingles, which leaves few pairs even where thousands of
+edited copies resemble each other without being linked.
 """
 
 from __future__ import annotations
@@ -90,6 +92,31 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFr
     return both.where(100 * shared >= PERCENT * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b").checkpoint()
 
 
+def _across(rest: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that may be linked; `rest` has id, part and n_shingles.
+
+    Linked sets of m and n shingles share at least PERCENT * (m + n) / (100 + PERCENT). With all
+    shingles in one order, rarest first, the first shared one therefore has as many from it on in
+    both sets. Shingles that one component holds alone cannot be shared and come before all others.
+    """
+    full = docs.mapInArrow(_full_sets(presence(rest, "id")), "id bigint, shingles array<bigint>")
+    full = full.join(rest, "id").checkpoint()
+    values = full.select("id", "part", F.explode("shingles").alias("value"))
+    often = (values.groupBy("value").agg(F.count("*").alias("count"), F.min("part").alias("low"), F.max("part").alias("high"))
+             .where("low != high").select("value", "count"))
+    # A set, as rows that repeat a doc_id bring their shingles again.
+    held = (values.join(often, "value").groupBy("id")
+            .agg(F.array_sort(F.collect_set(F.struct("count", "value"))).alias("held")).join(rest, "id"))
+    listed = held.select("id", "part", "n_shingles", F.size("held").alias("size"), F.posexplode("held").alias("at", "v")).select(
+        F.col("v")["value"].alias("value"), "id", "part", "n_shingles", (F.col("size") - F.col("at")).alias("onward"))
+    listed = listed.where(100 * F.col("onward") >= PERCENT * F.col("n_shingles")).checkpoint()
+    left, right = listed.alias("l"), listed.alias("r")
+    needed = PERCENT * (F.col("l.n_shingles") + F.col("r.n_shingles"))
+    pairs = left.join(right, (F.col("l.value") == F.col("r.value")) & (F.col("l.part") < F.col("r.part"))
+                      & ((100 + PERCENT) * F.least("l.onward", "r.onward") >= needed))
+    return pairs.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
+
+
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of `docs` (bigint `doc_id`, `text`).
 
@@ -127,12 +154,9 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     placed = lists.join(near, lists["doc_id"] == near["id"], "left").select(
         "value", "doc_id", F.coalesce("component", "doc_id").alias("part"))
     mixed = placed.groupBy("value").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-    rest = placed.join(mixed.select("value"), "value", "left_semi").join(heads.select("doc_id", "n_shingles"), "doc_id").checkpoint()
-    left, right = rest.alias("l"), rest.alias("r")
-    others = left.join(right, (F.col("l.value") == F.col("r.value")) & (F.col("l.part") < F.col("r.part"))
-                       & (100 * F.least("l.n_shingles", "r.n_shingles") >= PERCENT * F.greatest("l.n_shingles", "r.n_shingles")))
-    others = others.select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
-    found = components(links.unionAll(_confirmed(others, heads, docs)))
+    rest = (placed.join(mixed.select("value"), "value", "left_semi").select(F.col("doc_id").alias("id"), "part").distinct()
+            .join(heads.select(F.col("doc_id").alias("id"), "n_shingles"), "id").checkpoint())
+    found = components(links.unionAll(_confirmed(_across(rest, docs), heads, docs)))
 
     named = classes.join(found, classes["head"] == found["id"], "left").select(
         *same, F.coalesce("component", "head").alias("component_id"))
