@@ -2,7 +2,8 @@
 
     python -m murmur incremental-run --data DIR --store DIR [--crawl-id 1] [--run-ts ISO]
     python -m murmur replay --data DIR --store DIR
-    python -m murmur report NAME --data DIR --out DIR
+    python -m murmur report NAME --data DIR --out DIR [--category C] [--label L] [--start ISO]
+    python -m murmur stream --messages DIR --data DIR --store DIR --checkpoint DIR [--once]
 
 `--store` is the versioned comments table; on its first use it starts from
 the folder's comments table. Results and run reports are written, never
@@ -15,10 +16,19 @@ import argparse
 import datetime as dt
 import sys
 
+from murmur.operators.wordlists import WordLists
 from murmur.plans import ingest, reports
 from murmur.session import get_session, shared_dir
+from murmur.sources.messages import read_message_stream
 from murmur.sources.table_store import TableStore
 from murmur.sources.tables import Tables
+from murmur.streaming.ingest import start_stream_ingest
+
+
+def _utc(text: str) -> dt.datetime:
+    """An ISO-8601 time, UTC unless it has an offset."""
+    ts = dt.datetime.fromisoformat(text)
+    return ts if ts.tzinfo else ts.replace(tzinfo=dt.timezone.utc)
 
 
 def _store(spark, tables: Tables, root: str, granularity: str) -> TableStore:
@@ -50,19 +60,33 @@ def main(argv: list[str] | None = None) -> int:
     out.add_argument("name")
     out.add_argument("--data", required=True)
     out.add_argument("--out", required=True)
+    out.add_argument("--category", help="only comments of this category")
+    out.add_argument("--label", help="only comments with this sentiment label")
+    out.add_argument("--start", type=_utc, help="only comments published from this ISO-8601 time on")
+    live = sub.add_parser("stream", help="merge a folder of landed topic messages as they arrive")
+    for name in ("messages", "data", "store", "checkpoint"):
+        live.add_argument(f"--{name}", required=True)
+    live.add_argument("--quarantine", help="folder for messages that fail validation")
+    live.add_argument("--granularity", choices=["month", "day"], default="day")
+    live.add_argument("--once", action="store_true", help="stop when all landed messages are merged")
     args = parser.parse_args(argv)
 
     spark = get_session()
     if args.cmd == "report":
-        getattr(reports, args.name)(spark, args.data).write.mode("errorifexists").parquet(args.out)
+        filters = {k: v for k in ("category", "label", "start") if (v := getattr(args, k)) is not None}
+        getattr(reports, args.name)(spark, args.data, **filters).write.mode("errorifexists").parquet(args.out)
         return 0
     tables = Tables(spark, args.data)
     store = _store(spark, tables, args.store, args.granularity)
+    if args.cmd == "stream":
+        start_stream_ingest(
+            spark, read_message_stream(spark, args.messages), store, tables.lexicon,
+            WordLists.from_table(tables.word_lists), args.checkpoint, args.quarantine,
+            {"availableNow": True} if args.once else None).awaitTermination()
+        return 0
     report_dir = args.reports or shared_dir(spark, "run-reports")
     if args.cmd == "incremental-run":
-        ts = dt.datetime.fromisoformat(args.run_ts) if args.run_ts else None
-        if ts is not None and ts.tzinfo is None:
-            ts = ts.replace(tzinfo=dt.timezone.utc)
+        ts = _utc(args.run_ts) if args.run_ts else None
         result = ingest.run_crawl(spark, tables, store, args.crawl_id, ts, args.refresh,
                                   report_dir)
         print(f"committed table version {result.version}; reports in {report_dir}")

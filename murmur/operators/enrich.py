@@ -15,15 +15,13 @@ import math
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
-from murmur.operators.ingest import apply_enrichment, pending_comments
+from murmur.operators.ingest import apply_enrichment, fits_broadcast, pending_comments
 from murmur.operators.phrases import key_phrases
 from murmur.operators.sentiment import score_sentiment
 from murmur.operators.wordlists import WordLists
 from murmur.session import checkpoint_root
 
 
-# Enriched rows up to this count are broadcast to the table scan on write-back.
-BROADCAST_ROWS = 2_000_000
 # Pending comments per text task once the pending set outgrows the cores.
 ROWS_PER_TASK = 100_000
 
@@ -36,12 +34,6 @@ def enrich_pending(pending: DataFrame, lexicon: DataFrame, words: WordLists,
     expensive text work is never recomputed after an executor loss. NULL text
     is treated as ''.
     """
-    return enrich_pending_counted(pending, lexicon, words, partitions)[0]
-
-
-def enrich_pending_counted(pending: DataFrame, lexicon: DataFrame, words: WordLists,
-                           partitions: int | None = None) -> tuple[DataFrame, int]:
-    """As enrich_pending, also returning the number of rows (one per pending row)."""
     spark = pending.sparkSession
     checkpoint_root(spark)
     base = pending.select("comment_id", "video_id",
@@ -65,7 +57,7 @@ def enrich_pending_counted(pending: DataFrame, lexicon: DataFrame, words: WordLi
         phrases = key_phrases(keyed, words)
         enriched = (keyed.select("comment_id", "video_id")
                     .join(scores, "comment_id").join(phrases, "comment_id"))
-        return enriched.checkpoint(eager=True), rows
+        return enriched.checkpoint(eager=True)
     finally:
         base.unpersist()
         if keyed is not None:
@@ -75,6 +67,5 @@ def enrich_pending_counted(pending: DataFrame, lexicon: DataFrame, words: WordLi
 def enrich_comments(table: DataFrame, lexicon: DataFrame,
                     words: WordLists) -> tuple[DataFrame, DataFrame]:
     """Returns (table with every pending row enriched, enriched rows)."""
-    enriched, rows = enrich_pending_counted(pending_comments(table), lexicon, words)
-    small = rows <= BROADCAST_ROWS
-    return apply_enrichment(table, enriched, broadcast_enriched=small), enriched
+    enriched = enrich_pending(pending_comments(table), lexicon, words)
+    return apply_enrichment(table, enriched, broadcast_enriched=fits_broadcast(enriched)), enriched

@@ -25,6 +25,17 @@ REPLACED = ["cleaned_text", "like_count", "reply_count"]
 KEPT_FROM_FIRST = ["video_id", "category", "author", "text", "published_at"]
 
 
+# Rows are sent to every task of a table scan up to this many bytes.
+BROADCAST_BYTES = 64 << 20
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` are small enough to broadcast, measured in bytes. They are read whole, so
+    they should be checkpointed."""
+    size = F.octet_length(F.to_json(F.struct("*"))) + 100
+    return (rows.agg(F.sum(size).alias("bytes")).first()["bytes"] or 0) <= BROADCAST_BYTES
+
+
 def reject_reason(id_col: str = "comment_id", author_col: str = "author",
                   like_col: str = "like_count", published_col: str = "published_at_text") -> Column:
     """The first failed validation rule of a record, NULL when it is valid."""

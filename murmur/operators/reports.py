@@ -152,14 +152,15 @@ def filter_options(analyzed: DataFrame) -> DataFrame:
     return ranked.select("kind", "position", "value").unionByName(leads)
 
 
-def explode_phrases(analyzed: DataFrame, report_fillers: list[str]) -> DataFrame:
+def explode_phrases(analyzed: DataFrame, report_fillers: list[str],
+                    carried: tuple[str, ...] = ()) -> DataFrame:
     """One row per usable stored phrase: 2+ words, 5+ characters, not a report filler.
 
     The phrase is output as stored; the filler test uses its lower-cased,
-    trimmed form.
+    trimmed form. Columns named in `carried` come along.
     """
     fillers = sorted(set(report_fillers))
-    rows = (analyzed.select("comment_id", "video_id", "category", "sentiment_label",
+    rows = (analyzed.select("comment_id", "video_id", "category", "sentiment_label", *carried,
                             F.explode("phrases").alias("phrase"))
             .where(F.col("phrase").isNotNull()))
     usable = ((word_count("phrase") >= 2) & (F.length("phrase") >= 5)
@@ -371,16 +372,14 @@ def author_activity(comments: DataFrame) -> DataFrame:
     )
 
 
-def phrase_trends(phrase_rows: DataFrame, weeks_of: DataFrame, k: int = 10) -> DataFrame:
+def phrase_trends(phrase_rows: DataFrame, k: int = 10) -> DataFrame:
     """Per category and publish week, the k most frequent usable phrases
     (ties by phrase), to see which topics rise.
 
-    `phrase_rows` are explode_phrases rows; `weeks_of` maps comment_id to its
-    publish week. The rank filter runs as a per-partition group limit before
+    `phrase_rows` are explode_phrases rows that carry their publish `week`. The rank filter runs as a per-partition group limit before
     the shuffle, so no group is sorted whole.
     """
     counts = (phrase_rows.where(F.col("category").isNotNull())
-              .join(weeks_of, "comment_id")
               .groupBy("category", "week", "phrase")
               .agg(F.count(F.lit(1)).alias("occurrences")))
     w = Window.partitionBy("category", "week").orderBy(F.desc("occurrences"), "phrase")

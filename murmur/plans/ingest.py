@@ -24,10 +24,7 @@ from murmur.sources.landed import (
     catalog_videos, fetch_outcomes, flatten_comment_pages, successful_crawls,
 )
 from murmur.sources.table_store import TableStore
-from murmur.sources.tables import Tables
-
-# A collapsed batch up to this many rows is broadcast to the table scan.
-BROADCAST_BATCH_ROWS = 2_000_000
+from murmur.sources.tables import Tables, table_path
 
 
 @dataclass
@@ -75,22 +72,23 @@ def run_summary(table_after: DataFrame, enriched: DataFrame, success: DataFrame)
 
 
 def _touched_merge(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
-                   order: list[str], skip_known: bool) -> tuple[list[str], DataFrame]:
-    """(touched months, those months merged with the batch).
+                   order: list[str], skip_known: bool,
+                   with_pending: bool = True) -> tuple[int, list[str], DataFrame]:
+    """(version read, touched months, those months merged with the batch).
 
     The touched months are those of matched stored rows, of the batch's own
-    rows and of rows still pending; the stored ids are probed with a
+    rows and, `with_pending`, of rows still pending; the stored ids are probed with a
     column-pruned scan.
     """
     spark = batch.sparkSession
     checkpoint_root(spark)
+    version = store.version()
     table = store.read()
-    # Materialise the batch once and measure it before choosing join strategies
-    # (its row count bounds its number of distinct ids).
+    # Materialise the batch once and measure it before choosing join strategies.
     batch = batch.checkpoint(eager=True)
-    small = batch.count() <= BROADCAST_BATCH_ROWS
+    small = I.fits_broadcast(batch)
     pending_months = (table.where(F.col("sentiment_label").isNull() | F.col("phrases").isNull())
-                      .select(store.period().alias("m")))
+                      .select(store.period().alias("m"))).where(F.lit(with_pending))
     if skip_known:
         # Known ids leave the batch, so no stored row is matched: the touched
         # partitions are those of the new rows and of pending rows.
@@ -105,14 +103,14 @@ def _touched_merge(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
     # Partitions are bounded by the table's time span, not by its size.
     touched = sorted(r.m for r in months.distinct().collect() if r.m is not None)
     part = table.where(store.period().isin(touched))
-    return touched, I.upsert_comments(part, batch, run_ts, broadcast_batch=small, order=order)
+    return -1 if version is None else version, touched, I.upsert_comments(part, batch, run_ts, broadcast_batch=small, order=order)
 
 
 def merge_only(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
                order: list[str] = I.LANDING_ORDER, tag: str | None = None) -> int:
     """Merge validated records into the store without enrichment and commit."""
-    touched, merged = _touched_merge(store, batch, run_ts, order, skip_known=False)
-    return store.write_months(merged, touched, tag=tag)
+    read, touched, merged = _touched_merge(store, batch, run_ts, order, skip_known=False, with_pending=False)
+    return store.write_months(merged, touched, tag, after=read)
 
 
 def merge_batch(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
@@ -123,9 +121,9 @@ def merge_batch(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
     Only the publish months the batch touches are read, merged and
     rewritten. Returns (committed version, enriched rows).
     """
-    touched, merged = _touched_merge(store, batch, run_ts, order, skip_known)
+    read, touched, merged = _touched_merge(store, batch, run_ts, order, skip_known)
     final, enriched = enrich_comments(merged, lexicon, words)
-    version = store.write_months(final, touched, tag=tag)
+    version = store.write_months(final, touched, tag, after=read)
     return version, enriched
 
 
@@ -157,9 +155,9 @@ def run_crawl(spark: SparkSession, tables: Tables, store: TableStore, crawl_id:
 
 def new_store(spark: SparkSession, tables: Tables, purpose: str) -> TableStore:
     """A new store under the shared checkpoint folder, starting from the
-    folder's comments table."""
+    files of the folder's comments table."""
     store = TableStore(spark, shared_dir(spark, purpose))
-    store.import_table(tables.comments)
+    store.start_from(table_path(tables.data_dir, "comments"))
     return store
 
 

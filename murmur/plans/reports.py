@@ -192,11 +192,10 @@ def author_activity(spark, data_dir) -> DataFrame:
 def phrase_trends(spark, data_dir, k: int = 10) -> DataFrame:
     """Top phrases per category and publish week."""
     t = Tables(spark, data_dir)
-    analyzed = R.analyzed_comments(t.comments)
-    rows = R.explode_phrases(analyzed, read_word_list(t.word_lists, REPORT_FILLER))
-    weeks = analyzed.select("comment_id", F.to_date(F.date_trunc(
-        "week", utc_wall("published_at"))).alias("week"))
-    return R.phrase_trends(rows, weeks, k)
+    analyzed = R.analyzed_comments(t.comments).withColumn(
+        "week", F.to_date(F.date_trunc("week", utc_wall("published_at"))))
+    rows = R.explode_phrases(analyzed, read_word_list(t.word_lists, REPORT_FILLER), ("week",))
+    return R.phrase_trends(rows, k)
 
 
 _ANALYZED = "(SELECT * FROM comments WHERE sentiment_label IS NOT NULL)"

@@ -11,8 +11,9 @@ from murmur.operators.sentiment import score_sentiment as _score
 from murmur.operators.wordlists import REPORT_FILLER, WordLists, read_word_list
 from murmur.sources.tables import Tables
 
-# Items the frequent-items sketch tracks; its error stays below 4 / this * N.
+# Items that a frequent-items sketch tracks, and sketches that share the phrases.
 SKETCH_ITEMS = 10_000
+SKETCH_BUCKETS = 32
 
 
 def _keyed(t: Tables) -> DataFrame:
@@ -49,17 +50,20 @@ def cloud_terms(spark: SparkSession, data_dir: str, category: str = R.ALL,
 
 def approx_top_phrases(phrase_rows: DataFrame, k: int = 20,
                        items: int = SKETCH_ITEMS) -> DataFrame:
-    """Approximate top-k phrases with a mergeable frequent-items sketch.
+    """Approximate top-k phrases with mergeable frequent-items sketches.
 
-    Each task folds its rows into a sketch of at most `items` counters and the
-    partial sketches merge in one aggregate: memory is bounded whatever the
-    number of distinct phrases, and estimates are off by at most about
-    3.5 / items of the row count.
+    Phrases are dealt to buckets by hash and each bucket has a sketch of at most
+    `items` counters, so memory is bounded whatever the number of distinct
+    phrases, and an estimate is off by at most about 3.5 / items of its bucket's
+    rows. Where no phrase stands out, the sketches name none; each bucket then
+    offers its least phrase, counted once, so that k ranks are filled.
     """
-    top = phrase_rows.agg(F.expr(f"approx_top_k(phrase, {int(k) * 4}, {int(items)})")
-                          .alias("t"))
-    est = top.select(F.explode("t").alias("e")).select(F.col("e.item").alias("phrase"),
-                                                       F.col("e.count").alias("occurrences"))
+    bucket = F.pmod(F.xxhash64("phrase"), F.lit(max(SKETCH_BUCKETS, k)))
+    top = phrase_rows.groupBy(bucket.alias("bucket")).agg(
+        F.expr(f"approx_top_k(phrase, {int(k) * 4}, {int(items)})").alias("t"), F.min("phrase").alias("least"))
+    est = (top.select(F.explode("t").alias("e")).select(F.col("e.item").alias("phrase"), F.col("e.count").alias("n"))
+           .unionAll(top.where("least IS NOT NULL").select("least", F.lit(1).cast("long")))
+           .groupBy("phrase").agg(F.max("n").alias("occurrences")))
     w = Window.orderBy(F.desc("occurrences"), "phrase")
     return (est.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k).select("rank", "phrase", "occurrences"))

@@ -22,6 +22,10 @@ RECORD_FIELDS = [f.name for f in COMMENT_RECORD.fields]
 _PARSE_SCHEMA = T.StructType(COMMENT_RECORD.fields
                              + [T.StructField("_corrupt", T.StringType())])
 
+# A value is one JSON object if it and an empty one make an array of two; the parser itself
+# ignores what follows an object.
+_OBJECTS = T.ArrayType(T.StructType([T.StructField("comment_id", T.StringType())]))
+
 log = logging.getLogger(__name__)
 
 
@@ -63,10 +67,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     parsed = messages.select(
         "key", "value", "topic", "partition", "offset", "timestamp",
         F.from_json(text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt",
-                                          "mode": "PERMISSIVE"}).alias("r"))
+                                          "mode": "PERMISSIVE"}).alias("r"),
+        F.size(F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), _OBJECTS)).alias("objects"))
     r = F.col("r")
     ts = iso_timestamp(r.getField("published_at"))
-    reason = (F.when(r.isNull() | r.getField("_corrupt").isNotNull(), F.lit("unparsable_json"))
+    reason = (F.when(r.isNull() | r.getField("_corrupt").isNotNull()
+                     | ~F.col("objects").eqNullSafe(2), F.lit("unparsable_json"))
               .when(r.getField("comment_id").isNull(), F.lit("missing_id"))
               .when(r.getField("author").isNull(), F.lit("missing_author"))
               .when(r.getField("like_count").isNull(), F.lit("missing_like_count"))

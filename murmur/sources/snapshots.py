@@ -94,8 +94,10 @@ def read_snapshots(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
 
     Header video_id and category override each comment's own.
     """
-    docs = read_snapshot_documents(spark, folder).cache()
-    bad = docs.where(F.col("_corrupt_record").isNotNull()).select("file").distinct()
+    docs = read_snapshot_documents(spark, folder)
+    # Spark reads the column of unparsable text only beside a column of data.
+    any_total = F.coalesce("total_comments", F.lit(0)) >= F.lit(-1)
+    bad = docs.where(F.col("_corrupt_record").isNotNull() & any_total).select("file").distinct()
     rows = (docs.where(F.col("_corrupt_record").isNull())
             .select("video_id", F.col("category").alias("_hcat"),
                     F.explode("comments").alias("c"))

@@ -9,11 +9,11 @@ failed or interrupted run never changes what readers see, and a job that
 reads the current version while writing the next one never reads files that
 are being replaced.
 
-Manifests are numbered and created with create-if-absent, so two writers
-cannot both claim a version. Paths go through Hadoop's FileSystem API, so the
+Manifests are numbered and created with create-if-absent, and a merge commits
+right after the version it read or not at all, so no writer loses another's rows. Paths go through Hadoop's FileSystem API, so the
 store works on HDFS and object stores as well as local disks. A manifest may
 instead name one unpartitioned folder (`path`), which is how small result
-tables are kept.
+tables are kept, or a `base` of existing files that holds every partition not yet replaced.
 """
 
 from __future__ import annotations
@@ -33,6 +33,10 @@ MONTH = "publish_period"
 PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
+class StaleVersion(RuntimeError):
+    """Another writer committed since the version that a merge was made from; run the merge again."""
+
+
 def publish_period(granularity: str, c: str = "published_at") -> Column:
     """Partition value of a row at the given granularity ('month' or 'day'), in UTC."""
     return F.date_format(utc_wall(c), PERIOD_FORMATS[granularity])
@@ -83,9 +87,12 @@ class TableStore:
         finally:
             stream.close()
 
-    def _commit(self, manifest: dict) -> int:
-        current = self.version()
-        v = 0 if current is None else current + 1
+    def _commit(self, manifest: dict, after: int | None = None) -> int:
+        newest = self.version()
+        newest = -1 if newest is None else newest
+        if after is not None and after != newest:
+            raise StaleVersion(f"{self.root}: version {newest} is newer than {after}")
+        v = newest + 1
         stream = self._fs.create(self._marker_path(v), False)
         try:
             stream.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
@@ -127,7 +134,11 @@ class TableStore:
         by_root: dict[str, list[str]] = {}
         for month, root in sorted(m["parts"].items()):
             by_root.setdefault(root, []).append(f"{root}/{MONTH}={month}")
-        frames = [self.spark.read.schema(self._with_month()).option("basePath", root)
+        frames = []
+        if "base" in m:
+            replaced = F.coalesce(self.period().isin(m["replaced"]), F.lit(False))
+            frames.append(reader.parquet(m["base"]).where(~replaced))
+        frames += [self.spark.read.schema(self._with_month()).option("basePath", root)
                   .parquet(*paths).drop(MONTH) for root, paths in sorted(by_root.items())]
         if not frames:
             return self.spark.createDataFrame([], self.schema)
@@ -168,10 +179,14 @@ class TableStore:
         return sorted(s.getPath().getName()[len(prefix):] for s in self._fs.listStatus(path)
                       if s.getPath().getName().startswith(prefix))
 
-    def write_months(self, df: DataFrame, months: list[str], tag: str | None = None) -> int:
+    def write_months(self, df: DataFrame, months: list[str], tag: str | None = None,
+                     after: int | None = None) -> int:
         """Replace the listed partitions (publish months or days) with the rows
         of `df` (which must hold every current row of those partitions, and
-        only those) and commit. Partitions not listed keep their files."""
+        only those) and commit. Partitions not listed keep their files.
+
+        `after` is the version that `df` was made from (-1: an empty store); if it is no longer the
+        newest, StaleVersion is raised and nothing changes."""
         root = f"{self.root}/v-{uuid.uuid4().hex}"
         # No shuffle: each task writes one file per month it holds, so a hot
         # month is written by many tasks in parallel.
@@ -183,7 +198,13 @@ class TableStore:
             parts.pop(month, None)
         for month in self._written_months(root):
             parts[month] = root
-        return self._commit({"parts": parts, **({"tag": tag} if tag else {})})
+        base = {"base": m["base"], "replaced": sorted({*m["replaced"], *months})} if "base" in m else {}
+        return self._commit({"parts": parts, **base, **({"tag": tag} if tag else {})}, after)
+
+    def start_from(self, path: str) -> int:
+        """Start the store from the parquet files at `path`, which are read in place and must stay
+        as they are."""
+        return self._commit({"parts": {}, "base": path, "replaced": []}, -1)
 
     def import_table(self, df: DataFrame, tag: str | None = None) -> int:
         """Start (or restart) the store from a whole table, partitioned by month."""
