@@ -41,17 +41,35 @@ def shingles(text):
     return {tuple(words)} - {()} if len(words) < 5 else {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
-    sets = {r[0]: shingles(r[1]) for r in rows}
+def nearest(texts):
+    """(n_shingles, component) of each text, from all pairs."""
+    sets = {i: shingles(t) for i, t in texts.items()}
     part = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] & sets[b]
+             and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                both = len(sets[a] & sets[b])
-                if both and 100 * both >= 75 * len(sets[a] | sets[b]):
-                    part[a] = part[b] = min(part[a], part[b])
+        for a, b in links:
+            part[a] = part[b] = min(part[a], part[b])
+    return {i: (len(s), part[i]) for i, s in sets.items()}
+
+
+def test_near_duplicates_match_all_pairs(docs, rows):
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in neardup.find_near_duplicates(docs).collect()}
-    assert found == {i: (len(s), part[i]) for i, s in sets.items()}
+    assert found == nearest({r[0]: r[1] for r in rows})
+
+
+def test_edited_copies_are_linked_only_when_similar(spark, docs):
+    """Copies with up to eight changed words resemble each other at every degree around the threshold."""
+    rng, base, texts = random.Random(8), prose(8, 150).split(), {}
+    for i in range(120):
+        words = list(base)
+        for k in rng.sample(range(150), i % 9):
+            words[k] = f"w{rng.randrange(40)}"
+        texts[i] = " ".join(words)
+    made = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in neardup.find_near_duplicates(made).collect()}
+    want = nearest(texts)
+    assert found == want and 1 < len({c for _, c in want.values()}) < 120
 
 
 def test_repeats_match_all_windows(docs, rows):
