@@ -178,6 +178,19 @@ def test_model_scores_beat_single_words(spark, docs):
     assert {r["doc_id"]: r["n_tokens"] for r in scored}[900] == 1
 
 
+def test_probabilities_after_a_context_sum_to_one(spark, docs):
+    """Texts of one more word each tell how likely every long word is after "the"."""
+    rng = random.Random(12)
+    known = [a + b for b in ("er", "ing", "ly", "ness", "ed", "al") for a in ("stone", "river", "green", "walk", "cloud")]
+    weights = [1 / k ** 1.5 for k in range(1, len(known) + 1)]
+    phrase = lambda: [rng.choice("the of and to in a is it by or".split()), *rng.choices(known, weights, k=30)]
+    rows = [(i, " ".join(w for _ in range(10) for w in phrase()), True) for i in range(60)]
+    rows += [(1000 + k, f"the {w}", False) for k, w in enumerate(known)] + [(2000, "the", False)]
+    scored = {r["doc_id"]: r["score"] for r in pitman_yor.score(spark.createDataFrame(rows, "doc_id bigint, text string, train boolean")).collect()}
+    # Long words leave the context as it is, so the end of the text cancels out; one word in 31 is short.
+    assert 0.9 < sum(10 ** (scored[1000 + k] - scored[2000]) for k in range(len(known))) < 1
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert neardup.find_near_duplicates(none).count() == 0
