@@ -15,6 +15,15 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from murmur.llm.expressions import bind
 
+# Families whose notices differ in a word or two: each member has its own, so that none passes for another.
+GNU = (("GPL", "GNU General Public License", "2.0"), ("GPL", "GNU General Public License", "3.0"),
+       ("AGPL", "GNU Affero General Public License", "3.0"), ("LGPL", "GNU Lesser General Public License", "2.1"),
+       ("LGPL", "GNU Lesser General Public License", "3.0"))
+CREATIVE_COMMONS = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                    ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+CC_VERSIONS = (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"))
+
 # Licence name and template text; one entry per paragraph or notice.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -29,16 +38,16 @@ TEMPLATES = (
     ("Apache-2.0", "Released under the Apache License 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                    "in compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "Released under the GNU General Public License v3.0."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                "or (at your option) any later version."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    *((f"{name}-{version}", notice.format(full, version, version.removesuffix(".0"))) for name, full, version in GNU for notice in (
+        "This work is licensed under the {0}, version {2}.",
+        "Released under the {0} v{1}.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the {0} as published "
+        "by the Free Software Foundation, either version {2} of the License, or (at your option) any later version.")),
+    *((f"CC-{code}-{version}", notice) for code, terms in CREATIVE_COMMONS for version, kind in CC_VERSIONS for notice in (
+        f"Licensed under CC {code} {version}.",
+        f"This work is licensed under a Creative Commons {terms} {version} {kind} License.")),
+    ("All-Rights-Reserved", "All rights reserved."),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met:"),

@@ -169,6 +169,19 @@ def test_licenses(spark):
     assert found == {0: ["MIT"], 1: ["CC-BY-NC-4.0"], 2: [], 3: [], 4: []}
 
 
+def test_notices_of_neighbouring_licenses(spark):
+    free = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+            "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    common = "This work is licensed under a Creative Commons Attribution-{} 4.0 International License."
+    texts = {free.format("General Public License", 2): "GPL-2.0", free.format("General Public License", 3): "GPL-3.0",
+             free.format("Affero General Public License", 3): "AGPL-3.0", free.format("Lesser General Public License", "2.1"): "LGPL-2.1",
+             common.format("ShareAlike"): "CC-BY-SA-4.0", common.format("NoDerivatives"): "CC-BY-ND-4.0",
+             common.format("NonCommercial-ShareAlike"): "CC-BY-NC-SA-4.0", common.format("NonCommercial-NoDerivatives"): "CC-BY-NC-ND-4.0",
+             "All rights reserved.": "All-Rights-Reserved"}
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r["text"]: [tuple(x) for x in r["licenses"]] for r in licenses.scan(df).collect()} == {t: [(n, 1.0, t)] for t, n in texts.items()}
+
+
 def test_model_scores_beat_single_words(spark, docs):
     rows = [(i, prose(100 + i, 80), i % 4 > 0) for i in range(200)] + [(900, None, True), (901, "", None)]
     scored = pitman_yor.score(spark.createDataFrame(rows, "doc_id bigint, text string, train boolean")).collect()
