@@ -1,9 +1,9 @@
-"""Licence scan: passages compared with licence templates by the Dice coefficient of word bigrams.
+"""Licence scan: word windows compared with licence templates by the Dice coefficient of word bigrams.
 
-A passage is a line, or a paragraph of several lines, of a document. Templates are paragraphs of
-licence texts and the usual one-line notices. A template can only reach the wanted coefficient
-with a passage of about its own size, so bigram counts prune most templates before any sets are
-compared. All work is one projection of Spark expressions.
+Templates are paragraphs of licence texts and the usual one-line notices. A notice may stand on lines
+of its own or share them with other text, so windows begin and end at bigrams of a template wherever
+these occur in a paragraph. Few paragraphs hold enough of a template's bigrams to be looked at. All
+work is one projection of Spark expressions.
 """
 
 from __future__ import annotations
@@ -59,9 +59,13 @@ TEMPLATES = (
 )
 
 
+# A word as lower-casing leaves it (the Kelvin sign becomes k, a dotted capital I ends a word), and what follows.
+PIECE = "(?:[a-zA-Z0-9\\x{212A}]*\\x{130}|[a-zA-Z0-9\\x{212A}]+)[^a-zA-Z0-9\\x{212A}\\x{130}]*"
+
+
 def _bigrams(text: str) -> list[str]:
     words = re.findall(r"[a-z0-9]+", text.lower())
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
 def _gram(pair: str) -> Column:
@@ -72,46 +76,60 @@ def scan(docs: DataFrame, templates=TEMPLATES, least: float = 0.8, text: str = "
          out: str = "licenses") -> DataFrame:
     """`docs` with `out`: an array of (license, dice, passage), best match first.
 
-    Each passage is matched with the template of the highest coefficient, ties by name, if that
-    reaches `least`. Passages under half the shortest template's characters, or over twice the
-    longest's, are no notices. Text is normalised to lower-case letters and digits. Null and empty texts, and
-    passages of one word, match nothing; equal passages of a document are reported once. Other
-    columns stay as they are.
+    Passages are word windows inside a paragraph that reach `least` with a template. Where windows
+    overlap, the one of the highest coefficient counts, then the longest, then the first by place and
+    name. Text is normalised to lower-case letters and digits. Null and empty texts match nothing;
+    equal passages of a document are reported once. Other columns stay as they are.
     """
-    grams = [(name, _bigrams(body)) for name, body in templates]
-    sizes = [len(g) for _, g in grams]
-    known = F.array(*[_gram(g) for g in sorted({g for _, gs in grams for g in gs})])
-    table = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(len(g)).alias("n"),
-                               F.array(*[_gram(x) for x in g]).alias("grams")) for name, g in grams])
-    # 2 * common / (a + b) >= least and common <= min(a, b) bound the sizes that can match.
+    bags = [(name, _bigrams(body)) for name, body in templates]
+    # 2 * common / (a + b) >= least needs this part of a template's bigrams, and bounds a window's size.
     ratio = least / (2 - least)
-    shortest, longest = min(sizes) * ratio, max(sizes) / ratio
+    fewest = [math.ceil(ratio * len(set(bag)) - 1e-9) for _, bag in bags]
+    # A match lacks fewer of a template's bigrams than are listed here; long ones are rare in other text.
+    telling = {g for (_, bag), n in zip(bags, fewest) for g in sorted(set(bag), key=lambda g: (-len(g), g))[:len(set(bag)) - n + 1]}
+    telling = F.array(*[_gram(g) for g in sorted(telling)])
+    known = F.array(*[_gram(g) for g in sorted({g for _, bag in bags for g in bag})])
+    table = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(n).alias("fewest"), F.lit(len(bag)).alias("length"),
+                               F.lit(math.ceil(len(bag) / ratio)).alias("most"),
+                               F.array(*[_gram(g) for g in sorted(set(bag))]).alias("grams")) for (name, bag), n in zip(bags, fewest)])
+
+    def windows(every: Column, t: Column) -> Column:
+        """For each place of a template's bigram, the best window from there on."""
+        places = F.filter(F.transform(every, lambda g, i: F.when(F.array_contains(t["grams"], g), i)), lambda i: i.isNotNull())
+
+        def best(at: Column, i: Column, k: Column) -> Column:
+            ends = F.transform(F.slice(at, k + 1, t["most"]), lambda j, n: F.struct(
+                (-2.0 * (n + 1) / (j - i + 1 + t["length"])).alias("order"), j.alias("end")))
+            return bind(F.array_min(ends)["end"], lambda end: bind(
+                F.array_distinct(F.slice(every, i + 1, end - i + 1)), lambda own: F.struct(
+                    (-2.0 * F.size(F.array_intersect(own, t["grams"])) / (F.size(own) + F.size(t["grams"]))).alias("order"),
+                    (i - end).alias("size"), i.alias("start"), end.alias("end"), t["license"].alias("license"))))
+
+        return bind(places, lambda at: F.filter(F.transform(at, lambda i, k: best(at, i, k)), lambda w: w["order"] <= -least))
+
+    def apart(found: Column) -> Column:
+        """The best windows that do not overlap."""
+        return F.aggregate(found, F.slice(found, 1, 0), lambda kept, w: F.when(
+            F.exists(kept, lambda k: (k["start"] <= w["end"]) & (w["start"] <= k["end"])), kept).otherwise(F.concat(kept, F.array(w))))
+
+    def match(paragraph: Column) -> Column:
+        words = F.filter(F.split(F.lower(paragraph), "[^a-z0-9]+"), lambda w: w != "")
+        every = bind(words, lambda w: F.slice(F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1))),
+                                              1, F.greatest(F.size(w) - 1, F.lit(0))))
 
-    def best(passage: Column, own: Column, common: Column) -> Column:
-        fitting = F.filter(table, lambda t: (t["n"] >= F.size(own) * ratio) & (t["n"] * ratio <= F.size(own)))
-        scored = F.transform(fitting, lambda t: F.struct(
-            (-2.0 * F.size(F.array_intersect(common, t["grams"])) / (F.size(own) + t["n"])).alias("order"),
-            t["license"].alias("license")))
-        return bind(F.array_min(scored), lambda m: F.when(m["order"] <= -least, F.struct(
-            m["license"].alias("license"), (-m["order"]).alias("dice"), passage.alias("passage"))))
+        def search(g: Column) -> Column:
+            likely = bind(F.array_intersect(g, known), lambda common: F.filter(
+                table, lambda t: F.size(F.array_intersect(common, t["grams"])) >= t["fewest"]))
+            found = bind(F.array_sort(F.flatten(F.transform(likely, lambda t: windows(g, t)))), apart)
+            return bind(found, lambda f: F.when(F.size(f) > 0, bind(
+                F.regexp_extract_all(paragraph, F.lit(PIECE), F.lit(0)), lambda pieces: F.transform(f, lambda w: F.struct(
+                    w["license"].alias("license"), (-w["order"]).alias("dice"),
+                    F.rtrim(F.array_join(F.slice(pieces, w["start"] + 1, w["end"] - w["start"] + 2), ""), F.lit(" \t\r\n")).alias("passage"))))))
 
-    # What any matching passage has in common with its template, at the least.
-    fewest = math.ceil(least * (1 + ratio) / 2 * min(sizes) - 1e-9)
+        return bind(every, lambda g: F.when(F.arrays_overlap(g, telling), search(g)))
 
-    def match(passage: Column) -> Column:
-        words = F.filter(F.split(F.lower(passage), "[^a-z0-9]+"), lambda w: w != "")
-        every = bind(words, lambda w: F.slice(F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1))),
-                                              1, F.greatest(F.size(w) - 1, F.lit(0))))
-        return bind(every, lambda g: bind(F.array_intersect(g, known), lambda common: F.when(
-            F.size(common) >= fewest, bind(F.array_distinct(g), lambda own: F.when(
-                F.size(own).between(shortest, longest), best(passage, own, common))))))
-
-    body = F.coalesce(F.col(text), F.lit(""))
-    paragraphs = F.filter(F.split(body, "\n[\\x20\\x09\\x0D]*\n"), lambda p: F.contains(p, F.lit("\n")))
-    chars = [len(t) for _, t in templates]
-    passages = F.array_distinct(F.filter(F.concat(F.split(body, "\n"), paragraphs),
-                                         lambda p: F.length(p).between(min(chars) // 2, max(chars) * 2)))
-    found = F.array_compact(F.transform(passages, match))
+    paragraphs = F.array_distinct(F.split(F.coalesce(F.col(text), F.lit("")), "\n[\\x20\\x09\\x0D]*\n"))
+    found = F.array_distinct(F.flatten(F.array_compact(F.transform(paragraphs, match))))
     return docs.withColumn(out, F.reverse(F.array_sort(found, lambda a, b: F.when(
         a["dice"] != b["dice"], F.signum(a["dice"] - b["dice"]).cast("int")).when(
         a["license"] != b["license"], F.when(a["license"] < b["license"], 1).otherwise(-1)).when(

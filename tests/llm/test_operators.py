@@ -182,6 +182,15 @@ def test_notices_of_neighbouring_licenses(spark):
     assert {r["text"]: [tuple(x) for x in r["licenses"]] for r in licenses.scan(df).collect()} == {t: [(n, 1.0, t)] for t, n in texts.items()}
 
 
+def test_notices_that_share_a_line(spark):
+    """The company is made up."""
+    mit, rights = ("MIT", "Released under the MIT License."), ("All-Rights-Reserved", "All rights reserved.")
+    texts = {f"Copyright 2020 Example Corp. {mit[1]}": {mit}, f"{prose(1, 3000)}. {mit[1]} {rights[1]} {prose(2, 50)}": {mit, rights},
+             "\u0130stanbul, 3 \u212a: released under\nthe MIT License": {("MIT", "released under\nthe MIT License")}}
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r["text"]: {(x["license"], x["passage"]) for x in r["licenses"]} for r in licenses.scan(df).collect()} == texts
+
+
 def test_model_scores_beat_single_words(spark, docs):
     rows = [(i, prose(100 + i, 80), i % 4 > 0) for i in range(200)] + [(900, None, True), (901, "", None)]
     scored = pitman_yor.score(spark.createDataFrame(rows, "doc_id bigint, text string, train boolean")).collect()
