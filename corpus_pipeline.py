@@ -26,9 +26,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that of the least id, of each group of near-duplicates."""
+    """Keep one document, that of the least id, of each group of near-duplicates.
+
+    Of rows that repeat an id and its text one is kept; rows without an id stay.
+    """
     checkpoint_root(spark)
-    return _without(docs, neardup.find_near_duplicates(docs).where("doc_id != component_id"))
+    kept = _without(docs, neardup.find_near_duplicates(docs).where("doc_id != component_id"))
+    alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return (kept.withColumn("_alone", alone).withColumn("_digest", F.sha2("text", 256))
+            .dropDuplicates(["doc_id", "_digest", "_alone"]).select(docs.columns))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,10 +46,13 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents so that every source comes near its target; some are taken twice."""
-    checkpoint_root(spark)
-    sized = flat.with_word_counts(docs.select("doc_id", "source", "text"))
-    copies = mixing.mix(sized).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")))
-    return docs.join(copies, "doc_id").select(docs.columns)
+    # Ids may be null or repeated, so choices return to their rows by a number written with each.
+    path = shared_dir(spark, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    sized = flat.with_word_counts(rows.select("doc_id", "source", "text", "_row"))
+    copies = mixing.mix(sized, keep=("_row",)).where("copies > 0").select("_row", F.explode(F.sequence(F.lit(1), "copies")))
+    return rows.join(copies, "_row").select(docs.columns)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -87,15 +87,15 @@ def _settle(turn: int):
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-        block: int = BLOCK) -> DataFrame:
+        block: int = BLOCK, keep: tuple[str, ...] = ()) -> DataFrame:
     """How often to take each row of `docs` (`doc_id`, `source`, `size`): adds `source_size`, `target`, `copies`.
 
     A null source is a source of its own. Rows of size zero, null sizes included, are never taken.
     Rows that repeat a doc_id count each for itself. Choices depend on ids and sizes only, so reruns
-    agree. An empty table gives no rows; other columns are not returned.
+    agree. An empty table gives no rows; of other columns, those in `keep` are returned.
     """
     key = F.when(F.col("source").isNull(), "null").otherwise(F.concat(F.lit("="), F.col("source")))
-    docs = docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"), key.alias("key")).checkpoint()
+    docs = docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"), key.alias("key"), *keep).checkpoint()
     sizes = docs.groupBy("key", "source").agg(F.sum("size").alias("source_size")).withColumn("last", F.col("source").isNull())
     targets = source_targets(sizes, weights, share, most).checkpoint()
     ratio = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -104,7 +104,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     left = F.greatest(ratio - whole, F.lit(0.0))
     units = docs.join(targets, "key").select(
         "doc_id", "key", "size", "source_size", "target", whole.alias("copies"),
-        F.when(left > _NEAR, left).otherwise(0.0).alias("share"), F.xxhash64("doc_id", "size").alias("order"))
+        F.when(left > _NEAR, left).otherwise(0.0).alias("share"), F.xxhash64("doc_id", "size").alias("order"), *keep)
     schema = units.schema
     settled, pending, turn = units.where("share = 0"), units.where("share > 0"), 0
     while True:
@@ -118,4 +118,4 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
             break
     source = F.when(F.col("key") != "null", F.expr("substring(key, 2)"))
     return settled.select("doc_id", source.alias("source"), "size", "source_size", "target",
-                          (F.col("copies") + F.col("share")).cast("int").alias("copies"))
+                          (F.col("copies") + F.col("share")).cast("int").alias("copies"), *keep)

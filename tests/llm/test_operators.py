@@ -3,11 +3,13 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from murmur.llm import flat, langid, licenses, mixing, neardup, packing, pitman_yor, quality, repeats, urls, winnowing
 from murmur.session import checkpoint_root
 
@@ -139,6 +141,19 @@ def test_mix_reaches_targets_and_repeats_itself(spark):
         assert abs(sum(r[2] * r[4] for r in own) - own[0][3]) <= 400 and max(r[4] for r in own) <= 2
 
 
+def test_stages_keep_rows_without_an_id_and_one_of_repeated_rows(spark):
+    texts = {k: prose(500 + k, 40) for k in range(30)}
+    rows = [(None if k < 10 else k, t, "s") for k, t in texts.items()] + [(20, texts[20], "s")] * 3
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r["text"] for r in kept.collect()) == sorted(texts.values())
+    # The target is 1.5 times the source, so every row is taken once or twice.
+    for given, most in ((kept, 2), (docs, 8)):
+        taken = Counter(r["text"] for r in corpus_pipeline.mix_sources(spark, given, "").collect())
+        assert set(taken) == set(texts.values()) and max(taken.values()) <= most
+        assert abs(sum(taken.values()) - 1.5 * given.count()) <= 1
+
+
 def test_language_of_held_out_text(spark):
     words = {"en": "the of and with that stone river", "de": "der und mit sich große straße nicht", "fr": "le que été une pour où leçon"}
     rng = random.Random(5)
