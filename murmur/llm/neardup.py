@@ -4,8 +4,9 @@ One hash function orders all shingles; a document's sketch is its k least hashes
 retained values bring documents together, the k least values of two sketches' union estimate their
 similarity, and the full shingle sets confirm it.
 
-Two rules keep the lists short without losing links. Similar documents share at least `FEWEST` of
-their retained values, so each document needs to be listed only under its rarest ones: a passage
+Two rules keep the lists short. Similar documents share at least `FEWEST` of their retained values, but
+for about 5 in a million pairs of large sets at exactly the wanted similarity, and fewer above it; such a
+pair is not linked directly. So each document needs to be listed only under its rarest ones: a passage
 that thousands of documents quote sorts last and brings no pairs. And a long list is first compared
 with one document at its centre. Documents of such lists that are still in different components are
 then listed under the rarest of all their shingles, which leaves few pairs even where thousands of
