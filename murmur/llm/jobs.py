@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from murmur.llm import flat, langid, licenses, mixing, neardup, packing, pitman_yor, quality, repeats, urls, winnowing
+from murmur.llm import flat, infill, langid, licenses, mixing, neardup, packing, pitman_yor, quality, repeats, urls, winnowing
 from murmur.session import checkpoint_root
 from murmur.sources.tables import read_table
 
@@ -112,3 +112,13 @@ def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document less the passages of 50 bytes or more that an earlier one holds."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs, repeats.find_repeats(docs))
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of half of the documents, with digests of its output and of the text restored from it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = F.col("infill")
+    restored = infill.restore(cut["output"], cut["form"])
+    return infill.fill_in_middle(docs).select(
+        "doc_id", *[cut[c].alias(c) for c in ("n", "form", "prefix_chars", "middle_chars")],
+        F.sha2(cut["output"], 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
