@@ -128,6 +128,41 @@ def run_hashes(values: np.ndarray, n: int) -> np.ndarray:
     return mix(total)
 
 
+def shingle_sets(texts: Texts, words: int) -> list[np.ndarray]:
+    """Sorted distinct 63-bit hashes of the runs of `words` words of each text, A-Z lower-cased.
+
+    A text of fewer words has one run, all of it; one without words has none.
+    """
+    data = LOWER[texts.data]
+    starts, ends, owner = word_spans(texts, data, NOT_SPACE)
+    hashes = span_hashes(data, starts, ends)
+    count = np.bincount(owner, minlength=len(texts))
+    first = np.cumsum(count) - count
+    grams = run_hashes(hashes, words) >> np.uint64(1)
+    sets = []
+    for at, n in zip(first, count):
+        if n >= words:
+            values = np.sort(grams[at:at + n - words + 1])
+            sets.append(values[np.r_[True, values[1:] != values[:-1]]])
+        else:
+            sets.append(run_hashes(hashes[at:at + n], int(n)) >> np.uint64(1) if n else hashes[:0])
+    return sets
+
+
+def set_columns(sets: list[np.ndarray]) -> list[pa.Array]:
+    """Size and two digests of each set; sets that agree in all three are equal."""
+    total = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
+    other = np.array([np.bitwise_xor.reduce(mix(~s)) for s in sets], np.uint64).view(np.int64)
+    return [pa.array([len(s) for s in sets], pa.int64()), pa.array(total), pa.array(other)]
+
+
+def list_column(values: list[np.ndarray]) -> pa.Array:
+    """Arrays of 64-bit values as an array<bigint> column."""
+    ends = np.r_[0, np.cumsum([len(v) for v in values])]
+    flat = np.concatenate([*values, np.zeros(0, np.uint64)]).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+
+
 def sliding_min(values: np.ndarray, window: int) -> np.ndarray:
     """Least value of every full window, by doubling."""
     out, span = values, 1

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from murmur.llm import flat, infill, langid, licenses, mixing, neardup, packing, pitman_yor, quality, repeats, urls, winnowing
+from murmur.llm import flat, infill, langid, licenses, mixing, neardup, ngramjoin, packing, pitman_yor, quality, repeats, urls, winnowing
 from murmur.session import checkpoint_root
 from murmur.sources.tables import read_table
 
@@ -122,3 +122,9 @@ def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
     return infill.fill_in_middle(docs).select(
         "doc_id", *[cut[c].alias(c) for c in ("n", "form", "prefix_chars", "middle_chars")],
         F.sha2(cut["output"], 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def join_similar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of documents that share four fifths of their five-word runs, for every document."""
+    checkpoint_root(spark)
+    return ngramjoin.join_similar(read_table(spark, data_dir, "documents"))
