@@ -337,9 +337,9 @@ def normalized_label(c: str = "label") -> Column:
 
 
 def latest_gold_labels(gold: DataFrame) -> DataFrame:
-    """Per comment, the normalised label of its latest review (ties: reviewer ascending)."""
+    """Per comment, the normalised label of its latest review (ties: reviewer, then label ascending)."""
     w = Window.partitionBy("comment_id").orderBy(F.desc("labelled_at"),
-                                                 F.col("reviewer").cast("binary"))
+                                                 F.col("reviewer").cast("binary"), normalized_label())
     return (gold.select("comment_id", normalized_label().alias("gold_label"),
                         F.row_number().over(w).alias("_rn"))
             .where("_rn = 1").drop("_rn"))

@@ -7,8 +7,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from murmur.operators.ingest import new_comments
-from murmur.session import shared_dir
+from murmur.operators.ingest import new_comments, reject_reason
+from murmur.plans.landing import FLAT_RECORDS, iso_timestamp_sql
+from murmur.session import checkpoint_root, shared_dir
 from murmur.sources import messages as M
 from murmur.sources import snapshots as S
 from murmur.sources.landed import catalog_videos, flatten_comment_pages
@@ -94,6 +95,19 @@ def decode_comment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.decode_comment_messages(msgs)
 
 
+def republish_lost(spark: SparkSession, data_dir: str, kafka_servers: str | None = None) -> DataFrame:
+    """Publish new comments again that the topic lacks or holds only in unusable form, and list them."""
+    t = Tables(spark, data_dir)
+    checkpoint_root(spark)
+    valid = new_comment_records(t).where(reject_reason(published_col="published_at").isNull())
+    lost = M.lost_records(valid, t.comment_messages).checkpoint()
+    M.publish_messages(M.encode_comment_messages(lost.select("crawl_id", "page_no", "item_pos", *M.RECORD_FIELDS)),
+                       shared_dir(spark, "messages-again"), kafka_servers)
+    return lost.select("comment_id", "reason", "messages", "video_id", "crawl_id", "page_no", "item_pos")
+
+
+# The last valid message of every comment, and new comments without one (DuckDB).
+
 DECODE_COMMENT_MESSAGES_SQL = r"""
 WITH m AS (
   SELECT partition, "offset", "timestamp", decode(value) AS v FROM comment_messages
@@ -128,3 +142,16 @@ SELECT comment_id,
        count(*) AS deliveries
 FROM v WHERE published_at IS NOT NULL GROUP BY comment_id
 """
+
+REPUBLISH_LOST_SQL = f"""
+WITH good AS (SELECT comment_id FROM ({DECODE_COMMENT_MESSAGES_SQL}) d),
+     candidates AS (SELECT * FROM {FLAT_RECORDS} f
+                    WHERE comment_id NOT IN (SELECT comment_id FROM comments) AND author IS NOT NULL
+                      AND like_count IS NOT NULL AND {iso_timestamp_sql('published_at_text')} IS NOT NULL
+                    QUALIFY row_number() OVER (PARTITION BY comment_id
+                      ORDER BY crawl_id DESC, page_no DESC, item_pos DESC, video_id DESC) = 1),
+     sent AS (SELECT decode(key) AS comment_id, count(*) AS messages FROM comment_messages GROUP BY ALL)
+SELECT c.comment_id, CASE WHEN s.messages IS NULL THEN 'missing' ELSE 'unusable' END AS reason,
+       coalesce(s.messages, 0) AS messages, c.video_id, c.crawl_id, c.page_no, c.item_pos
+FROM candidates c LEFT JOIN sent s USING (comment_id) WHERE c.comment_id NOT IN (SELECT comment_id FROM good)
+"""

@@ -178,7 +178,7 @@ def _clean(col: str) -> str:
     return f"trim(regexp_replace(coalesce({col}, ''), '{_WS}', ' ', 'g'), ' ')"
 
 
-def _iso_ts(col: str) -> str:
+def iso_timestamp_sql(col: str) -> str:
     zoned = (f"CASE WHEN regexp_matches({col}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN {col} "
              f"ELSE {col} || 'Z' END")
     pattern = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?"
@@ -186,7 +186,7 @@ def _iso_ts(col: str) -> str:
             f"THEN TRY_CAST({zoned} AS TIMESTAMPTZ) END")
 
 
-_FLAT = """
+FLAT_RECORDS = """
 (WITH dp AS (SELECT * FROM comment_pages WHERE http_status = 200
              QUALIFY row_number() OVER (PARTITION BY video_id, crawl_id, page_no) = 1),
       e AS (SELECT video_id, crawl_id, page_no, items,
@@ -208,7 +208,7 @@ _CATALOG = "(SELECT video_id, min(category) AS category, count(*) AS listings "
 _REASON = f"""CASE WHEN comment_id IS NULL THEN 'missing_id'
      WHEN author IS NULL THEN 'missing_author'
      WHEN like_count IS NULL THEN 'missing_like_count'
-     WHEN {_iso_ts('published_at_text')} IS NULL THEN 'bad_published_at' END"""
+     WHEN {iso_timestamp_sql('published_at_text')} IS NULL THEN 'bad_published_at' END"""
 
 _OUTCOMES = """
 (WITH r AS (SELECT video_id, crawl_id,
@@ -234,14 +234,14 @@ _OUTCOMES = """
  FROM r FULL JOIN p ON r.video_id = p.video_id AND r.crawl_id = p.crawl_id)
 """
 
-_SUCCESS = f"(SELECT video_id, crawl_id FROM {_OUTCOMES} o WHERE outcome = 'success')"
+SUCCESSFUL_CRAWLS = f"(SELECT video_id, crawl_id FROM {_OUTCOMES} o WHERE outcome = 'success')"
 
-_VALID = f"""
+VALID_RECORDS = f"""
 (SELECT f.video_id, f.crawl_id, f.page_no, f.item_pos, f.comment_id, c.category, f.author,
         coalesce(f.text, '') AS text, {_clean('f.text')} AS cleaned_text, f.like_count,
         coalesce(f.reply_count, 0) AS reply_count,
-        {_iso_ts('f.published_at_text')} AS published_at
- FROM {_FLAT} f JOIN {_CATALOG} c USING (video_id)
+        {iso_timestamp_sql('f.published_at_text')} AS published_at
+ FROM {FLAT_RECORDS} f JOIN {_CATALOG} c USING (video_id)
  WHERE ({_REASON}) IS NULL)
 """
 
@@ -256,7 +256,7 @@ SELECT video_id, crawl_id, arg_max_null(http_status, fetched_at) AS http_status,
 FROM video_responses GROUP BY ALL
 """
 
-FLATTEN_COMMENT_PAGES_SQL = f"SELECT * FROM {_FLAT} f"
+FLATTEN_COMMENT_PAGES_SQL = f"SELECT * FROM {FLAT_RECORDS} f"
 
 FETCH_OUTCOMES_SQL = f"SELECT * FROM {_OUTCOMES} o"
 
@@ -271,21 +271,21 @@ SELECT ids.video_id, coalesce(good.title, ids.video_id) AS title
 FROM ids LEFT JOIN good USING (video_id) WHERE ids.video_id IS NOT NULL
 """
 
-NORMALIZE_COMMENTS_SQL = f"SELECT * FROM {_VALID} v"
+NORMALIZE_COMMENTS_SQL = f"SELECT * FROM {VALID_RECORDS} v"
 
 NEW_COMMENTS_SQL = f"""
-SELECT video_id, crawl_id, page_no, item_pos, comment_id FROM {_FLAT} f
+SELECT video_id, crawl_id, page_no, item_pos, comment_id FROM {FLAT_RECORDS} f
 WHERE comment_id IS NULL OR comment_id NOT IN (SELECT comment_id FROM comments)
 """
 
 REJECTED_RECORDS_SQL = f"""
 SELECT video_id, crawl_id, page_no, item_pos, comment_id, author, like_count, published_at_text,
        {_REASON} AS reason
-FROM {_FLAT} f WHERE ({_REASON}) IS NOT NULL
+FROM {FLAT_RECORDS} f WHERE ({_REASON}) IS NOT NULL
 """
 
 REJECT_SUMMARY_SQL = f"""
-SELECT reason, count(*) AS records FROM (SELECT {_REASON} AS reason FROM {_FLAT} f)
+SELECT reason, count(*) AS records FROM (SELECT {_REASON} AS reason FROM {FLAT_RECORDS} f)
 WHERE reason IS NOT NULL GROUP BY reason
 """
 
@@ -315,7 +315,7 @@ WHERE f.video_id NOT IN (SELECT video_id FROM comments) OR s.stop_at IS NULL
 """
 
 UPSERT_COMMENTS_SQL = f"""
-WITH b AS (SELECT v.* FROM {_VALID} v JOIN {_SUCCESS} s USING (video_id, crawl_id)),
+WITH b AS (SELECT v.* FROM {VALID_RECORDS} v JOIN {SUCCESSFUL_CRAWLS} s USING (video_id, crawl_id)),
      c AS (SELECT comment_id,
                   arg_min(video_id, (crawl_id, page_no, item_pos)) AS video_id,
                   arg_min(category, (crawl_id, page_no, item_pos)) AS category,
@@ -347,11 +347,11 @@ FROM comments t FULL JOIN c ON t.comment_id = c.comment_id
 DUPLICATE_THREADS_SQL = f"""
 SELECT video_id, crawl_id, comment_id, count(*) AS occurrences, min(page_no) AS first_page,
        max(page_no) AS last_page
-FROM {_FLAT} f WHERE comment_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+FROM {FLAT_RECORDS} f WHERE comment_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1
 """
 
 CRAWL_NEW_COUNTS_SQL = f"""
-WITH f AS (SELECT f.* FROM {_FLAT} f JOIN {_SUCCESS} s USING (video_id, crawl_id)),
+WITH f AS (SELECT f.* FROM {FLAT_RECORDS} f JOIN {SUCCESSFUL_CRAWLS} s USING (video_id, crawl_id)),
      agg AS (SELECT video_id, crawl_id, count(*) AS records,
                     count_if(({_REASON}) IS NOT NULL) AS rejected FROM f GROUP BY ALL),
      ids AS (SELECT DISTINCT video_id, crawl_id, comment_id FROM f WHERE comment_id IS NOT NULL),
@@ -365,11 +365,11 @@ SELECT s.video_id, s.crawl_id,
        CAST(coalesce(new_ids, 0) AS BIGINT) AS new_ids,
        CAST(coalesce(known_ids, 0) AS BIGINT) AS known_ids,
        CAST(coalesce(rejected, 0) AS BIGINT) AS rejected
-FROM {_SUCCESS} s LEFT JOIN agg USING (video_id, crawl_id) LEFT JOIN idc USING (video_id, crawl_id)
+FROM {SUCCESSFUL_CRAWLS} s LEFT JOIN agg USING (video_id, crawl_id) LEFT JOIN idc USING (video_id, crawl_id)
 """
 
 EDITED_COMMENTS_SQL = f"""
-WITH cand AS (SELECT f.* FROM {_FLAT} f JOIN {_SUCCESS} s USING (video_id, crawl_id)
+WITH cand AS (SELECT f.* FROM {FLAT_RECORDS} f JOIN {SUCCESSFUL_CRAWLS} s USING (video_id, crawl_id)
               WHERE f.comment_id IN (SELECT comment_id FROM comments)),
      last AS (SELECT comment_id, arg_max(crawl_id, (crawl_id, page_no, item_pos)) AS crawl_id,
                      arg_max_null(text, (crawl_id, page_no, item_pos)) AS text
@@ -381,7 +381,7 @@ WHERE c.cleaned_text IS DISTINCT FROM {_clean('l.text')}
 """
 
 LIKE_COUNT_CHANGES_SQL = f"""
-WITH cand AS (SELECT v.* FROM {_VALID} v JOIN {_SUCCESS} s USING (video_id, crawl_id)
+WITH cand AS (SELECT v.* FROM {VALID_RECORDS} v JOIN {SUCCESSFUL_CRAWLS} s USING (video_id, crawl_id)
               WHERE v.comment_id IN (SELECT comment_id FROM comments)),
      last AS (SELECT comment_id, arg_max(crawl_id, (crawl_id, page_no, item_pos)) AS crawl_id,
                      arg_max(like_count, (crawl_id, page_no, item_pos)) AS like_count
@@ -394,7 +394,7 @@ FROM last l JOIN comments c USING (comment_id)
 
 LATE_COMMENTS_SQL = f"""
 WITH latest AS (SELECT video_id, max(published_at) AS stored_latest FROM comments GROUP BY ALL),
-     cand AS (SELECT v.*, l.stored_latest FROM {_VALID} v JOIN {_SUCCESS} s USING (video_id, crawl_id)
+     cand AS (SELECT v.*, l.stored_latest FROM {VALID_RECORDS} v JOIN {SUCCESSFUL_CRAWLS} s USING (video_id, crawl_id)
               JOIN latest l USING (video_id)
               WHERE v.comment_id NOT IN (SELECT comment_id FROM comments)),
      first AS (SELECT comment_id,

@@ -117,6 +117,21 @@ def decode_comment_messages(messages: DataFrame) -> DataFrame:
                     "m.offset", "deliveries"))
 
 
+def lost_records(records: DataFrame, messages: DataFrame) -> DataFrame:
+    """Records whose comment has no valid message, each comment's last one by landing order.
+
+    `records` hold the landing columns and the fields of a message. Added are `reason` (missing: no message
+    has the comment's key; unusable: all that do are invalid) and `messages`, their number.
+    """
+    order = F.struct("crawl_id", "page_no", "item_pos", "video_id")
+    last = records.groupBy("comment_id").agg(F.max_by(F.struct(*[c for c in records.columns if c != "comment_id"]), order).alias("r"))
+    sent = parse_messages(messages).groupBy("key").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reason").isNull()).alias("valid"))
+    both = last.withColumn("key", F.encode("comment_id", "UTF-8")).join(sent, "key", "left").where("valid IS NULL OR valid = 0")
+    return both.select("comment_id", "r.*", F.when(F.col("valid").isNull(), "missing").otherwise("unusable").alias("reason"),
+                       F.coalesce("messages", F.lit(0)).alias("messages"))
+
+
 def read_message_stream(spark: SparkSession, folder: str, fmt: str = "parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a folder of landed message files (declared schema)."""
