@@ -5,25 +5,32 @@ falls into segments. The overlap of two documents is counted segment by segment,
 summed per pair: no long document has to be held whole, and partners of a much-copied one are dealt
 over as many tasks as there are fragments.
 
-Pairs come from the front of the order: similar sets share one of their first n-grams. N-grams are
+Pairs come from the front of the order: similar sets share several of their first n-grams. N-grams are
 ordered by how often their hash slot occurs in all documents; the table of slots has the same size for every
-corpus. Documents listed under one n-gram are compared with the most typical of them. Only those of lists that
-still hold several components afterwards are searched again, by exact frequencies.
+corpus. As several are shared, each document is listed under the truly rarest of its front alone, and most
+documents, which share fewer with all others together, under none. Documents listed under one n-gram are compared with the most typical of them, then those that are still in
+different components with each other. Where a list is long, exact frequencies first order the n-grams
+of its documents anew, which leaves few pairs.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from murmur.llm import flat
-from murmur.llm.across import pairs_across, wanted_texts
+from murmur.llm.across import map_wanted, meet, pairs_across
 from murmur.llm.components import components
 from murmur.session import shared_dir
 
 WORDS, PERCENT = 5, 80
 SLOTS, FRAGMENTS = 1 << 16, 8
+LONG_LIST = 100
+# Fronts are longer by this part of a set, which is how many n-grams similar sets share there.
+SPARE = 0.1
 
 
 def _slots(values: np.ndarray) -> np.ndarray:
@@ -42,6 +49,11 @@ def _survey(batches):
     yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64())] * 4 + [pa.array([often])], names=names)
 
 
+def _front(n: int) -> int:
+    """Length of the front of a set of `n`: similar sets share their first ceil(SPARE * n) common n-grams there."""
+    return n - math.ceil(PERCENT * n / 100) + math.ceil(SPARE * n)
+
+
 class Order:
     """The global order of n-grams: by the count of their slot, then by hash."""
 
@@ -56,14 +68,13 @@ class Order:
         self.fragment[by_count] = np.minimum(FRAGMENTS - 1, (through - often[by_count]) * FRAGMENTS // max(1, through[-1]))
 
     def fronts(self, batches):
-        """The first n-grams of each set, one of which every similar set shares, and how common all of it is."""
+        """The first n-grams of each set, and how common all of it is (16 steps for each doubling)."""
         for part, texts in flat.slices(batches):
             sets = flat.shingle_sets(texts, WORDS)
-            fronts = [s[np.argsort(self.rank[_slots(s)], kind="stable")[:len(s) - -(-PERCENT * len(s) // 100) + 1]] for s in sets]
-            weight = [float(self.often[_slots(s)].mean()) if len(s) else 0.0 for s in sets]
+            fronts = [s[np.argsort(self.rank[_slots(s)], kind="stable")[:_front(len(s))]] for s in sets]
+            weight = [round(16 * math.log2(self.often[_slots(s)].mean())) if len(s) else 0 for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(weight), flat.list_column(fronts)],
-                names=["doc_id", "n", "weight", "front"])
+                [part.column("doc_id"), pa.array(weight, pa.int32()), flat.list_column(fronts)], names=["doc_id", "weight", "front"])
 
     def segments(self, batches):
         """Each document's n-grams, one row for every fragment that holds some."""
@@ -86,7 +97,7 @@ def _similar(pairs: DataFrame, sizes: DataFrame, docs: DataFrame, order: Order)
     sized = pairs.join(of("a"), "a").join(of("b"), "b").where(
         100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")).checkpoint()
     ids = sized.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    cut = (wanted_texts(docs, ids).mapInArrow(order.segments, "id bigint, fragment int, segment array<bigint>")
+    cut = (map_wanted(docs, ids, order.segments, "id bigint, fragment int, segment array<bigint>")
            .join(ids, "id", "left_semi"))
     both = (sized.join(cut.select(F.col("id").alias("a"), "fragment", F.col("segment").alias("of_a")), "a")
             .join(cut.select(F.col("id").alias("b"), "fragment", F.col("segment").alias("of_b")), ["b", "fragment"]))
@@ -116,16 +127,21 @@ def join_similar(docs: DataFrame) -> DataFrame:
     classes = sizes.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("head")).checkpoint()
     heads = classes.select(F.col("head").alias("doc_id"), "n_shingles")
 
-    fronts = wanted_texts(docs, classes.select(F.col("head").alias("id"))).mapInArrow(
-        order.fronts, "doc_id bigint, n bigint, weight double, front array<bigint>").join(heads, "doc_id", "left_semi")
-    lists = fronts.select("doc_id", "n", "weight", F.posexplode("front").alias("at", "value")).select(
-        "value", "doc_id", "n", (F.col("n") - F.col("at")).alias("onward"), "weight").repartition("value")
-    centres = lists.groupBy("value").agg(
-        F.max(F.struct("weight", (-F.col("doc_id")).alias("id"), "n", "onward")).alias("c"), F.count("*").alias("members")).where("members > 1")
-    c, path = F.col("c"), shared_dir(spark, "listed-documents")
-    enough = (100 + PERCENT) * F.least(F.col("onward"), c["onward"]) >= PERCENT * (F.col("n") + c["n"])
-    lists.join(centres, "value").select(
-        "value", "doc_id", "members", F.when(enough, -c["id"]).alias("centre")).write.parquet(path)
+    fronts = map_wanted(docs, classes.select(F.col("head").alias("id")), order.fronts,
+                        "doc_id bigint, weight int, front array<bigint>")
+    lists = fronts.select(F.explode("front").alias("value"), F.struct("weight", (-F.col("doc_id")).alias("minus")).alias("doc")).repartition("value")
+    seen = lists.groupBy("value").agg(F.max("doc").alias("centre"), F.count("*").alias("members")).where("members > 1")
+    held = (lists.join(seen, "value").groupBy("doc").agg(
+                F.array_sort(F.collect_list(F.struct("members", "value", (-F.col("centre")["minus"]).alias("centre")))).alias("held"))
+            .select((-F.col("doc")["minus"]).alias("doc_id"), "held").join(heads, "doc_id"))
+    n, size = F.col("n_shingles"), F.size("held")
+    least = F.ceil(PERCENT * n / 100)
+    common = F.ceil(SPARE * least)  # by the smallest partner's front
+    room = (size - common + 1).cast("int")
+    path = shared_dir(spark, "listed-documents")
+    # N-grams that no other front holds come first in the order by exact numbers.
+    (held.where(room > 0).select("doc_id", n, (least - F.ceil(SPARE * n) + size).alias("left"), F.posexplode(F.slice("held", 1, room)).alias("at", "v"))
+     .select("doc_id", n, "v.*", (F.col("left") - F.col("at")).alias("onward")).write.parquet(path))
     listed = spark.read.parquet(path)
     pairs = listed.where("doc_id != centre").select(
         F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
@@ -134,11 +150,12 @@ def join_similar(docs: DataFrame) -> DataFrame:
     # Lists of two have been compared in full.
     near = components(links)
     placed = listed.where("members > 2").join(near, F.col("doc_id") == near["id"], "left").select(
-        "value", F.col("doc_id").alias("id"), F.coalesce("component", "doc_id").alias("part"))
+        "value", F.col("doc_id").alias("id"), F.coalesce("component", "doc_id").alias("part"), "n_shingles", "onward", "members")
     mixed = placed.groupBy("value").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-    rest = (placed.join(mixed.select("value"), "value", "left_semi").select("id", "part").distinct()
-            .join(heads.withColumnRenamed("doc_id", "id"), "id").checkpoint())
-    found = components(links.unionAll(_similar(pairs_across(rest, docs, WORDS, PERCENT), heads, docs, order)))
+    placed = placed.join(mixed.select("value"), "value", "left_semi").checkpoint()
+    rest = placed.where(F.col("members") > LONG_LIST).select("id", "part", "n_shingles").distinct().checkpoint()
+    pairs = meet(placed.where(F.col("members") <= LONG_LIST), PERCENT).unionAll(pairs_across(rest, docs, WORDS, PERCENT)).distinct()
+    found = components(links.unionAll(_similar(pairs, heads, docs, order)))
 
     named = classes.join(found, classes["head"] == found["id"], "left").select(
         *same, F.coalesce("component", "head").alias("component_id"))
