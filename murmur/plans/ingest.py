@@ -55,9 +55,9 @@ def crawl_batch(tables: Tables, crawl_id: int) -> tuple[DataFrame, DataFrame, Da
 
 
 def run_summary(table_after: DataFrame, enriched: DataFrame, success: DataFrame) -> DataFrame:
-    """Per successful video: rows analysed in the run and its label counts
-    afterwards; a final row with video_id NULL holds the totals."""
-    videos = success.select("video_id").distinct()
+    """Per video that was crawled or had rows analysed in the run: those rows and its label
+    counts afterwards; a final row with video_id NULL holds the totals."""
+    videos = success.select("video_id").union(enriched.select("video_id")).distinct()
     analysed = enriched.groupBy("video_id").agg(F.count(F.lit(1)).alias("analysed"))
     labels = (video_label_counts(table_after.join(videos, "video_id", "left_semi"))
               .groupBy("video_id").pivot("sentiment_label", ["positive", "neutral", "negative"])
@@ -74,11 +74,11 @@ def run_summary(table_after: DataFrame, enriched: DataFrame, success: DataFrame)
 def _touched_merge(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
                    order: list[str], skip_known: bool,
                    with_pending: bool = True) -> tuple[int, list[str], DataFrame]:
-    """(version read, touched months, those months merged with the batch).
+    """(version read, months to rewrite, those months merged with the batch).
 
-    The touched months are those of matched stored rows, of the batch's own
-    rows and, `with_pending`, of rows still pending; the stored ids are probed with a
-    column-pruned scan.
+    Months are rewritten where stored rows are matched or, `with_pending`, still
+    pending; the stored ids are probed with a column-pruned scan. New rows of other
+    months come along and are added to them as files of their own.
     """
     spark = batch.sparkSession
     checkpoint_root(spark)
@@ -90,16 +90,14 @@ def _touched_merge(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
     pending_months = (table.where(F.col("sentiment_label").isNull() | F.col("phrases").isNull())
                       .select(store.period().alias("m"))).where(F.lit(with_pending))
     if skip_known:
-        # Known ids leave the batch, so no stored row is matched: the touched
-        # partitions are those of the new rows and of pending rows.
+        # Known ids leave the batch, so no stored row is matched.
         batch = I.new_comments(batch, table, broadcast_landed=small)
-        months = batch.select(store.period().alias("m")).union(pending_months)
+        months = pending_months
     else:
-        months = batch.select(store.period().alias("m")).union(pending_months)
         ids = batch.select("comment_id").distinct()
         matched = table.select("comment_id", store.period().alias("m")).join(
             F.broadcast(ids) if small else ids, "comment_id", "left_semi")
-        months = months.union(matched.select("m"))
+        months = pending_months.union(matched.select("m"))
     # Partitions are bounded by the table's time span, not by its size.
     touched = sorted(r.m for r in months.distinct().collect() if r.m is not None)
     part = table.where(store.period().isin(touched))
@@ -118,7 +116,7 @@ def merge_batch(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
                 skip_known: bool = False, tag: str | None = None) -> tuple[int, DataFrame]:
     """Merge validated records into the store, enrich pending rows, and commit.
 
-    Only the publish months the batch touches are read, merged and
+    Only the publish months with matched or pending rows are read, merged and
     rewritten. Returns (committed version, enriched rows).
     """
     read, touched, merged = _touched_merge(store, batch, run_ts, order, skip_known)

@@ -1,10 +1,11 @@
 """A versioned comments table on plain parquet, partitioned by publish month.
 
 Each commit is a small JSON manifest naming, for every publish month, the
-version folder that holds its current files. A merge rewrites only the
-months it touches (new comments are recent, so usually one or two) into a
-new version folder and commits a manifest that points those months at it;
-all other months keep their files. Nothing is overwritten or deleted, so a
+version folders that hold its current files. A merge rewrites only the
+months whose stored rows it changes into a new version folder and commits a
+manifest that points those months at it. New rows of other months lie in the
+same folder and are added to their months, whose files stay; `compact` joins
+the files of months that have collected many. Nothing is overwritten or deleted, so a
 failed or interrupted run never changes what readers see, and a job that
 reads the current version while writing the next one never reads files that
 are being replaced.
@@ -132,8 +133,9 @@ class TableStore:
         if "path" in m:
             return reader.parquet(m["path"])
         by_root: dict[str, list[str]] = {}
-        for month, root in sorted(m["parts"].items()):
-            by_root.setdefault(root, []).append(f"{root}/{MONTH}={month}")
+        for month, roots in sorted(m["parts"].items()):
+            for root in roots:
+                by_root.setdefault(root, []).append(f"{root}/{MONTH}={month}")
         frames = []
         if "base" in m:
             replaced = F.coalesce(self.period().isin(m["replaced"]), F.lit(False))
@@ -182,8 +184,8 @@ class TableStore:
     def write_months(self, df: DataFrame, months: list[str], tag: str | None = None,
                      after: int | None = None) -> int:
         """Replace the listed partitions (publish months or days) with the rows
-        of `df` (which must hold every current row of those partitions, and
-        only those) and commit. Partitions not listed keep their files.
+        of `df`, which must hold every current row of those partitions, and commit.
+        Partitions not listed keep their files; rows of `df` that fall into them are added.
 
         `after` is the version that `df` was made from (-1: an empty store); if it is no longer the
         newest, StaleVersion is raised and nothing changes."""
@@ -197,7 +199,7 @@ class TableStore:
         for month in months:
             parts.pop(month, None)
         for month in self._written_months(root):
-            parts[month] = root
+            parts[month] = [*parts.get(month, []), root]
         base = {"base": m["base"], "replaced": sorted({*m["replaced"], *months})} if "base" in m else {}
         return self._commit({"parts": parts, **base, **({"tag": tag} if tag else {})}, after)
 
@@ -213,5 +215,13 @@ class TableStore:
         # while spreading a hot month over many tasks.
         (df.withColumn(MONTH, self.period()).repartitionByRange(MONTH, "comment_id")
          .write.mode("errorifexists").partitionBy(MONTH).parquet(root))
-        parts = {month: root for month in self._written_months(root)}
+        parts = {month: [root] for month in self._written_months(root)}
         return self._commit({"parts": parts, **({"tag": tag} if tag else {})})
+
+    def compact(self, most: int = 8) -> int | None:
+        """Rewrite the partitions whose rows lie in more than `most` folders; the committed version, if any."""
+        version, m = self.version(), self.manifest() or {}
+        many = sorted(month for month, roots in m.get("parts", {}).items() if len(roots) > most)
+        if not many:
+            return None
+        return self.write_months(self.read().where(self.period().isin(many)), many, after=version)

@@ -73,12 +73,12 @@ def daily_volume_counts(messages: DataFrame) -> DataFrame:
 
     Without a watermark any record age is counted on its publish day; the
     de-duplication state keeps every comment id seen, so run it with the
-    RocksDB state store provider on a cluster.
+    RocksDB state store provider on a cluster. An id sent for two videos or
+    days counts under each.
     """
-    valid = valid_records(parse_messages(messages))
-    return (valid.dropDuplicates(["comment_id"])
-            .groupBy("video_id", utc_date("published_at").alias("day"))
-            .agg(F.count(F.lit(1)).alias("comments")))
+    valid = valid_records(parse_messages(messages)).withColumn("day", utc_date("published_at"))
+    return (valid.dropDuplicates(["video_id", "day", "comment_id"])
+            .groupBy("video_id", "day").agg(F.count(F.lit(1)).alias("comments")))
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -64,3 +64,12 @@ def test_live_counts_match_batch(spark, sf001):
             .groupBy(F.to_date("published_at").alias("day"), "sentiment_label")
             .agg(F.count(F.lit(1)).alias("comments")))
     assert live.exceptAll(want).count() == 0 and want.exceptAll(live).count() == 0
+
+
+def test_daily_volume_counts_an_id_under_each_of_its_days(spark):
+    # Made-up messages: comment 1 is delivered twice, and sent again with another day.
+    value = '\'{{"comment_id":"{}","video_id":"v","author":"a","like_count":1,"published_at":"2025-10-{}T00:00:00Z"}}\''
+    msgs = spark.sql(" UNION ALL ".join(
+        f"SELECT binary('1') AS key, binary({value.format(*m)}) AS value, 't' AS topic, 0 AS partition, {n}L AS offset, "
+        "current_timestamp() AS timestamp" for n, m in enumerate([(1, "01"), (1, "01"), (2, "01"), (1, "02")])))
+    assert {(r.day.day, r.comments) for r in SI.daily_volume_counts(msgs).collect()} == {(1, 2), (2, 1)}

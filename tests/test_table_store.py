@@ -1,11 +1,13 @@
 """Versions of the comments table, decoding of odd messages, and sketches of long tails."""
 
+import datetime as dt
 import os
 
 import pytest
 
 from murmur.__main__ import main
 from murmur.plans import text
+from murmur.plans.ingest import merge_only
 from murmur.session import shared_dir
 from murmur.sources.messages import parse_messages
 from murmur.sources.table_store import StaleVersion, TableStore
@@ -26,6 +28,29 @@ def test_a_merge_from_an_older_version_is_refused(spark, data_root):
     assert store.read().count() == comments.count() - rows.count() + 1
 
 
+def test_new_comments_rewrite_no_old_file(spark):
+    def batch(*ids):
+        return spark.createDataFrame([("v", 1, 1, i, f"c{i}", "demos", "ann", "t", "t", 1, 0, day) for i in ids], (
+            "video_id string, crawl_id int, page_no int, item_pos int, comment_id string, category string, author string, "
+            "text string, cleaned_text string, like_count int, reply_count int, published_at timestamp"))
+
+    def files():
+        return {f.rsplit("/", 1)[1] for f in store.read().inputFiles()}
+
+    day = dt.datetime(2025, 7, 1)
+    store = TableStore(spark, shared_dir(spark, "added-files"))
+    merge_only(store, batch(1, 2), day)
+    first = files()
+    merge_only(store, batch(3), day)
+    assert first < files() and store.read().count() == 3
+    second = files()
+    merge_only(store, batch(3, 4), day)  # a stored comment: its month is rewritten
+    assert not second & files() and store.read().count() == 4
+    merge_only(store, batch(5), day)
+    assert store.compact(most=2) is None and store.compact(most=1) == store.version()
+    assert {r.comment_id for r in store.read().collect()} == {f"c{i}" for i in range(1, 6)}
+
+
 def test_only_single_json_objects_are_messages(spark):
     # Made-up messages for the test.
     good = '{"comment_id":"c","author":"a","like_count":1,"published_at":"2025-10-01T00:00:00Z"}'
