@@ -16,7 +16,9 @@ the tokens just before it, normalised to (-1, 1):
    1, 0.95 and 0.9 with distance; then a negator ('not', any "n't", ...)
    multiplies by -0.74, while 'never so' / 'never this' multiply by 1.5 at
    distance 2 and 1.25 at distance 3.
-5. A preceding 'least' multiplies by -0.74 unless it follows 'at' or 'very'.
+5. An idiom ('yeah right') has a valence of its own, which stands at its last
+   word in place of those of its words. A preceding 'least' multiplies by -0.74
+   unless it follows 'at' or 'very'.
 6. Around the first 'but', earlier valences are halved and later ones
    multiplied by 1.5.
 7. A non-zero sum moves 0.292 away from zero per '!' (at most 4), and by 0.18
@@ -49,6 +51,10 @@ DISTANCE_SCALE = (1.0, 0.95, 0.9)
 NEVER_SCALE = {2: 1.5, 3: 1.25}
 BUT_BEFORE, BUT_AFTER = 0.5, 1.5
 
+# Idioms of two or three words and their valences.
+IDIOMS = {"the shit": 3.0, "the bomb": 3.0, "bad ass": 1.5, "yeah right": -2.0, "cut the mustard": 2.0, "kiss of death": -1.5,
+          "hand to mouth": -2.0}
+
 # A lexicon is a bounded resource (the published one has about 7,500 entries).
 MAX_LEXICON_ROWS = 1_000_000
 
@@ -70,6 +76,13 @@ def sentiment_tokens(text: Column) -> Column:
     return F.transform(raw, strip)
 
 
+def _idiom(*words: Column) -> Column:
+    """Valence of the idiom that these words form, NULL if they form none."""
+    phrase = F.lower(F.concat_ws(" ", *words))
+    known = [F.when(phrase == idiom, F.lit(v)) for idiom, v in IDIOMS.items() if idiom.count(" ") == len(words) - 1]
+    return F.coalesce(*known)
+
+
 def _count_char(text: Column, ch: str) -> Column:
     t = F.coalesce(text, F.lit(""))
     return F.length(t) - F.length(F.replace(t, F.lit(ch), F.lit("")))
@@ -105,6 +118,8 @@ def score_sentiment(comments: DataFrame, lexicon: DataFrame, words: WordLists,
         "comment_id", "_toks", "_ep", "_qm",
         ((n_caps > 0) & (n_caps < F.size("_toks"))).alias("_capdiff"),
         (F.array_position(lowered, "but") - 1).alias("_but"),
+        # Few comments hold an idiom, so only their tokens are searched for one.
+        F.lower(F.array_join("_toks", " ")).rlike("|".join(IDIOMS)).alias("_idioms"),
     )
 
     def ctx(x, i):
@@ -113,18 +128,23 @@ def score_sentiment(comments: DataFrame, lexicon: DataFrame, words: WordLists,
         return F.struct(
             i.alias("pos"), x.alias("tok"),
             prev(1).alias("p1"), prev(2).alias("p2"), prev(3).alias("p3"),
-            F.get(F.col("_toks"), i + 1).alias("nx"))
+            F.get(F.col("_toks"), i + 1).alias("nx"), F.get(F.col("_toks"), i + 2).alias("nx2"))
 
-    hits = (feats.select("comment_id", "_capdiff", "_but",
+    hits = (feats.select("comment_id", "_capdiff", "_but", "_idioms",
                          F.inline(F.transform("_toks", ctx)))
             .withColumn("_lw", F.lower("tok")))
     # The lexicon is a resource, not data, but its size is checked before it
     # is broadcast; beyond the bound it is joined by token and adaptive
     # execution splits the partitions of very common tokens.
     small_lexicon = lexicon.count() <= MAX_LEXICON_ROWS
-    hits = hits.join(F.broadcast(lex) if small_lexicon else lex, "_lw")
-    hits = hits.where(~F.col("_lw").isin(boosters)
-                      & ~((F.col("_lw") == "kind") & (F.lower("nx") == "of")))
+    p2, p1, tok, nx, nx2 = (F.col(c) for c in ("p2", "p1", "tok", "nx", "nx2"))
+    idiom = F.when(F.col("_idioms"), F.coalesce(_idiom(p2, p1, tok), _idiom(p1, tok)))
+    begun = F.when(F.col("_idioms"), F.coalesce(_idiom(tok, nx), _idiom(tok, nx, nx2), _idiom(p1, tok, nx)))
+    hits = hits.withColumn("_idiom", idiom).where(begun.isNull())
+    hits = hits.join(F.broadcast(lex) if small_lexicon else lex, "_lw", "left")
+    valued = (F.col("_val").isNotNull() & ~F.col("_lw").isin(boosters)
+              & ~((F.col("_lw") == "kind") & (F.coalesce(F.lower("nx"), F.lit("")) == "of")))
+    hits = hits.where(F.col("_idiom").isNotNull() | valued).withColumn("_val", F.coalesce("_idiom", "_val"))
 
     capdiff = F.col("_capdiff")
     v = F.col("_v")

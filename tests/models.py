@@ -11,6 +11,8 @@ import re
 import string
 from decimal import ROUND_HALF_UP, Decimal
 
+from murmur.operators.sentiment import IDIOMS
+
 WS = re.compile("[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x85\\xa0\\u1680\\u2000-\\u200a"
                 "\\u2028\\u2029\\u202f\\u205f\\u3000]+")
 
@@ -39,14 +41,25 @@ def sentiment(text, lexicon, up, down, negators):
     def neg(w):
         return w.lower() in negators or "n't" in w.lower()
 
+    ends, inside = {}, set()
+    for i in range(len(low)):
+        for n in (2, 3):
+            phrase = " ".join(low[i:i + n])
+            if phrase in IDIOMS and i + n <= len(low):
+                ends[i + n - 1] = IDIOMS[phrase]
+                inside |= set(range(i, i + n - 1))
+
     total = Decimal(0)
     for i, t in enumerate(toks):
         lw = low[i]
-        if lw not in lexicon or lw in up or lw in down:
-            continue
-        if lw == "kind" and i + 1 < len(low) and low[i + 1] == "of":
+        if i in inside:
             continue
-        v = lexicon[lw]
+        if i not in ends:
+            if lw not in lexicon or lw in up or lw in down:
+                continue
+            if lw == "kind" and i + 1 < len(low) and low[i + 1] == "of":
+                continue
+        v = ends[i] if i in ends else lexicon[lw]
         if _upper(t) and capdiff:
             v = v + 0.733 if v > 0 else v - 0.733
         for k in (1, 2, 3):

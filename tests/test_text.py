@@ -24,7 +24,8 @@ def test_sentiment_hand_cases(spark):
     lex = spark.createDataFrame([("good", 1.9), ("bad", -2.5)], "token string, valence double")
     cases = {None: 0.0, "": 0.0, "robot!!!": 0.0, "good": 0.4404, "not good": -0.3412,
              "very good": 0.4927, "not very good": -0.3865, "GOOD robot": 0.5622,
-             "GOOD ROBOT": 0.4404, "good!": 0.4926, "bad??": -0.594, "good but bad": -0.5859}
+             "GOOD ROBOT": 0.4404, "good!": 0.4926, "bad??": -0.594, "good but bad": -0.5859,
+             "yeah right": -0.4588, "a bad ass robot": 0.3612, "not the bomb": -0.4973, "right": 0.0}
     texts = list(cases)
     got = {r.comment_id: r for r in score_sentiment(_texts(spark, texts), lex, WORDS).collect()}
     for i, t in enumerate(texts):
@@ -36,7 +37,7 @@ def test_sentiment_hand_cases(spark):
 
 VOCAB = ["good", "GOOD", "bad", "BAD", "great", "slow", "very", "VERY", "so", "slightly", "not",
          "never", "isn't", "but", "least", "at", "kind", "of", "robot", "ROBOT", "this", ":)",
-         "good!", "bad?", "a", "the", "very,", "x"]
+         "good!", "bad?", "a", "the", "very,", "x", "ass", "yeah", "RIGHT", "kiss", "death"]
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
