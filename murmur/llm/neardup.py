@@ -9,115 +9,63 @@ for about 5 in a million pairs of large sets at exactly the wanted similarity, a
 pair is not linked directly. So each document needs to be listed only under its rarest ones: a passage
 that thousands of documents quote sorts last and brings no pairs. And a long list is first compared
 with one document at its centre. Documents of such lists that are still in different components are
-then listed under the rarest of all their shingles, which leaves few pairs even where thousands of
-edited copies resemble each other without being linked.
+then listed under the rarest of all their shingles, which loses no link and leaves few pairs even where
+thousands of edited copies resemble each other without being linked.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from murmur.llm import flat
+from murmur.llm.across import map_wanted, pairs_across
 from murmur.llm.components import components
-from murmur.llm.presence import may_hold, presence
 
 WORDS, KEPT, FEWEST = 5, 64, 32
 PERCENT = 75
 
 
-def _shingle_sets(data: np.ndarray, texts: flat.Texts) -> tuple[list[np.ndarray]]:
-    """Sorted distinct 63-bit shingle hashes of each text."""
-    starts, ends, owner = flat.word_spans(texts, data, flat.NOT_SPACE)
-    words = flat.span_hashes(data, starts, ends)
-    count = np.bincount(owner, minlength=len(texts))
-    first = np.cumsum(count) - count
-    grams = flat.run_hashes(words, WORDS) >> np.uint64(1)
-    sets = []
-    for at, n in zip(first, count):
-        if n >= WORDS:
-            values = np.sort(grams[at:at + n - WORDS + 1])
-            sets.append(values[np.r_[True, values[1:] != values[:-1]]])
-        else:  # fewer words: the whole sequence is one shingle
-            sets.append(flat.run_hashes(words[at:at + n], int(n)) >> np.uint64(1) if n else words[:0])
-    return sets
-
-
-def _lists(values: list[np.ndarray]) -> pa.Array:
-    ends = np.r_[0, np.cumsum([len(v) for v in values])]
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*values, np.zeros(0, np.uint64)]).view(np.int64)))
+def _sketch(batches):
+    for part, texts in flat.slices(batches):
+        sets = flat.shingle_sets(texts, WORDS)
+        yield pa.RecordBatch.from_arrays(
+            [part.column("doc_id"), *flat.set_columns(sets), flat.list_column([s[:KEPT] for s in sets])],
+            names=["doc_id", "n_shingles", "sum", "xor", "sketch"])
 
 
-def _sketch(batches):
+def _full_sets(batches):
     for part, texts in flat.slices(batches):
-        sets = _shingle_sets(flat.LOWER[texts.data], texts)
-        total = np.array([flat.mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
-        other = np.array([np.bitwise_xor.reduce(flat.mix(~s)) for s in sets], np.uint64).view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(total), pa.array(other),
-             _lists([s[:KEPT] for s in sets])], names=["doc_id", "n_shingles", "sum", "xor", "sketch"])
+            [part.column("doc_id"), flat.list_column(flat.shingle_sets(texts, WORDS))], names=["id", "shingles"])
 
 
-def _full_sets(wanted: np.ndarray):
-    def run(batches):
-        for part, texts in flat.slices(batches):
-            ids = part.column("doc_id").to_numpy(zero_copy_only=False)
-            keep = np.flatnonzero(may_hold(wanted, ids))
-            if len(keep):
-                part = part.take(pa.array(keep))
-                texts = flat.Texts(part.column("text"))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), _lists(_shingle_sets(flat.LOWER[texts.data], texts))], names=["id", "shingles"])
-    return run
+def _alike(sketches: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Pairs (a, b) whose sketches share enough of the least values of their union."""
+    def of(name: str) -> DataFrame:
+        return sketches.select(F.col("doc_id").alias(name), F.col("sketch").alias(f"s_{name}"))
+
+    union = F.slice(F.array_sort(F.array_union("s_a", "s_b")), 1, KEPT)
+    common = F.size(F.array_intersect(union, F.array_intersect("s_a", "s_b")))
+    fewest = F.least(F.lit(FEWEST), F.floor(F.size(union) * PERCENT / 100))
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(common >= fewest).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs (a, b) whose full shingle sets reach the wanted similarity."""
     def of(name: str) -> DataFrame:
-        return sketches.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
-                               F.col("sketch").alias(f"s_{name}"))
+        return sketches.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"))
 
-    union = F.slice(F.array_sort(F.array_union("s_a", "s_b")), 1, KEPT)
-    common = F.size(F.array_intersect(union, F.array_intersect("s_a", "s_b")))
-    likely = (pairs.join(of("a"), "a").join(of("b"), "b")
-              .where((100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
-                     & (common >= F.least(F.lit(FEWEST), F.floor(F.size(union) * PERCENT / 100))))
-              .select("a", "b", "n_a", "n_b").checkpoint())
-    ids = likely.select(F.explode(F.array("a", "b")).alias("id"))
-    full = docs.mapInArrow(_full_sets(presence(ids, "id")), "id bigint, shingles array<bigint>")
-    sets = full.join(ids.distinct(), "id", "left_semi")
+    likely = pairs.join(of("a"), "a").join(of("b"), "b").where(
+        100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")).checkpoint()
+    ids = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = map_wanted(docs, ids, _full_sets, "id bigint, shingles array<bigint>").join(ids, "id", "left_semi")
     both = (likely.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
             .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return both.where(100 * shared >= PERCENT * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b").checkpoint()
 
 
-def _across(rest: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different components that may be linked; `rest` has id, part and n_shingles.
-
-    Linked sets of m and n shingles share at least PERCENT * (m + n) / (100 + PERCENT). With all
-    shingles in one order, rarest first, the first shared one therefore has as many from it on in
-    both sets. Shingles that one component holds alone cannot be shared and come before all others.
-    """
-    full = docs.mapInArrow(_full_sets(presence(rest, "id")), "id bigint, shingles array<bigint>")
-    full = full.join(rest, "id").checkpoint()
-    values = full.select("id", "part", F.explode("shingles").alias("value"))
-    often = (values.groupBy("value").agg(F.count("*").alias("count"), F.min("part").alias("low"), F.max("part").alias("high"))
-             .where("low != high").select("value", "count"))
-    # A set, as rows that repeat a doc_id bring their shingles again.
-    held = (values.join(often, "value").groupBy("id")
-            .agg(F.array_sort(F.collect_set(F.struct("count", "value"))).alias("held")).join(rest, "id"))
-    listed = held.select("id", "part", "n_shingles", F.size("held").alias("size"), F.posexplode("held").alias("at", "v")).select(
-        F.col("v")["value"].alias("value"), "id", "part", "n_shingles", (F.col("size") - F.col("at")).alias("onward"))
-    listed = listed.where(100 * F.col("onward") >= PERCENT * F.col("n_shingles")).checkpoint()
-    left, right = listed.alias("l"), listed.alias("r")
-    needed = PERCENT * (F.col("l.n_shingles") + F.col("r.n_shingles"))
-    pairs = left.join(right, (F.col("l.value") == F.col("r.value")) & (F.col("l.part") < F.col("r.part"))
-                      & ((100 + PERCENT) * F.least("l.onward", "r.onward") >= needed))
-    return pairs.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
-
-
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of `docs` (bigint `doc_id`, `text`).
 
@@ -149,7 +97,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     centre = lists.groupBy("value").agg(F.max(F.struct("weight", -F.col("doc_id"))).alias("m")).select(
         "value", (-F.col("m")["col2"]).alias("a"))
     pairs = lists.join(centre, "value").where("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct()
-    links = _confirmed(pairs, heads, docs)
+    links = _confirmed(_alike(heads, pairs), heads, docs)
     near = components(links)
 
     placed = lists.join(near, lists["doc_id"] == near["id"], "left").select(
@@ -157,7 +105,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     mixed = placed.groupBy("value").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
     rest = (placed.join(mixed.select("value"), "value", "left_semi").select(F.col("doc_id").alias("id"), "part").distinct()
             .join(heads.select(F.col("doc_id").alias("id"), "n_shingles"), "id").checkpoint())
-    found = components(links.unionAll(_confirmed(_across(rest, docs), heads, docs)))
+    found = components(links.unionAll(_confirmed(pairs_across(rest, docs, WORDS, PERCENT), heads, docs)))
 
     named = classes.join(found, classes["head"] == found["id"], "left").select(
         *same, F.coalesce("component", "head").alias("component_id"))
