@@ -69,8 +69,12 @@ def encode_all(code, widths: np.ndarray, texts: flat.Texts) -> list[np.ndarray]:
     head, size = starts[first], (ends - starts)[first]
     count, pool, held = np.zeros(len(first), np.int64), [], 0
     offset = np.zeros(len(first), np.int64)
-    spaced = np.flatnonzero(data[head] == 32)
-    # Chunks that open with a space keep their tokens when they stand one after another.
+    # Chunks that open with a space keep their tokens when they stand one after another. White space around a
+    # text could merge with its neighbour's, so the first and last chunk of each text stand alone.
+    joins = data[head] == 32
+    opens = np.searchsorted(starts, texts.starts[texts.ends > texts.starts])
+    joins[which[np.r_[opens, opens[1:] - 1, len(starts) - 1]]] = False
+    spaced = np.flatnonzero(joins)
     at = np.cumsum(size[spaced])
     take = np.arange(at[-1] if len(at) else 0) + np.repeat(head[spaced] - (at - size[spaced]), size[spaced])
     ids = code.encode_to_numpy(data[take].tobytes().decode(), disallowed_special=()) if len(take) else np.zeros(0, np.uint32)
@@ -79,7 +83,7 @@ def encode_all(code, widths: np.ndarray, texts: flat.Texts) -> list[np.ndarray]:
     offset[spaced] = stops - count[spaced]
     pool.append(ids)
     held = len(ids)
-    for k in np.flatnonzero(data[head] != 32).tolist():
+    for k in np.flatnonzero(~joins).tolist():
         ids = code.encode_to_numpy(data[head[k]:head[k] + size[k]].tobytes().decode(), disallowed_special=())
         count[k], offset[k] = len(ids), held
         pool.append(ids)
