@@ -128,3 +128,19 @@ def commenter_retention(comments: DataFrame) -> DataFrame:
     return groups.join(seen.drop("newest"), ["first_week", "week"], "left").select(
         "first_week", (F.date_diff("week", "first_week") / 7).cast("int").alias("weeks_later"), "commenters",
         written.alias("active"), (written / F.col("commenters")).alias("share"))
+
+
+def shared_audiences(comments: DataFrame) -> DataFrame:
+    """Pairs of videos with common commenters: both audiences, the common part and its share of the two together.
+
+    An author brings a pair for every two videos under which they wrote, so even one who wrote everywhere
+    brings no more rows than the result has.
+    """
+    audience = comments.where(F.col("author").isNotNull() & F.col("video_id").isNotNull()).select("author", "video_id").distinct()
+    sizes = audience.groupBy("video_id").agg(F.count("*").alias("n"))
+    left = audience.select("author", F.col("video_id").alias("video_a"))
+    right = audience.select("author", F.col("video_id").alias("video_b"))
+    pairs = (left.join(right, "author").where("video_a < video_b").groupBy("video_a", "video_b").agg(F.count("*").alias("shared"))
+             .join(sizes.toDF("video_a", "authors_a"), "video_a").join(sizes.toDF("video_b", "authors_b"), "video_b"))
+    return pairs.select("video_a", "video_b", "authors_a", "authors_b", "shared",
+                        (F.col("shared") / (F.col("authors_a") + F.col("authors_b") - F.col("shared"))).alias("overlap"))

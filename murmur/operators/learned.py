@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from murmur.functions.text import WHITESPACE_CLASS
 from murmur.operators.ingest import fits_broadcast
 from murmur.session import checkpoint_root
 
@@ -77,3 +78,28 @@ def learned_sentiment(comments: DataFrame, gold: DataFrame) -> DataFrame:
     others = F.aggregate("all", F.lit(0.0), lambda total, c: total + F.exp(c["score"] - F.col("best.score")))
     return best.select("comment_id", F.col("best.label").alias("predicted_label"), (1 / others).alias("confidence"),
                        F.col("gold_label").isNotNull().alias("hand_labelled"))
+
+
+def lexicon_review(comments: DataFrame, gold: DataFrame, lexicon: DataFrame, role_words: list[str]) -> DataFrame:
+    """Words whose use in hand-labelled comments speaks for a place in the lexicon or against their valence.
+
+    evidence is the log odds ratio of a word in positive and negative comments, with half a comment added to
+    each count. advice needs evidence beyond 1.96 standard errors: `add` a word that the lexicon lacks,
+    `correct` one whose valence has the other sign. `role_words` (negators, boosters) are left out.
+    """
+    known = lexicon.groupBy(F.lower("token").alias("word")).agg(F.min_by("valence", "token").alias("valence"))
+    judged = comments.join(gold.where(F.col("gold_label").isin("positive", "negative")), "comment_id").select(
+        "comment_id", (F.col("gold_label") == "positive").alias("good"), F.lower("cleaned_text").alias("text"))
+    good, bad = judged.agg(F.count_if("good"), F.count_if(~F.col("good"))).first()
+    pieces = judged.select("comment_id", "good", F.explode(F.split("text", WHITESPACE_CLASS + "+")).alias("piece"))
+    bare = F.regexp_replace("piece", r"^\p{Punct}+|\p{Punct}+$", "")
+    words = (pieces.join(known.select(F.col("word").alias("piece"), F.lit(True).alias("listed")), "piece", "left")
+             .select("comment_id", "good", F.when(F.col("listed"), F.col("piece")).otherwise(bare).alias("word")).distinct()
+             .where((F.col("word") != "") & ~F.col("word").isin(role_words)))
+    counts = words.groupBy("word").agg(F.count_if("good").alias("positive"), F.count_if(~F.col("good")).alias("negative"))
+    a, c = F.col("positive") + 0.5, F.col("negative") + 0.5
+    b, d = good - F.col("positive") + 0.5, bad - F.col("negative") + 0.5
+    evidence = F.col("evidence")
+    sure = F.abs(evidence) > 1.96 * F.sqrt(1 / a + 1 / b + 1 / c + 1 / d)
+    return (counts.withColumn("evidence", F.round(F.ln(a / b) - F.ln(c / d), 9)).join(known, "word", "left")
+            .withColumn("advice", F.when(sure & F.col("valence").isNull(), "add").when(sure & (F.col("valence") * evidence < 0), "correct")))

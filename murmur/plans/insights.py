@@ -33,6 +33,11 @@ def commenter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.commenter_retention(read_table(spark, data_dir, "comments"))
 
 
+def shared_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which videos draw the same commenters."""
+    return N.shared_audiences(read_table(spark, data_dir, "comments"))
+
+
 # Reference SQL (DuckDB) for the jobs above.
 
 _SCORED = """(SELECT *, CAST(published_at AT TIME ZONE 'UTC' AS DATE) AS day FROM comments
@@ -91,3 +96,12 @@ SELECT first_week, CAST(later AS INTEGER) AS weeks_later, commenters, coalesce(a
        coalesce(active, 0) / commenters AS share
 FROM w LEFT JOIN n USING (first_week, later)
 """
+
+SHARED_AUDIENCES_SQL = """
+WITH a AS (SELECT DISTINCT author, video_id FROM comments WHERE author IS NOT NULL),
+     n AS (SELECT video_id, count(*) AS n FROM a GROUP BY ALL),
+     p AS (SELECT x.video_id AS video_a, y.video_id AS video_b, count(*) AS shared
+           FROM a x JOIN a y ON x.author = y.author AND x.video_id < y.video_id GROUP BY ALL)
+SELECT video_a, video_b, na.n AS authors_a, nb.n AS authors_b, shared, shared / (na.n + nb.n - shared) AS overlap
+FROM p JOIN n na ON na.video_id = video_a JOIN n nb ON nb.video_id = video_b
+"""

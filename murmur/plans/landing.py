@@ -167,15 +167,15 @@ def pending_comments(spark, data_dir, video_id: str | None = None) -> DataFrame:
 
 # Reference SQL (DuckDB) for the jobs above.
 
-_WS = (r"[\t\n\x0b\f\r\x1c-\x1f \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
+WHITE_SPACE = (r"[\t\n\x0b\f\r\x1c-\x1f \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
        r"\x{202f}\x{205f}\x{3000}]+")
 
 
-_STRIP = f"regexp_replace(label, '^{_WS}|{_WS}$', '', 'g')"
+_STRIP = f"regexp_replace(label, '^{WHITE_SPACE}|{WHITE_SPACE}$', '', 'g')"
 
 
 def _clean(col: str) -> str:
-    return f"trim(regexp_replace(coalesce({col}, ''), '{_WS}', ' ', 'g'), ' ')"
+    return f"trim(regexp_replace(coalesce({col}, ''), '{WHITE_SPACE}', ' ', 'g'), ' ')"
 
 
 def iso_timestamp_sql(col: str) -> str:

@@ -110,3 +110,18 @@ def test_lost_records_are_found_until_they_are_sent(spark):
     assert {(r.comment_id, r.reason, r.messages, r.item_pos) for r in lost.collect()} == {("lost", "missing", 0, 3), ("torn", "unusable", 2, 2)}
     again = topic(M.encode_comment_messages(lost.drop("reason", "messages")))
     assert M.lost_records(records, first.unionByName(again)).count() == 0
+
+
+def test_review_advises_only_on_clear_words(spark):
+    rows = [(f"p{i}", "Shiny, robot", "positive") for i in range(20)] + [(f"n{i}", "robot bad not", "negative") for i in range(20)]
+    comments = spark.createDataFrame(rows, "comment_id string, cleaned_text string, gold_label string")
+    lexicon = spark.createDataFrame([("bad", 1.0), ("robot", 0.5)], "token string, valence double")
+    found = {r.word: (r.positive, r.negative, r.valence, r.advice)
+             for r in learned.lexicon_review(comments.drop("gold_label"), comments.drop("cleaned_text"), lexicon, ["not"]).collect()}
+    assert found == {"shiny": (20, 0, None, "add"), "bad": (0, 20, 1.0, "correct"), "robot": (20, 20, 0.5, None)}
+
+
+def test_audiences_count_an_author_once(spark):
+    rows = [("v", "x", 1, 0.1)] * 7 + [("w", "x", 1, 0.1)] * 2 + [("w", "x", 2, 0.1)] * 7  # authors repeat after seven rows
+    (r,) = N.shared_audiences(table(spark, rows)).collect()
+    assert (r.video_a, r.video_b, r.authors_a, r.authors_b, r.shared, r.overlap) == ("v", "w", 7, 7, 7, 1.0)
