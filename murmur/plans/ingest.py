@@ -100,7 +100,7 @@ def _touched_merge(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
         months = pending_months.union(matched.select("m"))
     # Partitions are bounded by the table's time span, not by its size.
     touched = sorted(r.m for r in months.distinct().collect() if r.m is not None)
-    part = table.where(store.period().isin(touched))
+    part = store.read(touched)
     return -1 if version is None else version, touched, I.upsert_comments(part, batch, run_ts, broadcast_batch=small, order=order)
 
 

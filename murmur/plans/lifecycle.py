@@ -42,7 +42,7 @@ def remove_from_store(store: TableStore, removed: DataFrame) -> int:
     """
     version = store.version()
     periods = sorted(r.p for r in removed.select(store.period().alias("p")).distinct().collect())
-    part = store.read().where(store.period().isin(periods))
+    part = store.read(periods)
     return store.write_months(part.join(removed.select("comment_id"), "comment_id", "left_anti"), periods, after=version)
 
 

@@ -122,8 +122,8 @@ class TableStore:
 
     # Reading.
 
-    def read(self) -> DataFrame:
-        """The current version (an empty table if nothing was committed)."""
+    def read(self, periods: list[str] | None = None) -> DataFrame:
+        """The current version (an empty table if nothing was committed), or only some partitions of it."""
         m = self.manifest()
         if m is None:
             return self.spark.createDataFrame([], self.schema)
@@ -131,23 +131,20 @@ class TableStore:
         if self.schema is not None:
             reader = reader.schema(self.schema)
         if "path" in m:
-            return reader.parquet(m["path"])
-        by_root: dict[str, list[str]] = {}
-        for month, roots in sorted(m["parts"].items()):
-            for root in roots:
-                by_root.setdefault(root, []).append(f"{root}/{MONTH}={month}")
+            rows = reader.parquet(m["path"])
+            return rows if periods is None else rows.where(self.period().isin(periods))
+        parts = m["parts"] if periods is None else {p: m["parts"].get(p, []) for p in periods}
         frames = []
         if "base" in m:
-            replaced = F.coalesce(self.period().isin(m["replaced"]), F.lit(False))
-            frames.append(reader.parquet(m["base"]).where(~replaced))
-        frames += [self.spark.read.schema(self._with_month()).option("basePath", root)
-                  .parquet(*paths).drop(MONTH) for root, paths in sorted(by_root.items())]
+            held = ~F.coalesce(self.period().isin(m["replaced"]), F.lit(False))
+            frames.append(reader.parquet(m["base"]).where(held if periods is None else held & self.period().isin(periods)))
+        # Folders of partitions are read as they are: the partition value follows from the rows.
+        paths = [f"{root}/{MONTH}={period}" for period, roots in sorted(parts.items()) for root in roots]
+        if paths:
+            frames.append(reader.parquet(*paths))
         if not frames:
             return self.spark.createDataFrame([], self.schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
 
     def period(self, c: str = "published_at") -> Column:
         """This store's partition value of a row."""
@@ -157,10 +154,6 @@ class TableStore:
         m = self.manifest()
         return sorted(m["parts"]) if m and "parts" in m else []
 
-    def _with_month(self):
-        from pyspark.sql import types as T
-        return T.StructType(list(self.schema.fields) + [T.StructField(MONTH, T.StringType())])
-
     # Writing.
 
     def commit_path(self, data_path: str, tag: str | None = None) -> int:
@@ -224,4 +217,4 @@ class TableStore:
         many = sorted(month for month, roots in m.get("parts", {}).items() if len(roots) > most)
         if not many:
             return None
-        return self.write_months(self.read().where(self.period().isin(many)), many, after=version)
+        return self.write_months(self.read(many), many, after=version)
