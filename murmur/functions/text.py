@@ -12,6 +12,10 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
+_NOT_WHITESPACE = "[^" + WHITESPACE_CLASS[1:]
+# A piece between white space that holds '://'.
+LINK = f"(?<!{_NOT_WHITESPACE}){_NOT_WHITESPACE}*?://{_NOT_WHITESPACE}*"
+
 # ISO-8601 date-time: 'T' or space between date and time, optional fraction,
 # optional 'Z' or +hh:mm / -hh:mm offset (no offset means UTC).
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
@@ -46,6 +50,12 @@ def word_count(c) -> Column:
         F.size(F.split(stripped, WHITESPACE_CLASS + "+")))
 
 
+def distinct_words(c) -> Column:
+    """Distinct runs of letters, marks and digits, lower-cased; links have none. Null for a null text."""
+    bare = F.lower(F.regexp_replace(_col(c), LINK, " "))
+    return F.array_distinct(F.regexp_extract_all(bare, F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0))
+
+
 def iso_timestamp(c) -> Column:
     """Parse ISO-8601 text to a UTC timestamp; NULL when it is not one.
 

@@ -152,6 +152,11 @@ def filter_options(analyzed: DataFrame) -> DataFrame:
     return ranked.select("kind", "position", "value").unionByName(leads)
 
 
+def _usable(phrase: Column, report_fillers: list[str]) -> Column:
+    return ((word_count(phrase) >= 2) & (F.length(phrase) >= 5)
+            & ~F.lower(strip_ws(phrase)).isin(sorted(set(report_fillers))))
+
+
 def explode_phrases(analyzed: DataFrame, report_fillers: list[str],
                     carried: tuple[str, ...] = ()) -> DataFrame:
     """One row per usable stored phrase: 2+ words, 5+ characters, not a report filler.
@@ -159,13 +164,16 @@ def explode_phrases(analyzed: DataFrame, report_fillers: list[str],
     The phrase is output as stored; the filler test uses its lower-cased,
     trimmed form. Columns named in `carried` come along.
     """
-    fillers = sorted(set(report_fillers))
     rows = (analyzed.select("comment_id", "video_id", "category", "sentiment_label", *carried,
                             F.explode("phrases").alias("phrase"))
             .where(F.col("phrase").isNotNull()))
-    usable = ((word_count("phrase") >= 2) & (F.length("phrase") >= 5)
-              & ~F.lower(strip_ws("phrase")).isin(fillers))
-    return rows.where(usable)
+    return rows.where(_usable(F.col("phrase"), report_fillers))
+
+
+def distinct_phrases(report_fillers: list[str]) -> Column:
+    """The usable phrases of a comment, lower-cased and trimmed, each once. Null for null lists."""
+    usable = F.filter("phrases", lambda p: p.isNotNull() & _usable(p, report_fillers))
+    return F.array_distinct(F.transform(usable, lambda p: F.lower(strip_ws(p))))
 
 
 def phrases_by_sentiment(phrase_rows: DataFrame) -> DataFrame:
