@@ -1,12 +1,16 @@
-"""Repeated passages across documents, from ordered suffixes of the text around shared anchors.
-
-A passage of `depth` bytes that occurs twice has the same least hash of its short byte runs at both
-places. These anchors are grouped in Spark, and only text around anchors that several documents
-share travels on: all of it that leads back to the same first document meets in one task. There the
-suffixes are ranked by prefix doubling down to `depth` bytes. Suffixes of equal rank form the
-common-prefix intervals of the suffix array; each interval's occurrences after its first document
-are repeats. An interval whose occurrences all extend to the left alike continues the repeat of the
-interval before, so runs of intervals join into whole passages.
+"""Repeated passages across documents, from common-prefix intervals of suffix arrays.
+
+Passages of `depth` bytes that occur twice hold the same runs of `run` bytes, so they choose the same
+anchor: the run that is rarest in the corpus by the count of its hash slot, then by hash. Passages
+meet by anchor. A passage that very many documents share has common anchors only inside it, where all of
+them read alike; near its ends they choose anchors of their own. Equal passages are therefore merged
+first, within each slice of texts before the shuffle, and a much-quoted one reaches its anchor
+once per slice, not once per document.
+
+Where the passages of one anchor differ, one of each kind enters an enhanced suffix array: suffixes in
+order with the length that neighbours have in common. A stack scan builds the tree of common-prefix
+intervals from it. An interval whose occurrences continue to the left in different ways is a maximal
+repeat; its occurrences after the first document are removed.
 """
 
 from __future__ import annotations
@@ -15,142 +19,226 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
 from murmur.llm import flat
 
 DEPTH, RUN = 50, 16
+SLOTS = 1 << 16
 BUNDLE_BYTES = 1 << 20
+SEPARATOR = 0
+
+
+def _run_hashes(texts: flat.Texts, run: int) -> np.ndarray:
+    at = np.arange(max(0, len(texts.data) - run + 1))
+    return flat.span_hashes(texts.data, at, at + run)
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
+
+
+def _count_slots(run: int):
+    def count(batches):
+        often = np.zeros(SLOTS, np.int64)
+        for _, texts in flat.slices(batches):
+            often += np.bincount(_slots(_run_hashes(texts, run)), minlength=SLOTS)
+        held = np.flatnonzero(often)
+        yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(often[held])], names=["slot", "n"])
+    return count
 
 
-def _anchors(depth: int, run: int):
-    """Rows (anchor, doc_id, start): the windows from start on share their least run hash.
+def commonness(docs: DataFrame, run: int) -> np.ndarray:
+    """How often each hash slot occurs among the runs of all texts: 0 up to twice the mean, then one more per doubling."""
+    # At most one row for each slot.
+    found = docs.select("text").mapInArrow(_count_slots(run), "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(SLOTS)
+    often[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return np.clip(np.log2(np.maximum(often / max(often.mean(), 1e-9), 1)), 0, 15).astype(np.uint64)
 
-    Hashes keep 48 bits; the rare strangers that meet by it are told apart when they are ranked.
+
+def _anchors(depth: int, run: int, common: np.ndarray):
+    """Rows (anchor, digest, doc_id, place): neighbouring windows that share their anchor, and a digest of their text.
+
+    `place` is the first window's start times the most windows of a row, plus their number less one. Rows
+    whose text a lesser document of the same slice holds too are settled: they have no digest, and any anchor.
+    Anchors keep 48 bits; the rare strangers that meet by one are told apart by their suffixes.
     """
+    most = depth - run + 1
+
     def find(batches):
         for part, texts in flat.slices(batches):
             n = len(texts.data)
             if n < depth:
                 continue
-            at = np.arange(n - run + 1)
-            least = flat.sliding_min(flat.span_hashes(texts.data, at, at + run), depth - run + 1)
+            hashes = _run_hashes(texts, run)
+            least = flat.sliding_min(common[_slots(hashes)] << np.uint64(60) | hashes >> np.uint64(4), most)
             # Windows inside one text; between two texts there is always a gap.
             long = texts.ends - texts.starts >= depth
             edge = np.zeros(n + 1, np.int8)
             edge[texts.starts[long]] += 1
             edge[texts.ends[long] - depth + 1] -= 1
             inside = np.cumsum(edge)[:len(least)] > 0
-            change = np.r_[True, least[1:] != least[:-1]]
-            first = inside & (change | ~np.r_[False, inside[:-1]])
+            change = np.r_[True, least[1:] != least[:-1]] | ~np.r_[False, inside[:-1]]
             # Equal hashes close by make a longer run; a row covers as many windows as hold one of them.
             place = np.arange(len(least))
-            since = place - np.maximum.accumulate(np.where(first, place, 0))
-            start = np.flatnonzero(inside & (since % (depth - run + 1) == 0))
+            since = place - np.maximum.accumulate(np.where(change, place, 0))
+            head = change | (since % most == 0)
+            start = np.flatnonzero(inside & head)
+            if not len(start):
+                continue
+            stops = np.flatnonzero(np.r_[head | ~inside, True])
+            windows = stops[np.searchsorted(stops, start, side="right")] - start
             owner = texts.owner(start)
+            doc = part.column("doc_id").to_numpy()[owner].astype(np.int64)
+            anchor = least[start] >> np.uint64(16)
+            digest = flat.span_hashes(texts.data, start, start + windows - 1 + depth) >> np.uint64(8)
+            kind = np.unique(flat.mix(anchor) ^ digest, return_inverse=True)[1]
+            order = np.lexsort((doc, kind))
+            first = np.r_[True, kind[order][1:] != kind[order][:-1]]
+            settled = doc > doc[order][first][kind]
+            inner = start - texts.starts[owner]
+            spread = flat.mix(doc.view(np.uint64) * np.uint64(depth) ^ inner.astype(np.uint64)) >> np.uint64(1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array((least[start] >> np.uint64(16)).view(np.int64)), part.column("doc_id").take(pa.array(owner)),
-                 pa.array(start - texts.starts[owner], pa.int32())], names=["anchor", "doc_id", "start"])
+                [pa.array(np.where(settled, -1 - spread.view(np.int64), anchor.view(np.int64))),
+                 pa.array(digest.view(np.int64), mask=settled), pa.array(doc), pa.array(inner * most + windows - 1)],
+                names=["anchor", "digest", "doc_id", "place"])
     return find
 
 
-def _cut(depth: int, run: int):
-    """Rows (first_doc, doc_id, start, passage): text around a document's shared anchors.
-
-    An anchor's least hash lies in all of its windows, so the last of them starts at most
-    depth - run after the first.
-    """
+def _cut(depth: int, most: int):
+    """Rows (anchor, doc_id, start, passage): the text of each marked place."""
     def cut(batches):
-        for batch in batches:
-            for k in range(batch.num_rows):
-                if not batch.column("marks")[k].is_valid:
-                    continue
-                marks = batch.column("marks")[k].values
-                key, start = (marks.field(i).to_numpy() for i in range(2))
-                order = np.lexsort((start, key))
-                key, start, end = key[order], start[order], start[order] + 2 * depth - run
-                new = np.r_[True, (key[1:] != key[:-1]) | (start[1:] > end[:-1])]
-                heads = np.flatnonzero(new)
-                tails = np.r_[heads[1:], len(key)] - 1
-                text = batch.column("text")[k].as_buffer().to_pybytes()
-                doc = batch.column("doc_id")[k].as_py()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[heads]), pa.array([doc] * len(heads), pa.int64()), pa.array(start[heads], pa.int32()),
-                     pa.array([text[a:b] for a, b in zip(start[heads], end[tails])], pa.binary())],
-                    names=["first_doc", "doc_id", "start", "passage"])
+        for part, texts in flat.slices(batches):
+            marks = part.column("marks")
+            count = pc.fill_null(pc.list_value_length(marks), 0).to_numpy()
+            if not count.any():
+                continue
+            anchor, place = (marks.flatten().field(i) for i in range(2))
+            owner, place = np.repeat(np.arange(len(texts)), count), place.to_numpy()
+            start, size = place // most, place % most + depth
+            at = np.cumsum(size) - size
+            body = texts.data[np.repeat(texts.starts[owner] + start - at, size) + np.arange(size.sum())]
+            passages = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(np.r_[at, size.sum()].astype(np.int32)), pa.py_buffer(body)])
+            yield pa.RecordBatch.from_arrays(
+                [anchor, part.column("doc_id").take(pa.array(owner)), pa.array(start, pa.int32()), passages],
+                names=["anchor", "doc_id", "start", "passage"])
     return cut
 
 
-def suffix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
-    """Rank of every suffix by its first `depth` bytes, for the starts that have as many."""
-    # Seven bytes fit one number, so ranking starts there.
-    known = min(7, depth)
-    ranks = np.zeros(max(len(data) - known + 1, 0), np.int64)
-    for k in range(known):
-        ranks = ranks << 8 | data[k:k + len(ranks)]
-    ranks = np.unique(ranks, return_inverse=True)[1]
-    while known < depth:
-        step = min(known, depth - known)
-        pairs = ranks[:len(ranks) - step] << 32 | ranks[step:]
-        ranks, known = np.unique(pairs, return_inverse=True)[1], known + step
-    return ranks
-
-
-def repeated(passages: list[bytes], docs: np.ndarray, depth: int) -> list[tuple[int, int, int]]:
-    """(passage number, start, end) of text that a passage of a lesser document holds as well."""
-    found = []
-    # Equal passages of later documents are repeats in full; one of each kind is ranked.
-    least: dict[bytes, int] = {}
-    for k in np.argsort(docs, kind="stable").tolist():
-        first = least.setdefault(passages[k], k)
-        if docs[first] < docs[k]:
-            found.append((k, 0, len(passages[k])))
-    alone = [k for k, p in enumerate(passages) if docs[least[p]] == docs[k]]
-    data = np.frombuffer(b"".join(passages[k] for k in alone), np.uint8)
-    size = np.array([len(passages[k]) for k in alone])
-    if len(data) < depth:
-        return found
-    ranks = suffix_ranks(data, depth)
-    owner = np.repeat(np.arange(len(alone)), size)
-    begin = np.cumsum(size) - size
-    starts = np.flatnonzero(np.arange(len(data)) <= (begin + size - depth)[owner])
-    order = starts[np.argsort(ranks[starts], kind="stable")]
-    doc = docs[alone][owner[order]]
-    bounds = np.flatnonzero(np.r_[True, ranks[order][1:] != ranks[order][:-1]])
-    first = np.repeat(np.minimum.reduceat(doc, bounds), np.diff(np.r_[bounds, len(order)]))
-    hits = np.sort(order[doc > first])
-    if len(hits):
-        new = np.r_[True, (hits[1:] > hits[:-1] + depth) | (owner[hits[1:]] != owner[hits[:-1]])]
-        heads = np.flatnonzero(new)
-        for a, b in zip(hits[heads], hits[np.r_[heads[1:], len(hits)] - 1]):
-            found.append((alone[owner[a]], int(a - begin[owner[a]]), int(b - begin[owner[a]] + depth)))
+class SuffixArray:
+    """Suffixes of passages that are joined with separators, ranked by prefix doubling beyond the longest passage."""
+
+    def __init__(self, symbols: np.ndarray, longest: int):
+        # Seven symbols of nine bits fit one number, so ranking starts there.
+        self.symbols, known, n = np.r_[symbols, np.zeros(7, np.int64)], 7, len(symbols)
+        ranks = np.zeros(n, np.int64)
+        for k in range(known):
+            ranks = ranks << 9 | self.symbols[k:k + n]
+        ranks = np.unique(ranks, return_inverse=True)[1] + 1
+        self.levels = [(known, ranks)]
+        while known <= longest:
+            after = np.r_[ranks[known:], np.zeros(min(known, n), np.int64)]
+            ranks, known = np.unique(ranks << 32 | after, return_inverse=True)[1] + 1, known * 2
+            self.levels.append((known, ranks))
+
+    def common(self, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """Length of the common prefix of suffixes a and b, `most` where it is longer."""
+        last, length = len(self.symbols) - 1, np.zeros(len(a), np.int64)
+        for known, ranks in self.levels[::-1]:
+            x, y = np.minimum(a + length, len(ranks) - 1), np.minimum(b + length, len(ranks) - 1)
+            length += known * ((length < most) & (ranks[x] == ranks[y]))
+        for _ in range(6):
+            length += self.symbols[np.minimum(a + length, last)] == self.symbols[np.minimum(b + length, last)]
+        return np.minimum(length, most)
+
+
+def scan_intervals(common: list[int], docs: list[int], left: list[int]) -> list[tuple[int, int]]:
+    """(occurrence, length) of the longest maximal repeat in which each occurrence follows a lesser document.
+
+    Occurrences come in suffix order; common[k] is the prefix length that k shares with k - 1, and 0
+    starts a new tree. `left` is the symbol before each occurrence. Intervals close from the longest
+    prefix to the shortest. One whose occurrences all have the same symbol before them is part of a
+    longer repeat, which starts there and reports them.
+    """
+    found, stack = [], []
+    for k, doc in enumerate(docs):
+        bound = common[k + 1] if k + 1 < len(docs) else 0
+        # Least document, shared symbol to the left (None: several), occurrences that no longer repeat reported.
+        least, before, open_ = doc, left[k], [k]
+        while stack and stack[-1][0] >= bound:
+            length, other, symbol, waiting = stack.pop()
+            least, before = min(least, other), before if before == symbol else None
+            waiting += open_
+            if length == bound:
+                open_ = waiting
+                break
+            if before is None:
+                found += [(i, length) for i in waiting if docs[i] > least]
+            open_ = [i for i in waiting if docs[i] == least]
+        if bound:
+            stack.append((bound, least, before, open_))
     return found
 
 
-def _rank_bundles(depth: int):
-    def run(batches):
-        docs, starts, passages, keys, held = [], [], [], [], 0
+def repeated(passages: pa.Array, docs: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Passage number, start and end of text that a passage of a lesser document holds as well."""
+    size = pc.binary_length(passages).to_numpy().astype(np.int64)
+    offsets = np.frombuffer(passages.buffers()[1], np.int32)[passages.offset:]
+    body = np.frombuffer(passages.buffers()[2], np.uint8)[offsets[0]:offsets[len(passages)]]
+    begin = np.cumsum(size + 1) - size - 1
+    symbols = np.full(size.sum() + len(size), SEPARATOR, np.int64)
+    symbols[np.arange(len(body)) + np.repeat(np.arange(len(size)), size)] = body.astype(np.int64) + 1
+    array = SuffixArray(symbols, int(size.max()))
+    owner = np.repeat(np.arange(len(size)), size + 1)
+    rest = (begin + size)[owner] - np.arange(len(symbols))
+    at = np.flatnonzero(rest >= depth)
+    at = at[np.argsort(array.levels[-1][1][at], kind="stable")]
+    common = np.r_[0, array.common(at[:-1], at[1:], np.minimum(rest[at[:-1]], rest[at[1:]]))]
+    common[common < depth] = 0
+    # A passage's first suffix continues to the left like no other.
+    left = np.where(at == begin[owner[at]], -1 - at, symbols[at - 1])
+    # Trees of one document, or with one symbol before all occurrences, hold nothing to report.
+    tree = np.flatnonzero(common == 0)
+    doc = docs[owner[at]]
+    varied = [np.minimum.reduceat(v, tree) < np.maximum.reduceat(v, tree) for v in (doc, left)]
+    keep = np.repeat(varied[0] & varied[1], np.diff(np.r_[tree, len(at)]))
+    at = at[keep]
+    found = np.array(scan_intervals(common[keep].tolist(), doc[keep].tolist(), left[keep].tolist()), np.int64).reshape(-1, 2)
+    start = at[found[:, 0]]
+    number = owner[start]
+    return number, start - begin[number], start - begin[number] + found[:, 1]
 
-        def emit(n: int):
-            ids = np.array(docs[:n])
-            spans = repeated(passages[:n], ids, depth)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([docs[k] for k, _, _ in spans], pa.int64()), pa.array([starts[k] + a for k, a, _ in spans], pa.int32()),
-                 pa.array([starts[k] + b for k, _, b in spans], pa.int32())], names=["doc_id", "start", "end"])
 
+def _rank_bundles(depth: int):
+    """Spans of repeats among the passages of each anchor; a bundle holds whole groups of many anchors."""
+    def spans(table: pa.Table) -> pa.RecordBatch:
+        passages = table["passage"].combine_chunks()
+        docs, starts = table["doc_id"].to_numpy(), table["start"].to_numpy()
+        number, start, end = repeated(passages.chunk(0) if isinstance(passages, pa.ChunkedArray) else passages, docs, depth)
+        return pa.RecordBatch.from_arrays([pa.array(docs[number]), pa.array(starts[number] + start, pa.int32()),
+                                           pa.array(starts[number] + end, pa.int32())], names=["doc_id", "start", "end"])
+
+    def run(batches):
+        held, size, wanted = [], 0, BUNDLE_BYTES
         for batch in batches:
-            for key, doc, start, passage in zip(*(c.to_pylist() for c in batch.columns)):
-                # Whole groups only: a bundle ends where the first document changes.
-                if held >= BUNDLE_BYTES and key != keys[-1]:
-                    yield emit(len(docs))
-                    docs, starts, passages, keys, held = [], [], [], [], 0
-                docs.append(doc)
-                starts.append(start)
-                passages.append(passage)
-                keys.append(key)
-                held += len(passage)
-        if docs:
-            yield emit(len(docs))
+            if not batch.num_rows:
+                continue
+            held.append(batch)
+            size += batch.nbytes
+            if size < wanted:
+                continue
+            table = pa.Table.from_batches(held)
+            key = table["anchor"].to_numpy()
+            cut = int(np.searchsorted(key, key[-1]))
+            if cut:
+                yield spans(table.slice(0, cut))
+                held = table.slice(cut).combine_chunks().to_batches()
+                size, wanted = sum(b.nbytes for b in held), BUNDLE_BYTES
+            wanted = max(wanted, 2 * size)
+        if held:
+            yield spans(pa.Table.from_batches(held))
     return run
 
 
@@ -161,45 +249,47 @@ def find_repeats(docs: DataFrame, depth: int = DEPTH, run: int = RUN) -> DataFra
     Null, empty and shorter texts have none; rows with a null doc_id are left out, and rows that
     repeat a doc_id are expected to be copies. Other columns are not read.
     """
-    docs = docs.select("doc_id", "text")
-    anchors = docs.where("doc_id IS NOT NULL").mapInArrow(_anchors(depth, run), "anchor bigint, doc_id bigint, start int")
-    group = Window.partitionBy("anchor")
-    shared = (anchors.withColumn("first_doc", F.min("doc_id").over(group)).withColumn("last_doc", F.max("doc_id").over(group))
-              .where("first_doc < last_doc"))
-    marks = shared.groupBy("doc_id").agg(F.collect_list(F.struct("first_doc", "start")).alias("marks"))
+    docs, most = docs.select("doc_id", "text"), depth - run + 1
+    anchors = docs.where("doc_id IS NOT NULL").mapInArrow(
+        _anchors(depth, run, commonness(docs, run)), "anchor bigint, digest bigint, doc_id bigint, place bigint")
+    alike, group = Window.partitionBy("anchor", "digest"), Window.partitionBy("anchor")
+    met = (anchors.withColumn("first_doc", F.min("doc_id").over(alike))
+           .withColumn("differ", (F.min("digest").over(group) < F.max("digest").over(group))
+                       & (F.min("doc_id").over(group) < F.max("doc_id").over(group))))
+    whole = F.col("digest").isNull() | (F.col("first_doc") < F.col("doc_id"))
+    start = F.floor(F.col("place") / most).cast("int")
+    equal = met.where(whole).select("doc_id", start.alias("start"), (start + F.col("place") % most + depth).cast("int").alias("end"))
+    marks = met.where(~whole & F.col("differ")).groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place")).alias("marks"))
     # A left join, as in remove_repeats, so that both can read one shuffle of the texts.
     passages = docs.join(marks, "doc_id", "left").select("doc_id", "text", "marks").mapInArrow(
-        _cut(depth, run), "first_doc bigint, doc_id bigint, start int, passage binary")
-    return passages.repartition("first_doc").sortWithinPartitions("first_doc").mapInArrow(
-        _rank_bundles(depth), "doc_id bigint, start int, end int")
+        _cut(depth, most), "anchor bigint, doc_id bigint, start int, passage binary")
+    return equal.unionAll(passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _rank_bundles(depth), "doc_id bigint, start int, end int"))
 
 
 def _remove(batches):
-    for batch in batches:
-        sizes, removed, runs, digests = [], [], [], []
-        for text, spans in zip(batch.column("text"), batch.column("spans")):
-            body = text.as_buffer().to_pybytes() if text.is_valid else b""
-            kept, at, gone, count = [], 0, 0, 0
-            for start, end in ((s["start"], s["end"]) for s in spans.as_py() or ()):
-                if start > at or not count:
-                    kept.append(body[at:start])
-                    count += 1
-                    gone += end - start
-                else:
-                    gone += max(0, end - at)
-                at = max(at, end)
-            kept.append(body[at:])
-            sizes.append(len(body))
-            removed.append(gone)
-            runs.append(count)
-            digests.append(hashlib.sha256(b"".join(kept)).hexdigest())
+    for part, texts in flat.slices(batches):
+        spans = part.column("spans")
+        count = pc.fill_null(pc.list_value_length(spans), 0).to_numpy()
+        owner = np.repeat(np.arange(len(texts)), count)
+        start, end = (texts.starts[owner] + spans.flatten().field(i).to_numpy() for i in range(2))
+        n = len(texts.data) + 1
+        gone = np.cumsum(np.bincount(start, minlength=n) - np.bincount(end, minlength=n))[:-1] > 0
+        head = gone & ~np.r_[False, gone[:-1]]
+        heads = texts.starts[texts.ends > texts.starts]
+        head[heads] = gone[heads]
+        removed, runs = (np.diff(np.r_[0, np.cumsum(v)][np.r_[texts.starts, n - 1]]) for v in (gone, head))
+        size = texts.ends - texts.starts
+        kept = memoryview(texts.data[~gone])
+        stop = np.cumsum(size - removed)
+        digests = [hashlib.sha256(kept[a:b]).hexdigest() for a, b in zip(stop - size + removed, stop)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()),
-             pa.array(digests)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            [part.column("doc_id"), pa.array(size), pa.array(removed), pa.array(runs), pa.array(digests, pa.string())],
+            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
 def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     """Per document: bytes, bytes inside `repeats`, maximal removed runs, and a digest of what is left."""
-    spans = repeats.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return docs.select("doc_id", "text").join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")

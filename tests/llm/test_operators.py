@@ -85,10 +85,39 @@ def test_repeats_match_all_windows(docs, rows):
         gone = {p for k, w in enumerate(windows) if w in seen for p in range(k, k + 50)}
         seen.update(windows)
         left = bytes(b for k, b in enumerate(body) if k not in gone)
-        assert (found[i]["n_bytes"], found[i]["n_removed"]) == (len(body), len(gone))
+        runs = sum(p - 1 not in gone for p in gone)
+        assert (found[i]["n_bytes"], found[i]["n_removed"], found[i]["n_spans"]) == (len(body), len(gone), runs)
         assert found[i]["kept_sha256"] == hashlib.sha256(left).hexdigest()
 
 
+def test_intervals_of_suffixes_match_all_windows():
+    for seed in range(300):
+        rng = random.Random(seed)
+        depth, letters = rng.choice([3, 5, 9]), b"ab" if seed % 2 else b"abcd"
+        passages = [bytes(rng.choice(letters) for _ in range(rng.randint(depth, 40))) for _ in range(rng.randint(1, 9))]
+        passages += [p[:-1] + b"zz" for p in passages[:seed % 4]]
+        ids = np.array([rng.randint(0, 6) for _ in passages])
+        windows = [[p[k:k + depth] for k in range(len(p) - depth + 1)] for p in passages]
+        least = {}
+        for own, i in zip(windows, ids):
+            for w in own:
+                least[w] = min(i, least.get(w, i))
+        found = [set() for _ in passages]
+        for k, start, end in zip(*repeats.repeated(pa.array(passages, pa.binary()), ids, depth)):
+            found[k].update(range(start, end))
+        assert found == [{k + j for k, w in enumerate(own) if least[w] < i for j in range(depth)} for own, i in zip(windows, ids)]
+
+
+def test_a_passage_in_many_documents_reaches_its_anchor_once_per_slice(spark):
+    quoted = prose(70, 40)
+    docs = spark.createDataFrame([(k, f"{prose(1000 + k, 30)} {quoted} {prose(5000 + k, 30)}") for k in range(2000)], "doc_id bigint, text string")
+    anchors = docs.coalesce(1).mapInArrow(repeats._anchors(50, 16, repeats.commonness(docs, 16)),
+                                          "anchor bigint, digest bigint, doc_id bigint, place bigint")
+    assert anchors.groupBy("anchor").count().agg(F.max("count")).first()[0] < 100
+    gone = repeats.remove_repeats(docs, repeats.find_repeats(docs)).where("doc_id > 0")
+    assert gone.agg(F.min("n_removed")).first()[0] >= len(quoted)
+
+
 def test_shared_spans_match_all_windows(spark, docs, rows):
     items = [("a", prose(1, 200)[100:300]), ("b", "One, two!"), ("c", None), ("d", ""), ("e", prose(99, 40))]
     word = re.compile(r"[a-z0-9\u0080-\U0010ffff]+")
