@@ -107,23 +107,82 @@ def _anchors(depth: int, run: int, common: np.ndarray):
     return find
 
 
+def _pack(batches):
+    """Texts compressed one by one, as they are shuffled whole."""
+    for batch in batches:
+        text = [pa.compress(t.as_buffer(), codec="zstd", asbytes=True) if t.is_valid else None for t in batch.column("text")]
+        size = pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), size, pa.array(text, pa.binary())], names=["doc_id", "size", "packed"])
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """(doc_id, size, packed): texts as find_repeats and remove_repeats shuffle them; both can read one shuffle."""
+    return docs.select("doc_id", "text").mapInArrow(_pack, "doc_id bigint, size bigint, packed binary")
+
+
+def _unpacked(batches):
+    """Batches of packed texts with the texts in their place, in slices of bounded size."""
+    for batch in batches:
+        size = batch.column("size").to_numpy()
+        block = np.cumsum(size) // flat.SLICE_BYTES
+        bounds = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True]) if len(size) else []
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            part = batch.slice(a, b - a)
+            body = b"".join(pa.decompress(t.as_buffer(), int(n), codec="zstd", asbytes=True)
+                            for t, n in zip(part.column("packed"), size[a:b]) if n)
+            ends = pa.py_buffer(np.r_[0, np.cumsum(size[a:b])])
+            yield part, flat.Texts(pa.Array.from_buffers(pa.large_string(), b - a, [None, ends, pa.py_buffer(body)]))
+
+
+def _lists(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Row number of every entry of a list column, and the entries."""
+    count = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
+    return np.repeat(np.arange(len(column)), count), column.flatten()
+
+
+def _covered(texts: flat.Texts, owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each byte lies in a span of its text, and whether a run of such bytes starts there."""
+    n = len(texts.data) + 1
+    first = texts.starts[owner]
+    inside = np.cumsum(np.bincount(first + start, minlength=n) - np.bincount(first + end, minlength=n))[:-1] > 0
+    head = inside & ~np.r_[False, inside[:-1]]
+    edges = texts.starts[texts.ends > texts.starts]
+    head[edges] = inside[edges]
+    return inside, head
+
+
 def _cut(depth: int, most: int):
-    """Rows (anchor, doc_id, start, passage): the text of each marked place."""
+    """Rows (anchor, doc_id, start, end, passage): the text of each place where passages differ.
+
+    Places of equal passages are joined to spans, which need no text; they get any anchor.
+    """
     def cut(batches):
-        for part, texts in flat.slices(batches):
-            marks = part.column("marks")
-            count = pc.fill_null(pc.list_value_length(marks), 0).to_numpy()
-            if not count.any():
-                continue
-            anchor, place = (marks.flatten().field(i) for i in range(2))
-            owner, place = np.repeat(np.arange(len(texts)), count), place.to_numpy()
-            start, size = place // most, place % most + depth
-            at = np.cumsum(size) - size
-            body = texts.data[np.repeat(texts.starts[owner] + start - at, size) + np.arange(size.sum())]
-            passages = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(np.r_[at, size.sum()].astype(np.int32)), pa.py_buffer(body)])
-            yield pa.RecordBatch.from_arrays(
-                [anchor, part.column("doc_id").take(pa.array(owner)), pa.array(start, pa.int32()), passages],
-                names=["anchor", "doc_id", "start", "passage"])
+        names = ["anchor", "doc_id", "start", "end", "passage"]
+        for part, texts in _unpacked(batches):
+            ids = part.column("doc_id")
+            owner, place = _lists(part.column("equal"))
+            if len(owner):
+                place = place.to_numpy()
+                inside, head = _covered(texts, owner, place // most, place // most + place % most + depth)
+                start = np.flatnonzero(head)
+                owner = texts.owner(start)
+                stops = np.flatnonzero(np.r_[head | ~inside, True])
+                end = stops[np.searchsorted(stops, start, side="right")]
+                spread = flat.mix(ids.take(pa.array(owner)).to_numpy().astype(np.uint64)) >> np.uint64(1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(-1 - spread.view(np.int64)), ids.take(pa.array(owner)), pa.array(start - texts.starts[owner], pa.int32()),
+                     pa.array(end - texts.starts[owner], pa.int32()), pa.nulls(len(start), pa.binary())], names=names)
+            owner, marks = _lists(part.column("differ"))
+            if len(owner):
+                anchor, place = (marks.field(i) for i in range(2))
+                place = place.to_numpy()
+                start, size = place // most, place % most + depth
+                at = np.cumsum(size) - size
+                body = texts.data[np.repeat(texts.starts[owner] + start - at, size) + np.arange(size.sum())]
+                offsets = pa.py_buffer(np.r_[at, size.sum()].astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [anchor, ids.take(pa.array(owner)), pa.array(start, pa.int32()), pa.array(start + size, pa.int32()),
+                     pa.Array.from_buffers(pa.binary(), len(size), [None, offsets, pa.py_buffer(body)])], names=names)
     return cut
 
 
@@ -212,17 +271,25 @@ def repeated(passages: pa.Array, docs: np.ndarray, depth: int) -> tuple[np.ndarr
 
 
 def _rank_bundles(depth: int):
-    """Spans of repeats among the passages of each anchor; a bundle holds whole groups of many anchors."""
+    """Spans of repeats among the passages of each anchor; a bundle holds whole groups of many anchors.
+
+    Rows without a passage are spans already.
+    """
+    names = ["doc_id", "start", "end"]
+
     def spans(table: pa.Table) -> pa.RecordBatch:
         passages = table["passage"].combine_chunks()
         docs, starts = table["doc_id"].to_numpy(), table["start"].to_numpy()
         number, start, end = repeated(passages.chunk(0) if isinstance(passages, pa.ChunkedArray) else passages, docs, depth)
         return pa.RecordBatch.from_arrays([pa.array(docs[number]), pa.array(starts[number] + start, pa.int32()),
-                                           pa.array(starts[number] + end, pa.int32())], names=["doc_id", "start", "end"])
+                                           pa.array(starts[number] + end, pa.int32())], names=names)
 
     def run(batches):
         held, size, wanted = [], 0, BUNDLE_BYTES
         for batch in batches:
+            ready = pc.is_null(batch.column("passage"))
+            yield batch.filter(ready).select(names)
+            batch = batch.filter(pc.invert(ready))
             if not batch.num_rows:
                 continue
             held.append(batch)
@@ -249,36 +316,28 @@ def find_repeats(docs: DataFrame, depth: int = DEPTH, run: int = RUN) -> DataFra
     Null, empty and shorter texts have none; rows with a null doc_id are left out, and rows that
     repeat a doc_id are expected to be copies. Other columns are not read.
     """
-    docs, most = docs.select("doc_id", "text"), depth - run + 1
-    anchors = docs.where("doc_id IS NOT NULL").mapInArrow(
+    most = depth - run + 1
+    anchors = docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(
         _anchors(depth, run, commonness(docs, run)), "anchor bigint, digest bigint, doc_id bigint, place bigint")
     alike, group = Window.partitionBy("anchor", "digest"), Window.partitionBy("anchor")
-    met = (anchors.withColumn("first_doc", F.min("doc_id").over(alike))
+    met = (anchors.withColumn("equal", F.col("digest").isNull() | (F.min("doc_id").over(alike) < F.col("doc_id")))
            .withColumn("differ", (F.min("digest").over(group) < F.max("digest").over(group))
                        & (F.min("doc_id").over(group) < F.max("doc_id").over(group))))
-    whole = F.col("digest").isNull() | (F.col("first_doc") < F.col("doc_id"))
-    start = F.floor(F.col("place") / most).cast("int")
-    equal = met.where(whole).select("doc_id", start.alias("start"), (start + F.col("place") % most + depth).cast("int").alias("end"))
-    marks = met.where(~whole & F.col("differ")).groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place")).alias("marks"))
+    marks = met.where("equal OR differ").groupBy("doc_id").agg(
+        F.collect_list(F.when(F.col("equal"), F.col("place"))).alias("equal"),
+        F.collect_list(F.when(~F.col("equal"), F.struct("anchor", "place"))).alias("differ"))
     # A left join, as in remove_repeats, so that both can read one shuffle of the texts.
-    passages = docs.join(marks, "doc_id", "left").select("doc_id", "text", "marks").mapInArrow(
-        _cut(depth, most), "anchor bigint, doc_id bigint, start int, passage binary")
-    return equal.unionAll(passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _rank_bundles(depth), "doc_id bigint, start int, end int"))
+    passages = packed(docs).join(marks, "doc_id", "left").select("doc_id", "size", "packed", "equal", "differ").mapInArrow(
+        _cut(depth, most), "anchor bigint, doc_id bigint, start int, end int, passage binary")
+    return passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _rank_bundles(depth), "doc_id bigint, start int, end int")
 
 
 def _remove(batches):
-    for part, texts in flat.slices(batches):
-        spans = part.column("spans")
-        count = pc.fill_null(pc.list_value_length(spans), 0).to_numpy()
-        owner = np.repeat(np.arange(len(texts)), count)
-        start, end = (texts.starts[owner] + spans.flatten().field(i).to_numpy() for i in range(2))
-        n = len(texts.data) + 1
-        gone = np.cumsum(np.bincount(start, minlength=n) - np.bincount(end, minlength=n))[:-1] > 0
-        head = gone & ~np.r_[False, gone[:-1]]
-        heads = texts.starts[texts.ends > texts.starts]
-        head[heads] = gone[heads]
-        removed, runs = (np.diff(np.r_[0, np.cumsum(v)][np.r_[texts.starts, n - 1]]) for v in (gone, head))
+    for part, texts in _unpacked(batches):
+        owner, spans = _lists(part.column("spans"))
+        gone, head = _covered(texts, owner, *(spans.field(i).to_numpy() for i in range(2)))
+        removed, runs = (np.diff(np.r_[0, np.cumsum(v)][np.r_[texts.starts, len(gone)]]) for v in (gone, head))
         size = texts.ends - texts.starts
         kept = memoryview(texts.data[~gone])
         stop = np.cumsum(size - removed)
@@ -291,5 +350,5 @@ def _remove(batches):
 def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     """Per document: bytes, bytes inside `repeats`, maximal removed runs, and a digest of what is left."""
     spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return docs.select("doc_id", "text").join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    return packed(docs).join(spans, "doc_id", "left").select("doc_id", "size", "packed", "spans").mapInArrow(
         _remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
