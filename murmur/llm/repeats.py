@@ -63,7 +63,8 @@ def _anchors(depth: int, run: int, common: np.ndarray):
 
     `place` is the first window's start times the most windows of a row, plus their number less one. Rows
     whose text a lesser document of the same slice holds too are settled: they have no digest, and any anchor.
-    Anchors keep 48 bits; the rare strangers that meet by one are told apart by their suffixes.
+    Anchors keep 48 bits; the rare strangers that meet by one are told apart by their suffixes. Texts count as
+    equal if anchor and digest are, 96 bits in all.
     """
     most = depth - run + 1
 
@@ -92,8 +93,9 @@ def _anchors(depth: int, run: int, common: np.ndarray):
             windows = stops[np.searchsorted(stops, start, side="right")] - start
             owner = texts.owner(start)
             doc = part.column("doc_id").to_numpy()[owner].astype(np.int64)
-            anchor = least[start] >> np.uint64(16)
-            digest = flat.span_hashes(texts.data, start, start + windows - 1 + depth) >> np.uint64(8)
+            # Zero bits lie side by side with those of other columns, which shuffles then compress.
+            anchor = least[start] & ~np.uint64(0xFFFF)
+            digest = flat.span_hashes(texts.data, start, start + windows - 1 + depth) >> np.uint64(16)
             kind = np.unique(flat.mix(anchor) ^ digest, return_inverse=True)[1]
             order = np.lexsort((doc, kind))
             first = np.r_[True, kind[order][1:] != kind[order][:-1]]
@@ -246,6 +248,17 @@ def repeated(passages: pa.Array, docs: np.ndarray, depth: int) -> tuple[np.ndarr
     size = pc.binary_length(passages).to_numpy().astype(np.int64)
     offsets = np.frombuffer(passages.buffers()[1], np.int32)[passages.offset:]
     body = np.frombuffer(passages.buffers()[2], np.uint8)[offsets[0]:offsets[len(passages)]]
+    # Most passages meet by a short common run alone; only those with a window that occurs twice are ranked.
+    at = np.cumsum(size) - size
+    windows = size - depth + 1
+    first = np.cumsum(windows) - windows
+    start = np.arange(windows.sum()) + np.repeat(at - first, windows)
+    hashes = flat.span_hashes(body, start, start + depth)
+    ordered = np.sort(hashes)
+    twice = np.r_[ordered[1:][ordered[1:] == ordered[:-1]], ordered[-1:]]
+    kept = np.flatnonzero(np.logical_or.reduceat(twice[np.minimum(np.searchsorted(twice, hashes), len(twice) - 1)] == hashes, first))
+    body = body[np.repeat(np.isin(np.arange(len(size)), kept), size)]
+    size, docs = size[kept], docs[kept]
     begin = np.cumsum(size + 1) - size - 1
     symbols = np.full(size.sum() + len(size), SEPARATOR, np.int64)
     symbols[np.arange(len(body)) + np.repeat(np.arange(len(size)), size)] = body.astype(np.int64) + 1
@@ -267,7 +280,7 @@ def repeated(passages: pa.Array, docs: np.ndarray, depth: int) -> tuple[np.ndarr
     found = np.array(scan_intervals(common[keep].tolist(), doc[keep].tolist(), left[keep].tolist()), np.int64).reshape(-1, 2)
     start = at[found[:, 0]]
     number = owner[start]
-    return number, start - begin[number], start - begin[number] + found[:, 1]
+    return kept[number], start - begin[number], start - begin[number] + found[:, 1]
 
 
 def _rank_bundles(depth: int):
