@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
 import corpus_pipeline
 from murmur.llm import flat, langid, licenses, mixing, neardup, packing, pitman_yor, quality, repeats, urls, winnowing
@@ -118,6 +118,15 @@ def test_a_passage_in_many_documents_reaches_its_anchor_once_per_slice(spark):
     assert gone.agg(F.min("n_removed")).first()[0] >= len(quoted)
 
 
+def test_anchor_rows_are_small_in_the_shuffle_and_whole_after_it(spark):
+    # Made-up rows: anchors leave their last 16 bits free, digests their first; the last place is beyond 32 bits.
+    rows = [(-5 << 16, 7, 1, 70_000), (9 << 40, (1 << 48) - 1, 2, 34), (3 << 16, None, 3, 65_536), (3 << 16, 0, 4, (1 << 36) + 5)]
+    met = repeats._met(spark.createDataFrame(rows, "anchor bigint, digest bigint, doc_id bigint, place bigint"))
+    assert sorted(map(tuple, met.collect()), key=lambda r: r[2]) == rows
+    grouped = met.withColumn("least", F.min("doc_id").over(Window.partitionBy("anchor")))
+    assert grouped._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_shared_spans_match_all_windows(spark, docs, rows):
     items = [("a", prose(1, 200)[100:300]), ("b", "One, two!"), ("c", None), ("d", ""), ("e", prose(99, 40))]
     word = re.compile(r"[a-z0-9\u0080-\U0010ffff]+")
