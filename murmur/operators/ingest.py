@@ -171,6 +171,32 @@ def _merged_columns(run_ts: dt.datetime) -> list[Column]:
     return out
 
 
+# Bits that tell ids apart in `id_bits`, 64 to a row.
+ID_BITS = 1 << 26
+
+
+def _id_slot(shift: int) -> Column:
+    return F.shiftright(F.xxhash64("comment_id").bitwiseAND(ID_BITS - 1), shift)
+
+
+def id_bits(ids: DataFrame) -> DataFrame:
+    """A set of hashed ids for `may_hold`, of bounded size however many ids there are."""
+    bit = F.expr("shiftleft(1L, cast(_slot & 63 AS int))")
+    return (ids.select(_id_slot(0).alias("_slot")).groupBy(F.shiftright("_slot", 6).alias("_word"))
+            .agg(F.bit_or(bit).alias("_bits")))
+
+
+def may_hold(table: DataFrame, bits: DataFrame, out: str = "_may") -> DataFrame:
+    """`table` with a flag that is false only where comment_id is in none of the ids of `bits`.
+
+    The ids are sent to the rows, so rows that a batch cannot change need not be moved for its joins.
+    """
+    marked = table.withColumn("_word", _id_slot(6)).join(F.broadcast(bits), "_word", "left")
+    place = _id_slot(0).bitwiseAND(63).cast("int")
+    hit = F.call_function("shiftright", F.col("_bits"), place).bitwiseAND(1) == 1
+    return marked.withColumn(out, F.coalesce(hit, F.lit(False))).drop("_word", "_bits")
+
+
 def upsert_comments(table: DataFrame, batch: DataFrame, run_ts: dt.datetime,
                     broadcast_batch: bool = False,
                     order: list[str] = LANDING_ORDER) -> DataFrame:
@@ -186,7 +212,12 @@ def upsert_comments(table: DataFrame, batch: DataFrame, run_ts: dt.datetime,
     without a shuffle. Otherwise one sort-merge full outer join on the key is
     used, which scales with both sides.
     """
-    collapsed = collapse_batch(batch, order)
+    return upsert_collapsed(table, collapse_batch(batch, order), run_ts, broadcast_batch)
+
+
+def upsert_collapsed(table: DataFrame, collapsed: DataFrame, run_ts: dt.datetime,
+                     broadcast_batch: bool = False) -> DataFrame:
+    """As upsert_comments, for records that `collapse_batch` has collapsed."""
     stored = table.withColumn("_stored", F.lit(1))
     if broadcast_batch:
         small = F.broadcast(collapsed)

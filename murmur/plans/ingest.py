@@ -73,42 +73,46 @@ def run_summary(table_after: DataFrame, enriched: DataFrame, success: DataFrame)
 
 def _touched_merge(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
                    order: list[str], skip_known: bool,
-                   with_pending: bool = True) -> tuple[int, list[str], DataFrame]:
-    """(version read, months to rewrite, those months merged with the batch).
+                   with_pending: bool = True) -> tuple[int, list[str], DataFrame, DataFrame]:
+    """(version read, months to rewrite, their changed and new rows, their other rows).
 
     Months are rewritten where stored rows are matched or, `with_pending`, still
     pending; the stored ids are probed with a column-pruned scan. New rows of other
-    months come along and are added to them as files of their own.
+    months come along and are added to them as files of their own. Only stored rows that
+    are pending or may be matched are joined with the batch; all others are copied.
     """
     spark = batch.sparkSession
     checkpoint_root(spark)
     version = store.version()
-    table = store.read()
-    # Materialise the batch once and measure it before choosing join strategies.
-    batch = batch.checkpoint(eager=True)
+    # Materialise one row per id and measure them before choosing join strategies.
+    batch = I.collapse_batch(batch, order).checkpoint(eager=True)
     small = I.fits_broadcast(batch)
-    pending_months = (table.where(F.col("sentiment_label").isNull() | F.col("phrases").isNull())
+    bits = I.id_bits(batch).checkpoint(eager=True)
+    table = store.read()
+    pending = F.col("sentiment_label").isNull() | F.col("phrases").isNull()
+    pending_months = (table.where(pending)
                       .select(store.period().alias("m"))).where(F.lit(with_pending))
+    near = I.may_hold(table.select("comment_id", store.period().alias("m")), bits).where("_may").drop("_may")
     if skip_known:
         # Known ids leave the batch, so no stored row is matched.
-        batch = I.new_comments(batch, table, broadcast_landed=small)
+        batch = I.new_comments(batch, near, broadcast_landed=small)
         months = pending_months
     else:
-        ids = batch.select("comment_id").distinct()
-        matched = table.select("comment_id", store.period().alias("m")).join(
-            F.broadcast(ids) if small else ids, "comment_id", "left_semi")
+        ids = batch.select("comment_id")
+        matched = near.join(F.broadcast(ids) if small else ids, "comment_id", "left_semi")
         months = pending_months.union(matched.select("m"))
     # Partitions are bounded by the table's time span, not by its size.
     touched = sorted(r.m for r in months.distinct().collect() if r.m is not None)
-    part = store.read(touched)
-    return -1 if version is None else version, touched, I.upsert_comments(part, batch, run_ts, broadcast_batch=small, order=order)
+    part = I.may_hold(store.read(touched), bits).withColumn("_may", F.col("_may") | (pending & F.lit(with_pending)))
+    merged = I.upsert_collapsed(part.where("_may").drop("_may"), batch, run_ts, broadcast_batch=small)
+    return -1 if version is None else version, touched, merged, part.where("NOT _may").drop("_may")
 
 
 def merge_only(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
                order: list[str] = I.LANDING_ORDER, tag: str | None = None) -> int:
     """Merge validated records into the store without enrichment and commit."""
-    read, touched, merged = _touched_merge(store, batch, run_ts, order, skip_known=False, with_pending=False)
-    return store.write_months(merged, touched, tag, after=read)
+    read, touched, merged, others = _touched_merge(store, batch, run_ts, order, skip_known=False, with_pending=False)
+    return store.write_months(merged.unionByName(others), touched, tag, after=read)
 
 
 def merge_batch(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
@@ -119,9 +123,9 @@ def merge_batch(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
     Only the publish months with matched or pending rows are read, merged and
     rewritten. Returns (committed version, enriched rows).
     """
-    read, touched, merged = _touched_merge(store, batch, run_ts, order, skip_known)
+    read, touched, merged, others = _touched_merge(store, batch, run_ts, order, skip_known)
     final, enriched = enrich_comments(merged, lexicon, words)
-    version = store.write_months(final, touched, tag, after=read)
+    version = store.write_months(final.unionByName(others), touched, tag, after=read)
     return version, enriched
 
 

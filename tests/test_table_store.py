@@ -7,6 +7,7 @@ import pytest
 
 from murmur.__main__ import main
 from murmur.plans import text
+from murmur.operators import ingest
 from murmur.plans.ingest import merge_only
 from murmur.session import shared_dir
 from murmur.sources.messages import parse_messages
@@ -51,6 +52,22 @@ def test_new_comments_rewrite_no_old_file(spark):
     assert {r.comment_id for r in store.read().collect()} == {f"c{i}" for i in range(1, 6)}
 
 
+def test_a_merge_joins_only_rows_that_the_batch_may_change(spark, monkeypatch):
+    columns = ("video_id string, crawl_id int, page_no int, item_pos int, comment_id string, category string, author string, "
+               "text string, cleaned_text string, like_count int, reply_count int, published_at timestamp")
+    batch = lambda ids, likes: spark.range(ids).selectExpr(
+        "'v'", "1", "1", "cast(id AS int)", "concat('c', id)", "'demos'", "'ann'", "'t'", "'t'", f"{likes}", "0", "TIMESTAMP '2025-07-01'").toDF(
+        *[c.split()[0] for c in columns.split(", ")])
+    store = TableStore(spark, shared_dir(spark, "few-changes"))
+    merge_only(store, batch(2000, 1), dt.datetime(2025, 7, 1))
+    joined, upsert = [], ingest.upsert_collapsed
+    monkeypatch.setattr(ingest, "BROADCAST_BYTES", 0)  # as for a large batch
+    monkeypatch.setattr(ingest, "upsert_collapsed", lambda table, *a, **k: joined.append(table.count()) or upsert(table, *a, **k))
+    merge_only(store, batch(3, 7), dt.datetime(2025, 7, 2))
+    assert 3 <= joined[0] < 10
+    assert {(r.like_count, r["count"]) for r in store.read().groupBy("like_count").count().collect()} == {(1, 1997), (7, 3)}
+
+
 def test_only_single_json_objects_are_messages(spark):
     # Made-up messages for the test.
     good = '{"comment_id":"c","author":"a","like_count":1,"published_at":"2025-10-01T00:00:00Z"}'
