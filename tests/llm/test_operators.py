@@ -271,16 +271,24 @@ def test_model_scores_beat_single_words(spark, docs):
 
 
 def test_probabilities_after_a_context_sum_to_one(spark, docs):
-    """Texts of one more word each tell how likely every long word is after "the"."""
+    """Every text learned from is "the" and one of thirty words, so these thirty texts have nearly all probability."""
     rng = random.Random(12)
     known = [a + b for b in ("er", "ing", "ly", "ness", "ed", "al") for a in ("stone", "river", "green", "walk", "cloud")]
-    weights = [1 / k ** 1.5 for k in range(1, len(known) + 1)]
-    phrase = lambda: [rng.choice("the of and to in a is it by or".split()), *rng.choices(known, weights, k=30)]
-    rows = [(i, " ".join(w for _ in range(10) for w in phrase()), True) for i in range(60)]
-    rows += [(1000 + k, f"the {w}", False) for k, w in enumerate(known)] + [(2000, "the", False)]
+    weights = [1 / k ** 0.5 for k in range(1, len(known) + 1)]
+    rows = [(i, f"the {w}", True) for i, w in enumerate(rng.choices(known, weights, k=9000))]
+    rows += [(10000 + k, f"the {w}", False) for k, w in enumerate(known)]
     scored = {r["doc_id"]: r["score"] for r in pitman_yor.score(spark.createDataFrame(rows, "doc_id bigint, text string, train boolean")).collect()}
-    # Long words leave the context as it is, so the end of the text cancels out; one word in 31 is short.
-    assert 0.9 < sum(10 ** (scored[1000 + k] - scored[2000]) for k in range(len(known))) < 1
+    assert 0.9 < sum(10 ** scored[10000 + k] for k in range(len(known))) < 1
+
+
+def test_the_word_before_tells_the_next_word(spark, docs):
+    """Long words that share their last letters and the short word before them, each with a follower of its own."""
+    firsts, rng = ["stoneing", "rivering", "greening", "clouding"], random.Random(5)
+    follower = dict(zip(firsts, ("walkness", "coldness", "blueness", "nightness")))
+    rows = [(i, " ".join(f"the {w} {follower[w]}" for w in rng.choices(firsts, k=20)), True) for i in range(50)]
+    rows += [(100, "the stoneing walkness", False), (101, "the stoneing coldness", False)]
+    scored = {r["doc_id"]: r["score"] for r in pitman_yor.score(spark.createDataFrame(rows, "doc_id bigint, text string, train boolean")).collect()}
+    assert scored[100] > scored[101] + 1
 
 
 def test_empty_tables(docs):
