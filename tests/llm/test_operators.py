@@ -5,9 +5,11 @@ import hashlib
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import Window, functions as F
 
@@ -291,6 +293,33 @@ def test_the_word_before_tells_the_next_word(spark, docs):
     assert scored[100] > scored[101] + 1
 
 
+def test_each_pair_of_words_is_seated_by_one_block(monkeypatch):
+    """Three blocks hold the same text, whose four pairs (its end counts as a word) are seated once for all of them."""
+    seated, seat = [], pitman_yor.seat
+    monkeypatch.setattr(pitman_yor, "seat", lambda customers, *rest: seated.extend(customers) or seat(customers, *rest))
+    monkeypatch.setattr(pitman_yor, "BLOCK_BYTES", 1)
+    monkeypatch.setattr(pitman_yor.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    texts = [pa.record_batch({"doc_id": [k], "text": ["green river stone"], "train": [True]}) for k in range(3)]
+    spelling = np.full((1 << sum(pitman_yor.BITS), 256), 1 / 256, np.float32)
+    blocks = [pa.Table.from_batches([b]) for b in pitman_yor._blocks(spelling)(texts)]
+    asked = [pa.concat_tables(pa.Table.from_batches(pitman_yor._ask(2, pairs)(b.to_batches())) for b in blocks) for pairs in (False, True)]
+    replies = pa.concat_tables(pitman_yor._count(step, 2)(a.filter(pc.equal(a["bucket"], k)))
+                               for step, a in enumerate(asked) for k in a["bucket"].unique())
+    for b in blocks:
+        pitman_yor._send_tables(2, {0: (4, 12.0, 4.0)}, 1)(b, replies.filter(pc.equal(replies["block"], b["block"][0])))
+    assert seated == [3] * 4 * pitman_yor.DRAWS
+
+
+def test_tables_of_a_pair_do_not_depend_on_other_pairs():
+    customers, keys = np.arange(2, 400), np.arange(2, 400).astype(np.uint64)
+    opening = np.full(len(keys), 2.0)
+
+    def tables(some):
+        return pitman_yor.seat(customers[some], opening[some], opening[some] / 4, 0.75, pitman_yor.KeyedDraws(keys[some], 0))
+
+    assert [tables(slice(k, k + 1))[0] for k in range(len(keys))] == tables(slice(None)).tolist()
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert neardup.find_near_duplicates(none).count() == 0
