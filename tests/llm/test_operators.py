@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 from types import SimpleNamespace
 
@@ -120,6 +121,22 @@ def test_a_passage_in_many_documents_reaches_its_anchor_once_per_slice(spark):
     assert gone.agg(F.min("n_removed")).first()[0] >= len(quoted)
 
 
+def test_windows_are_hashed_in_short_pieces():
+    texts = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["é" + prose(3, 240_000)]})
+    whole = flat.Texts(texts.column("text")).data
+    data = whole[:5000]
+    at = np.arange(len(data) - 15)
+    assert (flat.window_hashes(data, 16) == flat.span_hashes(data, at, at + 16)).all()
+    assert len(flat.window_hashes(data[:15], 16)) == 0
+    tracemalloc.start()
+    (counts,) = repeats._count_slots(16)([texts])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(counts.column("n").to_pylist()) == len(whole) - 15
+    # One array with eight bytes for every byte of text would take more.
+    assert peak < 8 * len(whole)
+
+
 def test_anchor_rows_are_small_in_the_shuffle_and_whole_after_it(spark):
     # Made-up rows: anchors leave their last 16 bits free, digests their first; the last place is beyond 32 bits.
     rows = [(-5 << 16, 7, 1, 70_000), (9 << 40, (1 << 48) - 1, 2, 34), (3 << 16, None, 3, 65_536), (3 << 16, 0, 4, (1 << 36) + 5)]
